@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobwatch.session import checkpoint_root
+
 _BUCKET, _COUNT, _OFFSET = "__range", "__range_rows", "__range_offset"
 
 
@@ -24,6 +26,7 @@ def number_rows(df: DataFrame, order: list[Column], id_col: str,
     numbers do not depend on partitioning or on re-execution.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     tagged = (df.repartitionByRange(n, *order)
               .withColumn(_BUCKET, F.spark_partition_id())

@@ -8,6 +8,7 @@ written tables and checkpoints survive the loss of any one machine.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,14 +39,19 @@ def build_session(master: str | None = None, app_name: str = "jobwatch",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the session names none: writing state to a machine-local
-    folder would not survive the loss of an executor.
+    A ``local[...]`` session (one machine, no executors to lose) that names
+    none gets a fresh scratch folder.  Any other session must name one:
+    state in a machine-local folder would not survive the loss of an
+    executor.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root and spark.sparkContext.master.startswith("local"):
+            root = tempfile.mkdtemp(prefix="jobwatch-")
         if root:
             spark.sparkContext.setCheckpointDir(root)
+            root = spark.sparkContext.getCheckpointDir() or root
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; jobwatch keeps written tables "
