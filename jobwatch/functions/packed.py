@@ -86,3 +86,21 @@ def lookback_scan_filter(as_of: datetime, minutes: int) -> Column:
     bound = packed_date(as_of - timedelta(minutes=minutes) - timedelta(days=2))
     return (F.col("run_date") >= F.lit(bound)) | (F.col("run_time") > 239999) \
         | (F.col("run_time") < 0)
+
+
+def ntz_literal(value: datetime) -> Column:
+    """A ``timestamp_ntz`` literal, independent of the session time zone."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+
+
+EPOCH = datetime(1970, 1, 1)
+
+
+def epoch_seconds(col: Column) -> Column:
+    """Whole seconds of a ``timestamp_ntz`` since 1970-01-01, zone-free."""
+    return F.timestamp_diff("SECOND", ntz_literal(EPOCH), col)
+
+
+def from_epoch_seconds(col: Column) -> Column:
+    """The ``timestamp_ntz`` that lies ``col`` seconds after 1970-01-01."""
+    return F.timestamp_add("SECOND", col, ntz_literal(EPOCH))

@@ -13,7 +13,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobwatch.functions.packed import (lookback_scan_filter, packed_seconds,
+from jobwatch.functions.packed import (lookback_scan_filter, ntz_literal, packed_seconds,
                                        run_end, run_start, status_label,
                                        valid_run_date)
 from jobwatch.functions.text import guid_key
@@ -100,7 +100,7 @@ def recent_failures(history: DataFrame, as_of: datetime,
     cutoff = lookback_cutoff(as_of, minutes)
     failed = history.where((F.col("run_status") == 0)
                            & lookback_scan_filter(as_of, minutes))
-    decoded = decode_runs(failed).where(F.col("run_start") > F.lit(cutoff))
+    decoded = decode_runs(failed).where(F.col("run_start") > ntz_literal(cutoff))
     return _staging_projection(dedupe_history(decoded))
 
 
