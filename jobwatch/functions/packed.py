@@ -73,19 +73,19 @@ def packed_date(value: datetime) -> int:
     return value.year * 10000 + value.month * 100 + value.day
 
 
-def lookback_scan_filter(as_of: datetime, minutes: int) -> Column:
-    """A raw-column filter implied by ``start > as_of - minutes``.
+def lookback_date_bound(as_of: datetime, minutes: int) -> int:
+    """Smallest ``run_date`` a row starting after the cutoff can carry.
 
-    The exact test uses a computed start, which Parquet cannot evaluate.
     A clock value ``run_time`` in 0..239999 adds less than two days to
-    midnight of ``run_date``, so every qualifying row has ``run_date`` at
-    most two days before the cutoff, or an out-of-range ``run_time``.
-    The filter prunes row groups and date partitions and never drops a
-    qualifying row; the exact test still runs afterwards.
+    midnight of ``run_date``, so any such row starting after the cutoff
+    has ``run_date`` at most two days before it.
     """
-    bound = packed_date(as_of - timedelta(minutes=minutes) - timedelta(days=2))
-    return (F.col("run_date") >= F.lit(bound)) | (F.col("run_time") > 239999) \
-        | (F.col("run_time") < 0)
+    return packed_date(as_of - timedelta(minutes=minutes) - timedelta(days=2))
+
+
+def clock_run_time() -> Column:
+    """True when ``run_time`` is within 0..239999 (adds under two days)."""
+    return (F.col("run_time") >= 0) & (F.col("run_time") <= 239999)
 
 
 def ntz_literal(value: datetime) -> Column:

@@ -13,7 +13,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobwatch.functions.packed import (lookback_scan_filter, ntz_literal, packed_seconds,
+from jobwatch.functions.packed import (clock_run_time, lookback_date_bound, ntz_literal,
+                                       packed_seconds,
                                        run_end, run_start, status_label,
                                        valid_run_date)
 from jobwatch.functions.text import guid_key
@@ -89,6 +90,20 @@ def lookback_cutoff(as_of: datetime, minutes: int) -> datetime:
     return as_of - timedelta(minutes=minutes)
 
 
+def lookback_rows(history: DataFrame, as_of: datetime, minutes: int) -> DataFrame:
+    """Rows that can start after the cutoff, found with pushed-down filters.
+
+    Two disjoint scans: rows on or after the run-date bound (a plain
+    column test, so it prunes date partitions and row groups), and rows
+    before it whose ``run_time`` is not a clock value and may reach past
+    the bound (row-group statistics on ``run_time`` skip nearly all of
+    them).  The exact start test runs afterwards.
+    """
+    bound = F.lit(lookback_date_bound(as_of, minutes))
+    return (history.where(F.col("run_date") >= bound)
+            .unionByName(history.where((F.col("run_date") < bound) & ~clock_run_time())))
+
+
 def recent_failures(history: DataFrame, as_of: datetime,
                     minutes: int = 1440) -> DataFrame:
     """Failed rows (steps and outcomes) starting strictly after the cutoff.
@@ -98,8 +113,7 @@ def recent_failures(history: DataFrame, as_of: datetime,
     start test runs on the decoded value.
     """
     cutoff = lookback_cutoff(as_of, minutes)
-    failed = history.where((F.col("run_status") == 0)
-                           & lookback_scan_filter(as_of, minutes))
+    failed = lookback_rows(history.where(F.col("run_status") == 0), as_of, minutes)
     decoded = decode_runs(failed).where(F.col("run_start") > ntz_literal(cutoff))
     return _staging_projection(dedupe_history(decoded))
 
@@ -126,3 +140,29 @@ def last_failed_step(recent: DataFrame) -> DataFrame:
 def history_columns(df: DataFrame) -> DataFrame:
     """The twelve stored history columns, in their declared order."""
     return df.select(*HISTORY_COLUMNS)
+
+
+def merge_history_export(stored: DataFrame, export: DataFrame) -> DataFrame:
+    """Upsert an export into stored history by instance id, first write wins.
+
+    Every stored row is kept; an export row is added only when its
+    instance id is not stored.  ``origin`` says which side a row came
+    from.  Copies within either side count once, so merging the same
+    export again changes nothing.
+    """
+    kept = dedupe_history(stored).select(*HISTORY_COLUMNS).withColumn("origin", F.lit("stored"))
+    added = (dedupe_history(export).join(stored.select("instance_id"), "instance_id", "left_anti")
+             .select(*HISTORY_COLUMNS).withColumn("origin", F.lit("export")))
+    return kept.unionByName(added)
+
+
+def partition_by_run_date(history: DataFrame, ranges: int | None = None) -> DataFrame:
+    """History de-duplicated and range-partitioned on (run_date, instance_id).
+
+    Copies share both keys, so one range shuffle both removes them and
+    gives each write task a contiguous slice of dates: a task writes one
+    or two date folders, and a large date is split over several tasks.
+    """
+    n = ranges or int(history.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (history.repartitionByRange(n, "run_date", "instance_id")
+            .dropDuplicates(["run_date", "instance_id"]))

@@ -49,14 +49,22 @@ def new_failure_rows(sources: JobSources, jobs: DataFrame, log: DataFrame,
 
 def run_collection(spark: SparkSession, sources: JobSources, jobs: DataFrame,
                    log_path: str, jobs_out: str, rejects_out: str, staging: str,
-                   as_of: datetime, minutes: int) -> CollectionResult:
+                   as_of: datetime, minutes: int,
+                   replace_outputs: bool = False) -> CollectionResult:
     """Sync the dimension to ``jobs_out``, append new failures to the log
-    at ``log_path`` and write rejects to ``rejects_out``."""
-    write_new_table(sync_job_dimension(jobs, sources.catalog, sources.categories), jobs_out)
+    at ``log_path`` and write rejects to ``rejects_out``.
+
+    ``replace_outputs`` lets a replayed streaming batch overwrite the
+    dimension and rejects folders named for its batch id; otherwise both
+    locations must be new.
+    """
+    write = (lambda df, path: df.write.mode("overwrite").parquet(path)) \
+        if replace_outputs else write_new_table
+    write(sync_job_dimension(jobs, sources.catalog, sources.categories), jobs_out)
     synced = spark.read.schema(MONITORED_JOBS).parquet(jobs_out)
     log = spark.read.schema(FAILURE_LOG).parquet(log_path)
     rows, rejects = new_failure_rows(sources, synced, log, as_of, minutes)
     staged = append_rows(spark, rows, log_path, staging, columns=LOG_COLUMNS)
-    write_new_table(rejects, rejects_out)
+    write(rejects, rejects_out)
     return CollectionResult(synced, staged,
                             spark.read.schema(REJECTS).parquet(rejects_out))
