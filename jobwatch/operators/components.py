@@ -1,15 +1,14 @@
 """Connected components of a large graph with DataFrame joins.
 
 Alternates the *large-star* and *small-star* steps (Kiveris et al.,
-"Connected Components in MapReduce and Beyond", SoCC 2014) until the edge
-set stops changing; each step is one aggregate and one join, and the
-number of rounds grows with the logarithm of the component size, not
-with its diameter.  At the end every component is a star around its
-smallest node.
-
-Nodes are values of any orderable type; edges carry a ``group`` column
-set (components never cross groups), so every shuffle is keyed by
-(group, node) and a large group spreads over many tasks.
+"Connected Components in MapReduce and Beyond", SoCC 2014) until every
+component is a star around its smallest node.  Each step is one
+aggregate and one join, and the number of rounds grows with the
+logarithm of the component size, not with its diameter.
+
+Nodes of any orderable type (inside ``group`` columns that components
+never cross) are first given dense ``long`` ids, so the rounds shuffle
+and compare 8-byte keys only.
 """
 
 from __future__ import annotations
@@ -17,56 +16,64 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobwatch.operators.keys import number_rows
+
 
-def _canonical(edges: DataFrame, group: list[str]) -> DataFrame:
-    """Undirected edges as (hi, lo) pairs with hi > lo, no self-loops."""
-    return (edges.where(F.col("a") != F.col("b"))
-            .select(*group, F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo"))
+def _canonical(pairs: DataFrame) -> DataFrame:
+    """Undirected edges as (hi, lo) with hi > lo, no self-loops, no repeats."""
+    return (pairs.where(F.col("a") != F.col("b"))
+            .select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo"))
             .distinct())
 
 
-def _min_smaller(edges: DataFrame, group: list[str]) -> DataFrame:
-    """m(u) = smallest neighbour below u (u has at least one)."""
-    return edges.groupBy(*group, "hi").agg(F.min("lo").alias("m"))
+def _min_smaller(edges: DataFrame) -> DataFrame:
+    """m(u): the smallest neighbour below u, for every u with one."""
+    return edges.groupBy("hi").agg(F.min("lo").alias("m"))
 
 
-def _large_star(edges: DataFrame, group: list[str]) -> DataFrame:
-    """Link every larger neighbour of u to m(u) (u itself when u is minimal)."""
-    m = _min_smaller(edges, group).withColumnRenamed("hi", "lo")
-    linked = edges.join(m, [*group, "lo"], "left")
-    return _canonical(linked.select(*group, F.col("hi").alias("a"),
-                                    F.coalesce("m", "lo").alias("b")), group)
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of u to m(u), or to u when u is minimal."""
+    m = _min_smaller(edges).withColumnRenamed("hi", "lo")
+    return _canonical(edges.join(m, "lo", "left").select(
+        F.col("hi").alias("a"), F.coalesce("m", "lo").alias("b")))
 
 
-def _small_star(edges: DataFrame, group: list[str]) -> DataFrame:
+def _small_star(edges: DataFrame) -> DataFrame:
     """Link u and each of its smaller neighbours to m(u)."""
-    m = _min_smaller(edges, group)
-    linked = edges.join(m, [*group, "hi"])
-    spokes = linked.select(*group, F.col("lo").alias("a"), F.col("m").alias("b"))
-    centre = m.select(*group, F.col("hi").alias("a"), F.col("m").alias("b"))
-    return _canonical(spokes.unionByName(centre), group)
+    m = _min_smaller(edges)
+    spokes = edges.join(m, "hi").select(F.col("lo").alias("a"), F.col("m").alias("b"))
+    centres = m.select(F.col("hi").alias("a"), F.col("m").alias("b"))
+    return _canonical(spokes.unionByName(centres))
+
+
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when no edge's smaller end is the larger end of another edge."""
+    inner = edges.select(F.col("hi").alias("lo")).distinct()
+    return edges.join(inner, "lo", "left_semi").limit(1).count() == 0
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, group: list[str],
-                         max_rounds: int = 100) -> DataFrame:
-    """Label every node with the smallest node of its component.
+                         max_rounds: int = 200) -> DataFrame:
+    """Label every node with a ``long`` id shared by exactly its component.
 
     ``nodes`` has ``group`` columns and ``node``; ``edges`` has ``group``
-    columns, ``a`` and ``b`` (same type as ``node``).  Returns ``group``
+    columns, ``a`` and ``b`` (values of ``node``).  Returns ``group``
     columns, ``node`` and ``component``.  Each round's edges are
     checkpointed to the shared checkpoint folder, which bounds lineage.
     """
-    current = _canonical(edges, group).checkpoint(eager=True)
+    keys = [*group, "node"]
+    ids = number_rows(nodes.select(*keys).distinct(), [F.col(c) for c in keys], "__id")
+    a_ids = ids.select(*group, F.col("node").alias("a"), F.col("__id").alias("ia"))
+    b_ids = ids.select(*group, F.col("node").alias("b"), F.col("__id").alias("ib"))
+    pairs = (edges.join(a_ids, [*group, "a"]).join(b_ids, [*group, "b"])
+             .select(F.col("ia").alias("a"), F.col("ib").alias("b")))
+    current = _canonical(pairs).checkpoint(eager=True)
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current, group), group).checkpoint(eager=True)
-        changed = (nxt.exceptAll(current).limit(1).count()
-                   + current.exceptAll(nxt).limit(1).count())
-        current = nxt
-        if not changed:
+        if _is_star_forest(current):
             break
+        current = _small_star(_large_star(current)).checkpoint(eager=True)
     else:
         raise RuntimeError("connected components did not converge")
-    centre = _min_smaller(current, group).withColumnRenamed("hi", "node")
-    return (nodes.select(*group, "node").distinct()
-            .join(centre, [*group, "node"], "left")
-            .select(*group, "node", F.coalesce("m", "node").alias("component")))
+    centre = _min_smaller(current).withColumnRenamed("hi", "__id")
+    return (ids.join(centre, "__id", "left")
+            .select(*group, "node", F.coalesce("m", "__id").alias("component")))
