@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobwatch.operators.keys import RANGE, range_tagged
+
 FULL, LOG, DIFFERENTIAL = 1, 2, 5
 MEBIBYTE = 1048576
 
@@ -61,13 +63,23 @@ def log_chain_gaps(headers: DataFrame, sets: DataFrame) -> DataFrame:
 
     Per database, logs are ordered by FirstLSN, LastLSN, backup_id and
     Position; the greatest LastLSN of all earlier rows is the LSN the
-    next log must start at or before.
+    next log must start at or before.  The running maximum is taken in
+    two levels so that a database with very many logs is not one task:
+    inside contiguous ranges of the order, then carried across ranges by
+    a table with one row per (database, range).
     """
-    logs = log_ranges(headers, sets)
-    earlier = (Window.partitionBy("server_id", "DatabaseName")
-               .orderBy("FirstLSN", "LastLSN", "backup_id", "Position")
+    db = ["server_id", "DatabaseName"]
+    within = ["FirstLSN", "LastLSN", "backup_id", "Position"]
+    logs = range_tagged(log_ranges(headers, sets), [F.col(c) for c in db + within])
+    earlier = (Window.partitionBy(RANGE, *db).orderBy(*within)
                .rowsBetween(Window.unboundedPreceding, -1))
-    reach = logs.withColumn("expected_lsn", F.max("LastLSN").over(earlier))
+    local = logs.withColumn("__local", F.max("LastLSN").over(earlier))
+    summary = logs.groupBy(*db, RANGE).agg(F.max("LastLSN").alias("__top"))
+    carried = summary.select(*db, RANGE, F.max("__top").over(
+        Window.partitionBy(*db).orderBy(RANGE)
+        .rowsBetween(Window.unboundedPreceding, -1)).alias("__carry"))
+    reach = local.join(carried, [*db, RANGE]).withColumn(
+        "expected_lsn", F.greatest("__local", "__carry"))
     return (reach.where(F.col("FirstLSN") > F.col("expected_lsn"))
             .select("server_id", F.col("DatabaseName").alias("database_name"),
                     "backup_id", F.col("Position").alias("position"),

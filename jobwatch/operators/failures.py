@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from jobwatch.functions.packed import valid_run_date
 from jobwatch.functions.text import guid_key
 from jobwatch.operators.dimension import job_keys
-from jobwatch.operators.history import dedupe_history, recent_failures
+from jobwatch.operators.history import dedupe_history, lookback_failures
 from jobwatch.operators.keys import assign_ids
 
 JOB_STEP, JOB_ONLY, STEP_ONLY = "job_step", "job_only", "step_only"
@@ -47,7 +47,12 @@ def correlate_failures(recent: DataFrame) -> DataFrame:
     instance) is the last failed step; when several outcomes share the
     key, a ``job_step`` row takes the one with the highest instance.
     Every outcome of a key without a step is a ``job_only`` row.
+
+    Repeated rows may be passed in: copies share the (job, end time) key,
+    so one shuffle on that key serves both the de-duplication and the
+    window.
     """
+    recent = recent.repartition("job_id_guid", "job_failure_time").distinct()
     group = Window.partitionBy("job_id_guid", "job_failure_time")
     is_step = F.col("job_failure_step_number") > 0
     step_rank = F.struct("job_failure_step_number", "instance_id")
@@ -92,7 +97,7 @@ def attach_job_ids(candidates: DataFrame, jobs: DataFrame) -> DataFrame:
 def failure_candidates(history: DataFrame, jobs: DataFrame, as_of: datetime,
                        minutes: int = 1440) -> DataFrame:
     """Classified lookback failures of known jobs, before skipping logged ones."""
-    classified = correlate_failures(recent_failures(history, as_of, minutes))
+    classified = correlate_failures(lookback_failures(history, as_of, minutes))
     return attach_job_ids(classified, jobs)
 
 
@@ -102,14 +107,21 @@ def failures_of_class(candidates: DataFrame, failure_class: str) -> DataFrame:
         *FAILURE_COLUMNS)
 
 
-def exclude_logged(candidates: DataFrame, log: DataFrame) -> DataFrame:
+def exclude_logged(candidates: DataFrame, log: DataFrame,
+                   lowest_candidate: int | None = None) -> DataFrame:
     """Drop candidates whose ``instance_id`` the log already holds.
 
     Only the log's ``instance_id`` column is read, and the anti-join is
     not null-aware, so it can shuffle and sort-merge instead of
-    broadcasting the log.
+    broadcasting the log.  ``lowest_candidate`` (the smallest candidate
+    id, when known) limits the log to ids at or above it; the test
+    reaches the Parquet scan, where row-group statistics skip the old
+    part of an append-only log written in instance order.
     """
-    return candidates.join(log.select("instance_id"), "instance_id", "left_anti")
+    logged = log.select("instance_id")
+    if lowest_candidate is not None:
+        logged = logged.where(F.col("instance_id") >= F.lit(lowest_candidate))
+    return candidates.join(logged, "instance_id", "left_anti")
 
 
 def number_failures(new_failures: DataFrame, log: DataFrame) -> DataFrame:
@@ -143,8 +155,9 @@ def history_rejects(history: DataFrame, jobs: DataFrame, as_of: datetime,
     ``jobs`` is any table with a ``job_id_guid`` column naming the known
     jobs (the synced dimension, or catalog and dimension GUIDs together).
     """
-    recent = recent_failures(history, as_of, minutes)
+    recent = lookback_failures(history, as_of, minutes)
     known = jobs.select(guid_key(F.col("job_id_guid")).alias("job_id_guid")).distinct()
     unknown = (recent.join(known, "job_id_guid", "left_anti")
-               .select("instance_id", "job_id_guid", F.lit("unknown_job").alias("reason")))
+               .select("instance_id", "job_id_guid", F.lit("unknown_job").alias("reason"))
+               .distinct())
     return unknown.unionByName(bad_date_rejects(history))

@@ -30,10 +30,12 @@ RECENT_COLUMNS = ["instance_id", "job_id_guid", "job_start_time",
 def dedupe_history(history: DataFrame) -> DataFrame:
     """One row per ``instance_id``; copies of a row are identical.
 
-    The aggregate runs map-side first, so repeated rows collapse before
-    the shuffle on ``instance_id``.
+    Because copies are identical, removing repeated whole rows leaves one
+    row per instance.  That plans as a hash aggregate (combined map-side,
+    so copies collapse before the shuffle), where a first-value per
+    instance id would need a sort-based aggregate over the text columns.
     """
-    return history.dropDuplicates(["instance_id"])
+    return history.distinct()
 
 
 def decode_runs(history: DataFrame) -> DataFrame:
@@ -104,9 +106,8 @@ def lookback_rows(history: DataFrame, as_of: datetime, minutes: int) -> DataFram
             .unionByName(history.where((F.col("run_date") < bound) & ~clock_run_time())))
 
 
-def recent_failures(history: DataFrame, as_of: datetime,
-                    minutes: int = 1440) -> DataFrame:
-    """Failed rows (steps and outcomes) starting strictly after the cutoff.
+def lookback_failures(history: DataFrame, as_of: datetime, minutes: int = 1440) -> DataFrame:
+    """Failed rows starting strictly after the cutoff, copies not yet removed.
 
     There is no upper bound: a row starting after ``as_of`` is kept.  The
     status test and a run-date bound reach the Parquet scan; the exact
@@ -115,7 +116,13 @@ def recent_failures(history: DataFrame, as_of: datetime,
     cutoff = lookback_cutoff(as_of, minutes)
     failed = lookback_rows(history.where(F.col("run_status") == 0), as_of, minutes)
     decoded = decode_runs(failed).where(F.col("run_start") > ntz_literal(cutoff))
-    return _staging_projection(dedupe_history(decoded))
+    return _staging_projection(decoded)
+
+
+def recent_failures(history: DataFrame, as_of: datetime,
+                    minutes: int = 1440) -> DataFrame:
+    """Failed rows (steps and outcomes) in the lookback, one per instance."""
+    return dedupe_history(lookback_failures(history, as_of, minutes))
 
 
 def last_failed_step(recent: DataFrame) -> DataFrame:

@@ -15,7 +15,24 @@ from pyspark.sql import functions as F
 
 from jobwatch.session import checkpoint_root
 
-_BUCKET, _COUNT, _OFFSET = "__range", "__range_rows", "__range_offset"
+RANGE = "__range"
+_BUCKET, _COUNT, _OFFSET = RANGE, "__range_rows", "__range_offset"
+
+
+def range_tagged(df: DataFrame, order: list[Column], ranges: int | None = None) -> DataFrame:
+    """Rows tagged with ``__range``: the index of their range in ``order``.
+
+    Ranges are contiguous and ascending in ``order`` (range 0 holds the
+    first rows); sampling picks the boundaries, so ranges are balanced
+    whatever the key distribution.  The tagged rows are checkpointed so
+    the tag is fixed for every later use.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return (df.repartitionByRange(n, *order)
+            .withColumn(_BUCKET, F.spark_partition_id())
+            .checkpoint(eager=True))
 
 
 def number_rows(df: DataFrame, order: list[Column], id_col: str,
@@ -25,12 +42,7 @@ def number_rows(df: DataFrame, order: list[Column], id_col: str,
     ``order`` must be a total order (end it with a unique column) so the
     numbers do not depend on partitioning or on re-execution.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tagged = (df.repartitionByRange(n, *order)
-              .withColumn(_BUCKET, F.spark_partition_id())
-              .checkpoint(eager=True))
+    tagged = range_tagged(df, order, ranges)
     counts = tagged.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias(_COUNT))
     offsets = counts.select(
         _BUCKET,

@@ -17,7 +17,7 @@ from jobwatch.operators.dimension import sync_job_dimension
 from jobwatch.operators.failures import (as_log_rows, attach_job_ids,
                                          bad_date_rejects, correlate_failures,
                                          exclude_logged, number_failures)
-from jobwatch.operators.history import recent_failures
+from jobwatch.operators.history import lookback_failures
 from jobwatch.sources.readers import JobSources
 from jobwatch.sources.schemas import FAILURE_LOG, LOG_COLUMNS, MONITORED_JOBS, REJECTS
 from jobwatch.sources.sinks import append_rows, write_new_table
@@ -31,20 +31,24 @@ class CollectionResult(NamedTuple):
 
 
 def new_failure_rows(sources: JobSources, jobs: DataFrame, log: DataFrame,
-                     as_of: datetime, minutes: int) -> tuple[DataFrame, DataFrame]:
+                     as_of: datetime, minutes: int) -> tuple[DataFrame, DataFrame, DataFrame]:
     """New log rows (numbered, with class) and rejects, both lazy.
 
     ``jobs`` is the synced dimension.  Unknown jobs in the lookback and
     failed rows with invalid dates become rejects; every other candidate
-    not yet logged becomes a log row.
+    not yet logged becomes a log row.  The candidates are cached for the
+    run (returned third, to be unpersisted): their smallest instance id
+    bounds the part of the log to read.
     """
-    recent = recent_failures(sources.history, as_of, minutes)
-    candidates = attach_job_ids(correlate_failures(recent), jobs)
-    rows = as_log_rows(number_failures(exclude_logged(candidates, log), log))
+    recent = lookback_failures(sources.history, as_of, minutes)
+    candidates = attach_job_ids(correlate_failures(recent), jobs).persist()
+    lowest = candidates.agg(F.min("instance_id")).first()[0]
+    rows = as_log_rows(number_failures(exclude_logged(candidates, log, lowest), log))
     known = jobs.select(F.col("job_id_guid")).distinct()
     unknown = (recent.join(known, "job_id_guid", "left_anti")
-               .select("instance_id", "job_id_guid", F.lit("unknown_job").alias("reason")))
-    return rows, unknown.unionByName(bad_date_rejects(sources.history))
+               .select("instance_id", "job_id_guid", F.lit("unknown_job").alias("reason"))
+               .distinct())
+    return rows, unknown.unionByName(bad_date_rejects(sources.history)), candidates
 
 
 def run_collection(spark: SparkSession, sources: JobSources, jobs: DataFrame,
@@ -63,8 +67,9 @@ def run_collection(spark: SparkSession, sources: JobSources, jobs: DataFrame,
     write(sync_job_dimension(jobs, sources.catalog, sources.categories), jobs_out)
     synced = spark.read.schema(MONITORED_JOBS).parquet(jobs_out)
     log = spark.read.schema(FAILURE_LOG).parquet(log_path)
-    rows, rejects = new_failure_rows(sources, synced, log, as_of, minutes)
+    rows, rejects, cached = new_failure_rows(sources, synced, log, as_of, minutes)
     staged = append_rows(spark, rows, log_path, staging, columns=LOG_COLUMNS)
     write(rejects, rejects_out)
+    cached.unpersist()
     return CollectionResult(synced, staged,
                             spark.read.schema(REJECTS).parquet(rejects_out))

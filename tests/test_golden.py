@@ -70,8 +70,8 @@ def classify(spark, rows, job_tables, as_of=AS_OF, minutes=1440):
     jobs, catalog, categories, log = job_tables
     history = spark.createDataFrame(rows, S.JOB_HISTORY)
     synced = dim.sync_job_dimension(jobs, catalog, categories)
-    new, rejects = new_failure_rows(JobSources(catalog, categories, history), synced, log,
-                                    as_of, minutes)
+    new, rejects, _ = new_failure_rows(JobSources(catalog, categories, history), synced, log,
+                                       as_of, minutes)
     return ({r["instance_id"]: r for r in new.collect()},
             {r["instance_id"]: r["reason"] for r in rejects.collect()})
 

@@ -217,3 +217,16 @@ def test_peak_concurrency_matches_a_sweep(spark, small):
     assert set(got) >= set(expected)
     for hour, peak in got.items():
         assert peak >= expected.get(hour, 1)
+
+
+@pytest.mark.parametrize("ranges", ["1", "37"])
+def test_gaps_do_not_depend_on_range_count(spark, odd, ranges):
+    from jobwatch.plans.oracle import oracle_queries
+    from tests.rows import duckdb_rows, spark_rows
+    spark.conf.set("spark.sql.shuffle.partitions", ranges)
+    try:
+        got = spark_rows(backups.log_chain_gaps(spark, odd))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+    _, expected = duckdb_rows(duckdb_over(odd), oracle_queries()["log_chain_gaps"])
+    assert got == expected
