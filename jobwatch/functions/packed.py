@@ -78,9 +78,13 @@ def lookback_date_bound(as_of: datetime, minutes: int) -> int:
 
     A clock value ``run_time`` in 0..239999 adds less than two days to
     midnight of ``run_date``, so any such row starting after the cutoff
-    has ``run_date`` at most two days before it.
+    has ``run_date`` at most two days before it.  A lookback reaching
+    before year 1 has no bound (0).
     """
-    return packed_date(as_of - timedelta(minutes=minutes) - timedelta(days=2))
+    try:
+        return packed_date(as_of - timedelta(minutes=minutes) - timedelta(days=2))
+    except OverflowError:
+        return 0
 
 
 def clock_run_time() -> Column:
@@ -90,7 +94,9 @@ def clock_run_time() -> Column:
 
 def ntz_literal(value: datetime) -> Column:
     """A ``timestamp_ntz`` literal, independent of the session time zone."""
-    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+    text = (f"{value.year:04d}-{value.month:02d}-{value.day:02d} "
+            f"{value.hour:02d}:{value.minute:02d}:{value.second:02d}")
+    return F.lit(text).cast("timestamp_ntz")
 
 
 EPOCH = datetime(1970, 1, 1)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobwatch.functions.packed import ntz_literal
 from jobwatch.functions.text import html_escape, mail_datetime_text
 
 # Column headings of the digest table, in display order.
@@ -124,3 +125,18 @@ def alert_volume_by_recipient(outbox: DataFrame) -> DataFrame:
     """Digests and failures per recipient value, exactly as routed."""
     return outbox.groupBy("recipients").agg(
         F.count(F.lit(1)).alias("digests"), F.sum("failure_count").alias("failures"))
+
+
+def pending_alert_age(log: DataFrame, jobs: DataFrame, as_of) -> DataFrame:
+    """Per dimension job with pending failures: count, oldest, hours waiting.
+
+    ``hours_pending`` is the whole hours from the oldest pending failure
+    time to ``as_of``; jobs whose digests keep failing to go out surface
+    at the top when sorted by it.
+    """
+    pending = pending_rows(log).groupBy("job_id").agg(
+        F.count(F.lit(1)).alias("pending"),
+        F.min("job_failure_time").alias("oldest_failure"))
+    return (jobs.select("job_id", "job_name", "job_alert_send_email").join(pending, "job_id")
+            .withColumn("hours_pending", F.timestamp_diff(
+                "HOUR", F.col("oldest_failure"), ntz_literal(as_of))))

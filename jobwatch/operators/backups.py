@@ -7,9 +7,13 @@ Backup types: 1 full, 2 transaction log, 5 differential.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobwatch.functions.packed import ntz_literal
+
 from jobwatch.operators.keys import RANGE, range_tagged
 
 FULL, LOG, DIFFERENTIAL = 1, 2, 5
@@ -125,3 +129,18 @@ def backup_compression_ratio(headers: DataFrame, sets: DataFrame) -> DataFrame:
         F.sum("CompressedBackupSize").cast("long").alias("compressed_bytes"))
     return per_server.withColumn(
         "ratio", F.col("compressed_bytes").cast("double") / F.col("raw_bytes").cast("double"))
+
+
+def databases_without_recent_full(headers: DataFrame, sets: DataFrame, as_of,
+                                  days: int = 7) -> DataFrame:
+    """Databases whose latest full backup finished before ``as_of - days``.
+
+    Every database with any backup set is considered; one with no full
+    backup at all is listed with a NULL ``last_full``.
+    """
+    rows = database_headers(headers, sets)
+    per_db = rows.groupBy("server_id", F.col("DatabaseName").alias("database_name")).agg(
+        F.max(F.when(F.col("BackupType") == FULL, F.col("BackupFinishDate"))).alias("last_full"),
+        F.count(F.lit(1)).alias("backup_sets"))
+    limit = ntz_literal(as_of - timedelta(days=days))
+    return per_db.where(F.col("last_full").isNull() | (F.col("last_full") < limit))

@@ -20,7 +20,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobwatch.functions.packed import valid_run_date
+from jobwatch.functions.packed import ntz_literal, valid_run_date
 from jobwatch.functions.text import guid_key
 from jobwatch.operators.dimension import job_keys
 from jobwatch.operators.history import dedupe_history, lookback_failures
@@ -161,3 +161,19 @@ def history_rejects(history: DataFrame, jobs: DataFrame, as_of: datetime,
                .select("instance_id", "job_id_guid", F.lit("unknown_job").alias("reason"))
                .distinct())
     return unknown.unionByName(bad_date_rejects(history))
+
+
+def missed_failures(history: DataFrame, jobs: DataFrame, log: DataFrame,
+                    covered_until: datetime) -> DataFrame:
+    """Failures the log should hold for the period its polls covered.
+
+    Classifies every failed row of the history at once (as one poll with
+    an unbounded lookback) and keeps candidates of known jobs starting at
+    or before ``covered_until`` whose instance the log lacks: failures
+    missed by skipped polls, to be backfilled or reported.
+    """
+    everything = lookback_failures(history, covered_until, minutes=10 ** 9)
+    candidates = attach_job_ids(correlate_failures(everything), jobs).where(
+        F.col("job_start_time") <= ntz_literal(covered_until))
+    return exclude_logged(candidates, log).select(
+        "instance_id", "job_id", "failure_class", "job_start_time", "job_failure_time")

@@ -88,8 +88,11 @@ def normalize_history(history: DataFrame) -> DataFrame:
 
 
 def lookback_cutoff(as_of: datetime, minutes: int) -> datetime:
-    """The exclusive lower bound of the lookback window."""
-    return as_of - timedelta(minutes=minutes)
+    """The exclusive lower bound of the lookback window (year 1 at most)."""
+    try:
+        return as_of - timedelta(minutes=minutes)
+    except OverflowError:
+        return datetime.min
 
 
 def lookback_rows(history: DataFrame, as_of: datetime, minutes: int) -> DataFrame:

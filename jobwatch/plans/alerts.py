@@ -132,3 +132,10 @@ def nightly_monitor_run(spark: SparkSession, folder: str,
                run.staging, server_name, default_to, profile)
     jobs = spark.read.schema(MONITORED_JOBS).parquet(run.jobs_path)
     return rp.failure_report(spark.read.schema(FAILURE_LOG).parquet(marked), jobs)
+
+
+def pending_alert_age(spark: SparkSession, folder: str,
+                      as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """How long each job's pending failures have waited for an alert."""
+    state = read_monitor_state(spark, folder)
+    return al.pending_alert_age(state.log, state.jobs, as_of)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from jobwatch.operators import backups as bk
 from jobwatch.operators import restore as rs
 from jobwatch.operators.chains import log_chains as chains_of
 from jobwatch.operators.sequence import restore_sequence as sequence_of
+from jobwatch.plans.settings import DEFAULT_AS_OF
 from jobwatch.sources.readers import read_backup_manifests
 
 
@@ -96,3 +99,10 @@ def backup_compression_ratio(spark: SparkSession, folder: str) -> DataFrame:
     """Compression savings per server."""
     m = read_backup_manifests(spark, folder)
     return bk.backup_compression_ratio(m.headers, m.sets)
+
+
+def databases_without_recent_full(spark: SparkSession, folder: str,
+                                  as_of: datetime = DEFAULT_AS_OF, days: int = 7) -> DataFrame:
+    """Databases without a full backup in the week before ``as_of``."""
+    m = read_backup_manifests(spark, folder)
+    return bk.databases_without_recent_full(m.headers, m.sets, as_of, days)

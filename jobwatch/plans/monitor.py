@@ -182,3 +182,15 @@ def assign_job_ids(spark: SparkSession, folder: str) -> DataFrame:
         "job_id_guid", "job_id")
 
 
+
+
+# End of the period the exported failure log's polls covered.
+LOG_COVERED_UNTIL = datetime(2026, 2, 28, 18, 0, 0)
+
+
+def missed_failures(spark: SparkSession, folder: str,
+                    covered_until: datetime = LOG_COVERED_UNTIL) -> DataFrame:
+    """Failures of the covered period that the failure log lacks."""
+    history = read_table(spark, folder, "job_history")
+    log = read_table(spark, folder, "failure_log")
+    return fl.missed_failures(history, _synced_dimension(spark, folder), log, covered_until)
