@@ -9,14 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from jobwatch.operators import alerts as al
 from jobwatch.operators import report as rp
 from jobwatch.plans.alerting import run_alerts
-from jobwatch.plans.collection import run_collection
-from jobwatch.plans.monitor import CollectionRun
+from jobwatch.plans.store import MonitorStore, run_nightly
 from jobwatch.plans.settings import (DEFAULT_ALERT_ADDRESS, DEFAULT_AS_OF,
                                      DEFAULT_LOOKBACK_MINUTES, DEFAULT_MAIL_PROFILE,
                                      DEFAULT_SERVER_NAME)
 from jobwatch.session import new_run_folder
 from jobwatch.sources.readers import read_job_sources, read_monitor_state, read_table
-from jobwatch.sources.schemas import FAILURE_LOG, MONITORED_JOBS
+from jobwatch.sources.schemas import FAILURE_LOG
 from jobwatch.sources.sinks import write_new_table
 
 
@@ -121,17 +120,15 @@ def nightly_monitor_run(spark: SparkSession, folder: str,
                         server_name: str = DEFAULT_SERVER_NAME,
                         default_to: str | None = DEFAULT_ALERT_ADDRESS,
                         profile: str = DEFAULT_MAIL_PROFILE) -> DataFrame:
-    """Collect the last day's failures, send alerts, read the report."""
-    run = CollectionRun(spark, folder, "nightly_monitor_run")
+    """Collect the last day's failures, send alerts, read the report.
+
+    The monitor's state is seeded from the export into a fresh store.
+    """
+    store = MonitorStore(spark, new_run_folder(spark, "nightly_monitor_run"))
     state = read_monitor_state(spark, folder)
-    collected = run_collection(spark, read_job_sources(spark, folder), state.jobs,
-                               run.log_path, run.jobs_path, run.rejects_path,
-                               run.staging, as_of, minutes)
-    marked = f"{run.root}/failure_log_notified"
-    run_alerts(spark, run.log_path, collected.jobs, marked, f"{run.root}/outbox",
-               run.staging, server_name, default_to, profile)
-    jobs = spark.read.schema(MONITORED_JOBS).parquet(run.jobs_path)
-    return rp.failure_report(spark.read.schema(FAILURE_LOG).parquet(marked), jobs)
+    store.seed(state.jobs, state.log)
+    return run_nightly(store, read_job_sources(spark, folder), as_of, minutes, server_name,
+                       default_to, profile)
 
 
 def pending_alert_age(spark: SparkSession, folder: str,

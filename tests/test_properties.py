@@ -230,3 +230,27 @@ def test_gaps_do_not_depend_on_range_count(spark, odd, ranges):
         spark.conf.set("spark.sql.shuffle.partitions", "4")
     _, expected = duckdb_rows(duckdb_over(odd), oracle_queries()["log_chain_gaps"])
     assert got == expected
+
+
+def test_nightly_rerun_adds_no_log_or_outbox_rows(spark, small, tmp_path):
+    from jobwatch.plans.store import MonitorStore, run_nightly
+    store = MonitorStore(spark, str(tmp_path / "store"))
+    state = read_monitor_state(spark, small)
+    store.seed(state.jobs, state.log)
+    sources = read_job_sources(spark, small)
+    args = (datetime(2026, 3, 1), 10080, "SQLPRD-0001", "ops@example.net", "P")
+    first = run_nightly(store, sources, *args)
+    report = spark_rows_of(first)
+    log_rows, outbox_rows = store.read("log").count(), store.outbox.count()
+    assert log_rows > state.log.count() and outbox_rows > 0
+    assert store.read("log").where(~F.col("has_email_been_sent_to_operator")).join(
+        state.jobs.select("job_id"), "job_id").count() == 0
+    second = run_nightly(store, sources, *args)
+    assert store.read("log").count() == log_rows
+    assert store.outbox.count() == outbox_rows
+    assert (store.current("jobs"), store.current("log")) == (3, 3)
+    assert spark_rows_of(second) == report
+
+
+def spark_rows_of(df):
+    return sorted(tuple(r) for r in df.collect())
