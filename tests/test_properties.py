@@ -254,3 +254,15 @@ def test_nightly_rerun_adds_no_log_or_outbox_rows(spark, small, tmp_path):
 
 def spark_rows_of(df):
     return sorted(tuple(r) for r in df.collect())
+
+
+def test_partitioned_history_rerun_replaces_partitions(spark, odd, tmp_path):
+    from jobwatch.plans.storage import rows_per_run_date, store_history
+    path = str(tmp_path / "history")
+    history = read_table(spark, odd, "job_history")
+    store_history(history, path)
+    first = sorted(map(tuple, rows_per_run_date(spark, path).collect()))
+    store_history(history.where(F.col("run_date") == 20260215), path)
+    assert sorted(map(tuple, rows_per_run_date(spark, path).collect())) == first
+    assert sum(n for _, n in first) == history.select("instance_id").distinct().count()
+    assert (tmp_path / "history" / "run_date=20260215").is_dir()
