@@ -8,6 +8,8 @@ against the parent's keys.  Lengths count characters, not bytes.
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,6 +45,57 @@ def _too_long(column: str, limit: int) -> Column:
     return F.coalesce(F.length(F.col(column)) > limit, F.lit(False))
 
 
+@dataclass(frozen=True)
+class Reference:
+    """A foreign key: ``column`` must appear in ``parent_column`` of ``parent``."""
+    column: str
+    parent: DataFrame
+    parent_column: str
+
+
+@dataclass(frozen=True)
+class Contract:
+    """Declared rules of a table.
+
+    ``key`` is the expression that names a row in violations.  Rules:
+    NOT NULL columns, maximum text lengths (in characters), a column whose
+    value may be held by one row only (``unique``; every row sharing a
+    value is reported, optionally after normalising it with
+    ``unique_on``), and foreign keys.
+    """
+    key: Column
+    not_null: tuple[str, ...] = ()
+    max_lengths: dict[str, int] = field(default_factory=dict)
+    unique: str | None = None
+    unique_on: Column | None = None
+    references: tuple[Reference, ...] = ()
+
+
+def check_contract(df: DataFrame, contract: Contract) -> DataFrame:
+    """Distinct ``(key, rule, column)`` rows for every broken rule.
+
+    Row rules (``not_null``, ``length``) run in one scan; ``duplicate_key``
+    is one aggregate; ``foreign_key`` is an anti-join against the parent's
+    keys (a NULL reference is not a violation).
+    """
+    key = contract.key
+    parts = [_row_rules(df, key, [
+        *[("not_null", c, F.col(c).isNull()) for c in contract.not_null],
+        *[("length", c, _too_long(c, n)) for c, n in contract.max_lengths.items()]])]
+    if contract.unique:
+        value = contract.unique_on if contract.unique_on is not None else F.col(contract.unique)
+        parts.append(_repeated(df.where(F.col(contract.unique).isNotNull()), value, key,
+                               contract.unique))
+    for ref in contract.references:
+        parent = ref.parent.select(F.col(ref.parent_column).alias(ref.column)).distinct()
+        orphans = df.where(F.col(ref.column).isNotNull()).join(parent, ref.column, "left_anti")
+        parts.append(_violation(orphans, key, "foreign_key", ref.column))
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
+    return result.distinct()
+
+
 def check_catalog_rules(catalog: DataFrame, categories: DataFrame) -> DataFrame:
     """Missing values, over-long names, repeated GUIDs, unknown categories."""
     key = guid_key(F.col("job_id"))
@@ -91,34 +144,24 @@ def check_history_rules(history: DataFrame, catalog: DataFrame, jobs: DataFrame)
 
 def check_dimension_rules(jobs: DataFrame) -> DataFrame:
     """NOT NULL columns, declared text lengths and GUIDs held by several rows."""
-    key = F.col("job_id").cast("string")
-    rows = _row_rules(jobs, key, [
-        *[("not_null", c, F.col(c).isNull())
-          for c in ["job_id_guid", "job_name", "job_create_datetime",
-                    "job_last_modified_datetime", "job_category_name",
-                    "is_enabled", "is_deleted"]],
-        ("length", "job_name", _too_long("job_name", 128)),
-        ("length", "job_category_name", _too_long("job_category_name", 100)),
-        *[("length", c, _too_long(c, 4000))
-          for c in ["job_alert_send_sms", "job_alert_send_email",
-                    "job_alert_ticket_register"]]])
-    repeated = _repeated(jobs.where(F.col("job_id_guid").isNotNull()),
-                         guid_key(F.col("job_id_guid")), key, "job_id_guid")
-    return rows.unionByName(repeated).distinct()
+    return check_contract(jobs, Contract(
+        key=F.col("job_id").cast("string"),
+        not_null=("job_id_guid", "job_name", "job_create_datetime",
+                  "job_last_modified_datetime", "job_category_name", "is_enabled",
+                  "is_deleted"),
+        max_lengths={"job_name": 128, "job_category_name": 100, "job_alert_send_sms": 4000,
+                     "job_alert_send_email": 4000, "job_alert_ticket_register": 4000},
+        unique="job_id_guid", unique_on=guid_key(F.col("job_id_guid"))))
 
 
 def check_log_rules(log: DataFrame, jobs: DataFrame) -> DataFrame:
     """Unknown jobs, over-long step names, instances logged twice, NULLs."""
-    key = F.col("job_failure_id").cast("string")
-    rows = _row_rules(log, key, [
-        ("length", "job_failure_step_name", _too_long("job_failure_step_name", 250)),
-        *[("not_null", c, F.col(c).isNull()) for c in log.columns]])
-    repeated = _repeated(log, F.col("instance_id"), key, "instance_id")
-    orphans = _violation(
-        log.where(F.col("job_id").isNotNull())
-        .join(jobs.select("job_id"), "job_id", "left_anti"),
-        key, "foreign_key", "job_id")
-    return rows.unionByName(repeated).unionByName(orphans).distinct()
+    return check_contract(log, Contract(
+        key=F.col("job_failure_id").cast("string"),
+        not_null=tuple(log.columns),
+        max_lengths={"job_failure_step_name": 250},
+        unique="instance_id",
+        references=(Reference("job_id", jobs, "job_id"),)))
 
 
 # File types a backup file list may name: data, log, filestream, full-text.

@@ -233,3 +233,35 @@ def test_restore_command_edge_cases(spark):
     sets, headers, files, servers = restore_inputs(spark, names=(long_name, "b", "c"))
     commands = rs.restore_commands(sets, headers, files, servers)
     assert rs.long_restore_commands(commands).first()["command_length"] > 10000
+
+
+def test_quality_rules_on_broken_rows(spark):
+    from jobwatch.operators import quality as qc
+    t = ts("2026-02-01 00:00:00")
+    jobs = spark.createDataFrame([
+        (1, "AB-1", "x" * 129, t, t, "", None, None, None, True, False),
+        (2, " ab-1", "ok", t, None, "", None, None, None, True, False),
+    ], S.MONITORED_JOBS)
+    log = spark.createDataFrame([
+        (10, 1, 500, t, t, 0, "s" * 251, "", "", -1, -1, 0, False),
+        (11, 9, 500, t, t, 0, "", None, "", -1, -1, 0, False),
+    ], S.FAILURE_LOG)
+    catalog = spark.createDataFrame([
+        ("AB-1", "n" * 129, True, None, 7, 1, t, t),
+        ("ab-1 ", None, True, None, None, 1, t, t),
+    ], S.JOB_CATALOG)
+    categories = spark.createDataFrame([(1, "c")], S.JOB_CATEGORIES)
+
+    def rows(df):
+        return sorted(map(tuple, df.collect()))
+
+    assert rows(qc.check_dimension_rules(jobs)) == [
+        ("1", "duplicate_key", "job_id_guid"), ("1", "length", "job_name"),
+        ("2", "duplicate_key", "job_id_guid"), ("2", "not_null", "job_last_modified_datetime")]
+    assert rows(qc.check_log_rules(log, jobs)) == [
+        ("10", "duplicate_key", "instance_id"), ("10", "length", "job_failure_step_name"),
+        ("11", "duplicate_key", "instance_id"), ("11", "foreign_key", "job_id"),
+        ("11", "not_null", "job_failure_message")]
+    assert rows(qc.check_catalog_rules(catalog, categories)) == [
+        ("ab-1", "duplicate_key", "job_id"), ("ab-1", "foreign_key", "category_id"),
+        ("ab-1", "length", "name"), ("ab-1", "not_null", "name")]
