@@ -161,8 +161,19 @@ def long_running_runs(history: DataFrame, factor: float = 3.0) -> DataFrame:
                     "median_seconds"))
 
 
-def _probe_buckets(start: Column, last: Column, width: int) -> Column:
-    return F.explode(F.sequence(_bucket(start, width), _bucket(last, width)))
+def _probe_buckets(start: Column, last: Column, width: int,
+                   last_build: Column | None = None) -> Column:
+    """Buckets an interval probes; ``last_build`` caps them at the last
+    bucket the other side holds for the job, so an absurd duration
+    expands only over the job's actual span."""
+    top = _bucket(last, width)
+    if last_build is not None:
+        top = F.least(top, F.greatest(last_build, _bucket(start, width)))
+    return F.explode(F.sequence(_bucket(start, width), top))
+
+
+def _last_bucket(build: DataFrame) -> DataFrame:
+    return build.groupBy("job_id_guid").agg(F.max("b").alias("__last_b"))
 
 
 def overlapping_runs(history: DataFrame, bucket_seconds: int = HOUR) -> DataFrame:
@@ -172,13 +183,14 @@ def overlapping_runs(history: DataFrame, bucket_seconds: int = HOUR) -> DataFram
     found through the bucket of its start, so each pair is met once.
     """
     runs = _timed_outcomes(history).where(F.col("end_s") > F.col("start_s"))
-    probe = runs.select("job_id_guid", F.col("instance_id").alias("a_id"),
-                        F.col("start_s").alias("a_start"), F.col("end_s").alias("a_end"),
-                        _probe_buckets(F.col("start_s"), F.col("end_s") - 1,
-                                       bucket_seconds).alias("b"))
     build = runs.select("job_id_guid", F.col("instance_id").alias("b_id"),
                         F.col("start_s").alias("b_start"), F.col("end_s").alias("b_end"),
                         _bucket(F.col("start_s"), bucket_seconds).alias("b"))
+    probe = runs.join(_last_bucket(build), "job_id_guid").select(
+        "job_id_guid", F.col("instance_id").alias("a_id"),
+        F.col("start_s").alias("a_start"), F.col("end_s").alias("a_end"),
+        _probe_buckets(F.col("start_s"), F.col("end_s") - 1, bucket_seconds,
+                       F.col("__last_b")).alias("b"))
     pairs = probe.join(build, ["job_id_guid", "b"]).where(
         (F.col("b_start") >= F.col("a_start")) & (F.col("b_start") < F.col("a_end"))
         & ((F.col("b_start") > F.col("a_start")) | (F.col("a_id") < F.col("b_id"))))
@@ -194,17 +206,18 @@ def assemble_runs(history: DataFrame, bucket_seconds: int = 900) -> DataFrame:
 
     A step belongs to an outcome of its job when outcome start <= step
     start <= outcome end; a step inside two overlapping runs counts for
-    both.
+    both.  Outcomes of jobs without steps keep zero counts.
     """
     outcomes = _timed_outcomes(history)
     steps = decode_runs(dedupe_history(history.where(
         (F.col("step_id") > 0) & valid_run_date(F.col("run_date"))))).select(
         "job_id_guid", F.col("run_status").alias("step_status"),
         epoch_seconds(F.col("run_start")).alias("step_s"))
-    probe = outcomes.select("job_id_guid", "instance_id", "start_s", "end_s",
-                            _probe_buckets(F.col("start_s"), F.col("end_s"),
-                                           bucket_seconds).alias("b"))
     build = steps.withColumn("b", _bucket(F.col("step_s"), bucket_seconds))
+    probe = outcomes.join(_last_bucket(build), "job_id_guid").select(
+        "job_id_guid", "instance_id", "start_s", "end_s",
+        _probe_buckets(F.col("start_s"), F.col("end_s"), bucket_seconds,
+                       F.col("__last_b")).alias("b"))
     matched = probe.join(build, ["job_id_guid", "b"]).where(
         (F.col("step_s") >= F.col("start_s")) & (F.col("step_s") <= F.col("end_s")))
     counts = matched.groupBy("instance_id").agg(

@@ -265,3 +265,20 @@ def test_quality_rules_on_broken_rows(spark):
     assert rows(qc.check_catalog_rules(catalog, categories)) == [
         ("ab-1", "duplicate_key", "job_id"), ("ab-1", "foreign_key", "category_id"),
         ("ab-1", "length", "name"), ("ab-1", "not_null", "name")]
+
+
+def test_interval_joins_with_an_absurd_duration(spark):
+    from jobwatch.operators import timeline as tl
+    rows = [
+        history_row(1, 1, 0, 1, 20240301, 10000, 2147483647),
+        history_row(2, 1, 0, 0, 20240301, 20000, 100),
+        history_row(3, 1, 1, 1, 20240301, 20030, 10),
+        history_row(4, 1, 0, 1, 20240305, 0, 0),
+        history_row(5, 2, 0, 1, 20240301, 10000, 500),
+    ]
+    history = spark.createDataFrame(rows, S.JOB_HISTORY)
+    pairs = sorted((r["first_instance"], r["second_instance"], r["overlap_seconds"])
+                   for r in tl.overlapping_runs(history).collect())
+    assert pairs == [(1, 2, 60)]
+    steps = {r["instance_id"]: r["step_rows"] for r in tl.assemble_runs(history).collect()}
+    assert steps == {1: 1, 2: 1, 4: 0, 5: 0}
