@@ -6,6 +6,13 @@ LSN), then the log backups that carry the database forward from there,
 up to the first gap in the log chain.  A log that adds nothing past what
 earlier ones already cover is skipped, and a log range held on several
 media is restored once, from the lowest (backup_id, position).
+
+Walking the logs needs running values over a database's logs in LSN
+order.  A window over a whole database would put a busy database (one
+may hold a large share of all backups) into one task, so the logs are
+range-partitioned on (database, LSN) and each running value is taken in
+two levels: inside a range, then carried across the database's earlier
+ranges by a table with one row per (database, range).
 """
 
 from __future__ import annotations
@@ -14,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobwatch.operators.backups import DIFFERENTIAL, LOG, database_headers
+from jobwatch.operators.keys import RANGE, range_tagged
 
 _DB = ["server_id", "database_name"]
 
@@ -39,34 +47,66 @@ def restore_sequence(headers: DataFrame, sets: DataFrame) -> DataFrame:
         "base_last", F.coalesce(F.col("diff.last"), F.col("full.last")))
     logs = (rows.where((F.col("BackupType") == LOG) & F.col("FirstLSN").isNotNull()
                        & F.col("LastLSN").isNotNull())
-            .join(base.select(*_DB, "base_last"), _DB)
+            .join(base.select(*_DB, "base_last",
+                              F.col("diff").isNotNull().alias("has_diff")), _DB)
             .where(F.col("LastLSN") > F.col("base_last"))
-            .groupBy(*_DB, "base_last", "FirstLSN", "LastLSN")
+            .groupBy(*_DB, "base_last", "has_diff", "FirstLSN", "LastLSN")
             .agg(F.min(F.struct("backup_id", F.col("Position").alias("position"),
                                 "from_disk")).alias("m")))
-    order = Window.partitionBy(*_DB).orderBy("FirstLSN", "LastLSN")
-    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
-    reach = F.greatest(F.col("base_last"),
-                       F.coalesce(F.max("LastLSN").over(earlier), F.col("base_last")))
-    walked = logs.withColumn("reach", reach).withColumn(
-        "broken", F.max((F.col("FirstLSN") > F.col("reach")).cast("int"))
-        .over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    logs = range_tagged(logs, [F.col(c) for c in (*_DB, "FirstLSN", "LastLSN")])
+    # The reach before a log: the greatest LastLSN of the database's
+    # earlier logs, or the full/differential base when that is greater.
+    reach = _carried(logs, {"reach": (F.max, F.col("LastLSN"))}, inclusive=False)
+    reach = reach.withColumn("reach", F.greatest("base_last", "reach"))
+    # A log is kept while no gap has appeared up to it and it reaches
+    # past everything before it; before the first gap, the kept logs up
+    # to a row are counted by the running sum of "reaches further".
+    walked = _carried(reach, {
+        "broken": (F.max, (F.col("FirstLSN") > F.col("reach")).cast("int")),
+        "kept_upto": (F.sum, (F.col("LastLSN") > F.col("reach")).cast("long")),
+    }, inclusive=True)
     kept = walked.where((F.col("broken") == 0) & (F.col("LastLSN") > F.col("reach")))
     log_steps = kept.select(
         *_DB, F.lit("log").alias("backup_type"), "m.backup_id", "m.position",
         F.col("FirstLSN").alias("first_lsn"), F.col("LastLSN").alias("last_lsn"),
-        "m.from_disk", F.lit(3).alias("__phase"))
+        "m.from_disk",
+        (F.col("kept_upto") + F.when(F.col("has_diff"), 2).otherwise(1)).alias("step"))
 
-    def head(label: str, kind: str, phase: int) -> DataFrame:
+    def head(label: str, kind: str, step: int) -> DataFrame:
         return base.where(F.col(label).isNotNull()).select(
             *_DB, F.lit(kind).alias("backup_type"), f"{label}.backup_id",
             f"{label}.position", F.col(f"{label}.first").alias("first_lsn"),
             F.col(f"{label}.last").alias("last_lsn"), f"{label}.from_disk",
-            F.lit(phase).alias("__phase"))
+            F.lit(step).alias("step"))
 
     steps = head("full", "full", 1).unionByName(head("diff", "differential", 2)) \
         .unionByName(log_steps)
-    numbered = steps.withColumn("step", F.row_number().over(
-        Window.partitionBy(*_DB).orderBy("__phase", "first_lsn", "last_lsn")).cast("int"))
-    return numbered.select(*_DB, "step", "backup_type", "backup_id", "position",
-                           "first_lsn", "last_lsn", "from_disk")
+    return steps.select(*_DB, F.col("step").cast("int").alias("step"), "backup_type",
+                        "backup_id", "position", "first_lsn", "last_lsn", "from_disk")
+
+
+def _carried(tagged: DataFrame, aggs: dict, inclusive: bool) -> DataFrame:
+    """Add running aggregates over each database's rows in LSN order.
+
+    ``aggs`` maps a new column to (``F.max`` or ``F.sum``, value).  Each
+    is taken over the database's rows before this one (``inclusive``
+    adds the row itself): first inside the row's range, then combined
+    with the same aggregate over the database's earlier ranges.
+    """
+    upto = 0 if inclusive else -1
+    in_range = (Window.partitionBy(RANGE, *_DB).orderBy("FirstLSN", "LastLSN")
+                .rowsBetween(Window.unboundedPreceding, upto))
+    before = Window.partitionBy(*_DB).orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    summary = tagged.groupBy(*_DB, RANGE).agg(
+        *[fn(value).alias(f"__range_{name}") for name, (fn, value) in aggs.items()])
+    carried = summary.select(*_DB, RANGE, *[
+        fn(f"__range_{name}").over(before).alias(f"__carry_{name}")
+        for name, (fn, _) in aggs.items()])
+    out = tagged.select("*", *[fn(value).over(in_range).alias(f"__local_{name}")
+                               for name, (fn, value) in aggs.items()])
+    out = out.join(carried, [*_DB, RANGE])
+    for name, (fn, _) in aggs.items():
+        local, carry = F.col(f"__local_{name}"), F.col(f"__carry_{name}")
+        out = out.withColumn(name, F.greatest(local, carry) if fn is F.max
+                             else F.coalesce(local, F.lit(0)) + F.coalesce(carry, F.lit(0)))
+    return out.drop(*[c for c in out.columns if c.startswith(("__local_", "__carry_"))])

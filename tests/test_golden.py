@@ -282,3 +282,95 @@ def test_interval_joins_with_an_absurd_duration(spark):
     assert pairs == [(1, 2, 60)]
     steps = {r["instance_id"]: r["step_rows"] for r in tl.assemble_runs(history).collect()}
     assert steps == {1: 1, 2: 1, 4: 0, 5: 0}
+
+
+def _restore_walk(headers: list[dict], sets: dict[int, tuple[int, str]]) -> list[tuple]:
+    """The restore sequence computed one database at a time in plain Python."""
+    out = []
+    rows = [dict(h, server_id=sets[h["backup_id"]][0], from_disk=sets[h["backup_id"]][1])
+            for h in headers if h["DatabaseName"] is not None and h["backup_id"] in sets]
+    for db in sorted({(r["server_id"], r["DatabaseName"]) for r in rows}):
+        mine = [r for r in rows if (r["server_id"], r["DatabaseName"]) == db]
+        fulls = [r for r in mine if r["BackupType"] == 1]
+        if not fulls:
+            continue
+        full = max(fulls, key=lambda r: r["BackupFinishDate"])
+        diffs = [r for r in mine if r["BackupType"] == 5
+                 and r["DifferentialBaseLSN"] == full["CheckpointLSN"]
+                 and r["LastLSN"] > full["LastLSN"]]
+        diff = max(diffs, key=lambda r: r["BackupFinishDate"]) if diffs else None
+        steps = [(db, "full", full)] + ([(db, "differential", diff)] if diff else [])
+        reach = (diff or full)["LastLSN"]
+        logs = {}
+        for r in mine:
+            if r["BackupType"] == 2 and r["LastLSN"] > reach:
+                key = (r["FirstLSN"], r["LastLSN"])
+                logs[key] = min(logs.get(key, r), r,
+                                key=lambda x: (x["backup_id"], x["Position"], x["from_disk"]))
+        for key in sorted(logs):
+            if key[0] > reach:
+                break
+            if key[1] > reach:
+                steps.append((db, "log", logs[key]))
+                reach = key[1]
+        out += [(sid, name, i + 1, kind, r["backup_id"], r["Position"], r["FirstLSN"],
+                 r["LastLSN"], r["from_disk"])
+                for i, ((sid, name), kind, r) in enumerate(steps)]
+    return out
+
+
+def test_restore_sequence_of_a_hot_database_split_over_ranges(spark):
+    import random
+    from decimal import Decimal
+    from jobwatch.operators.sequence import restore_sequence
+    rng = random.Random(7)
+    headers, sets, next_id = [], {}, iter(range(1, 100000))
+
+    def add(database, kind, first, last, checkpoint=None, base=None, position=1,
+            backup_id=None, server=1):
+        backup_id = backup_id or next(next_id)
+        sets.setdefault(backup_id, (server, f"/b/{backup_id}.bak"))
+        headers.append({"backup_id": backup_id, "DatabaseName": database, "BackupType": kind,
+                        "Position": position, "FirstLSN": Decimal(first),
+                        "LastLSN": Decimal(last),
+                        "CheckpointLSN": None if checkpoint is None else Decimal(checkpoint),
+                        "DifferentialBaseLSN": None if base is None else Decimal(base),
+                        "BackupFinishDate": datetime(2026, 1, 1, 0, 0, len(headers) % 60)
+                        .replace(minute=len(headers) // 60 % 60, hour=len(headers) // 3600)})
+        return backup_id
+
+    # A made-up fleet: "hot" holds most log backups, with repeats, overlaps,
+    # logs older than its base and one gap near the end.
+    add("hot", 1, 100, 200, checkpoint=150)
+    add("hot", 5, 150, 400, base=150)
+    lsn = 100
+    for i in range(600):
+        step = rng.randint(1, 30)
+        first = lsn - rng.randint(0, 5) if i % 17 else lsn
+        if i == 550:
+            first = lsn + 1000
+        media = add("hot", 2, first, lsn + step)
+        if i % 23 == 0:
+            add("hot", 2, first, lsn + step, position=2, backup_id=media)
+            add("hot", 2, first, lsn + step)
+        if i % 31 == 0:
+            add("hot", 2, first, lsn + step // 2 + 1)
+        lsn = (lsn + 1000 if i == 550 else lsn) + step
+    add("cold", 1, 10, 20, checkpoint=15)
+    for first, last in ((20, 30), (30, 40), (25, 35), (41, 50)):
+        add("cold", 2, first, last)
+    add("cold", 2, 10, 20, server=2)
+    add("nofull", 2, 1, 2)
+    names = [f.name for f in S.BACKUP_HEADERS.fields]
+    header_df = spark.createDataFrame(
+        [tuple(h.get(n) for n in names) for h in headers], S.BACKUP_HEADERS)
+    set_df = spark.createDataFrame([(k, *v) for k, v in sets.items()], S.BACKUP_SETS)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        got = sorted(tuple(r) for r in restore_sequence(header_df, set_df).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    expected = sorted(_restore_walk(headers, sets))
+    assert len([r for r in expected if r[1] == "hot"]) > 100
+    assert got == expected
