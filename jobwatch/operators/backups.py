@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobwatch.functions.packed import ntz_literal
 
-from jobwatch.operators.keys import RANGE, range_tagged
+from jobwatch.operators.keys import range_tagged, running_aggregates
 
 FULL, LOG, DIFFERENTIAL = 1, 2, 5
 MEBIBYTE = 1048576
@@ -75,15 +75,8 @@ def log_chain_gaps(headers: DataFrame, sets: DataFrame) -> DataFrame:
     db = ["server_id", "DatabaseName"]
     within = ["FirstLSN", "LastLSN", "backup_id", "Position"]
     logs = range_tagged(log_ranges(headers, sets), [F.col(c) for c in db + within])
-    earlier = (Window.partitionBy(RANGE, *db).orderBy(*within)
-               .rowsBetween(Window.unboundedPreceding, -1))
-    local = logs.withColumn("__local", F.max("LastLSN").over(earlier))
-    summary = logs.groupBy(*db, RANGE).agg(F.max("LastLSN").alias("__top"))
-    carried = summary.select(*db, RANGE, F.max("__top").over(
-        Window.partitionBy(*db).orderBy(RANGE)
-        .rowsBetween(Window.unboundedPreceding, -1)).alias("__carry"))
-    reach = local.join(carried, [*db, RANGE]).withColumn(
-        "expected_lsn", F.greatest("__local", "__carry"))
+    reach = running_aggregates(logs, db, within, {"expected_lsn": (F.max, F.col("LastLSN"))},
+                               inclusive=False)
     return (reach.where(F.col("FirstLSN") > F.col("expected_lsn"))
             .select("server_id", F.col("DatabaseName").alias("database_name"),
                     "backup_id", F.col("Position").alias("position"),

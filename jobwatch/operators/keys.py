@@ -53,6 +53,37 @@ def number_rows(df: DataFrame, order: list[Column], id_col: str,
             .drop(_BUCKET, _OFFSET))
 
 
+def running_aggregates(tagged: DataFrame, part: list[str], order: list[str],
+                       aggs: dict, inclusive: bool) -> DataFrame:
+    """Add running ``F.max`` / ``F.sum`` columns over ``part`` in ``order``.
+
+    ``tagged`` comes from :func:`range_tagged` on ``part`` then ``order``.
+    ``aggs`` maps a new column to (``F.max`` or ``F.sum``, value); each is
+    taken over the rows of the same ``part`` before this one
+    (``inclusive`` adds the row itself).  A window over a whole ``part``
+    would run a large one in a single task, so the aggregate is taken
+    inside the row's range, then combined with the same aggregate over
+    the part's earlier ranges from a table with one row per (part, range).
+    """
+    upto = 0 if inclusive else -1
+    in_range = (Window.partitionBy(RANGE, *part).orderBy(*order)
+                .rowsBetween(Window.unboundedPreceding, upto))
+    before = Window.partitionBy(*part).orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    summary = tagged.groupBy(*part, RANGE).agg(
+        *[fn(value).alias(f"__range_{name}") for name, (fn, value) in aggs.items()])
+    carried = summary.select(*part, RANGE, *[
+        fn(f"__range_{name}").over(before).alias(f"__carry_{name}")
+        for name, (fn, _) in aggs.items()])
+    out = tagged.select("*", *[fn(value).over(in_range).alias(f"__local_{name}")
+                               for name, (fn, value) in aggs.items()])
+    out = out.join(carried, [*part, RANGE])
+    for name, (fn, _) in aggs.items():
+        local, carry = F.col(f"__local_{name}"), F.col(f"__carry_{name}")
+        out = out.withColumn(name, F.greatest(local, carry) if fn is F.max
+                             else F.coalesce(local, F.lit(0)) + F.coalesce(carry, F.lit(0)))
+    return out.drop(*[c for c in out.columns if c.startswith(("__local_", "__carry_"))])
+
+
 def max_value(df: DataFrame, column: str) -> int:
     """Largest value of an integer key, 0 for an empty table."""
     value = df.agg(F.max(column)).first()[0]

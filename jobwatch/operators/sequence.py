@@ -17,11 +17,11 @@ ranges by a table with one row per (database, range).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobwatch.operators.backups import DIFFERENTIAL, LOG, database_headers
-from jobwatch.operators.keys import RANGE, range_tagged
+from jobwatch.operators.keys import range_tagged, running_aggregates
 
 _DB = ["server_id", "database_name"]
 
@@ -56,12 +56,14 @@ def restore_sequence(headers: DataFrame, sets: DataFrame) -> DataFrame:
     logs = range_tagged(logs, [F.col(c) for c in (*_DB, "FirstLSN", "LastLSN")])
     # The reach before a log: the greatest LastLSN of the database's
     # earlier logs, or the full/differential base when that is greater.
-    reach = _carried(logs, {"reach": (F.max, F.col("LastLSN"))}, inclusive=False)
+    lsn_order = ["FirstLSN", "LastLSN"]
+    reach = running_aggregates(logs, _DB, lsn_order, {"reach": (F.max, F.col("LastLSN"))},
+                               inclusive=False)
     reach = reach.withColumn("reach", F.greatest("base_last", "reach"))
     # A log is kept while no gap has appeared up to it and it reaches
     # past everything before it; before the first gap, the kept logs up
     # to a row are counted by the running sum of "reaches further".
-    walked = _carried(reach, {
+    walked = running_aggregates(reach, _DB, lsn_order, {
         "broken": (F.max, (F.col("FirstLSN") > F.col("reach")).cast("int")),
         "kept_upto": (F.sum, (F.col("LastLSN") > F.col("reach")).cast("long")),
     }, inclusive=True)
@@ -84,29 +86,3 @@ def restore_sequence(headers: DataFrame, sets: DataFrame) -> DataFrame:
     return steps.select(*_DB, F.col("step").cast("int").alias("step"), "backup_type",
                         "backup_id", "position", "first_lsn", "last_lsn", "from_disk")
 
-
-def _carried(tagged: DataFrame, aggs: dict, inclusive: bool) -> DataFrame:
-    """Add running aggregates over each database's rows in LSN order.
-
-    ``aggs`` maps a new column to (``F.max`` or ``F.sum``, value).  Each
-    is taken over the database's rows before this one (``inclusive``
-    adds the row itself): first inside the row's range, then combined
-    with the same aggregate over the database's earlier ranges.
-    """
-    upto = 0 if inclusive else -1
-    in_range = (Window.partitionBy(RANGE, *_DB).orderBy("FirstLSN", "LastLSN")
-                .rowsBetween(Window.unboundedPreceding, upto))
-    before = Window.partitionBy(*_DB).orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
-    summary = tagged.groupBy(*_DB, RANGE).agg(
-        *[fn(value).alias(f"__range_{name}") for name, (fn, value) in aggs.items()])
-    carried = summary.select(*_DB, RANGE, *[
-        fn(f"__range_{name}").over(before).alias(f"__carry_{name}")
-        for name, (fn, _) in aggs.items()])
-    out = tagged.select("*", *[fn(value).over(in_range).alias(f"__local_{name}")
-                               for name, (fn, value) in aggs.items()])
-    out = out.join(carried, [*_DB, RANGE])
-    for name, (fn, _) in aggs.items():
-        local, carry = F.col(f"__local_{name}"), F.col(f"__carry_{name}")
-        out = out.withColumn(name, F.greatest(local, carry) if fn is F.max
-                             else F.coalesce(local, F.lit(0)) + F.coalesce(carry, F.lit(0)))
-    return out.drop(*[c for c in out.columns if c.startswith(("__local_", "__carry_"))])
