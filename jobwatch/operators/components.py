@@ -47,9 +47,18 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
-    """True when no edge's smaller end is the larger end of another edge."""
-    inner = edges.select(F.col("hi").alias("lo")).distinct()
-    return edges.join(inner, "lo", "left_semi").limit(1).count() == 0
+    """True when every component is a star around its smallest node.
+
+    That holds when no node is the larger end of one edge and the smaller
+    end of another, and no node is the larger end of two edges (a leaf
+    between two centres would leave them unlabelled as one component).
+    """
+    ends = (edges.select(F.col("hi").alias("v"), F.lit(1).alias("as_hi"), F.lit(0).alias("as_lo"))
+            .unionByName(edges.select(F.col("lo").alias("v"), F.lit(0).alias("as_hi"),
+                                      F.lit(1).alias("as_lo"))))
+    bad = (ends.groupBy("v").agg(F.sum("as_hi").alias("as_hi"), F.max("as_lo").alias("as_lo"))
+           .where((F.col("as_hi") > 1) | ((F.col("as_hi") > 0) & (F.col("as_lo") > 0))))
+    return bad.limit(1).count() == 0
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, group: list[str],

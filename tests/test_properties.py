@@ -266,3 +266,48 @@ def test_partitioned_history_rerun_replaces_partitions(spark, odd, tmp_path):
     assert sorted(map(tuple, rows_per_run_date(spark, path).collect())) == first
     assert sum(n for _, n in first) == history.select("instance_id").distinct().count()
     assert (tmp_path / "history" / "run_date=20260215").is_dir()
+
+
+def test_connected_components_match_union_find_on_random_graphs(spark):
+    import random
+    from jobwatch.operators.components import connected_components
+    rng = random.Random(11)
+    nodes, edges = [], []
+    for g in range(40):
+        labels = ["".join(rng.choice("abcdefghij") for _ in range(3)) for _ in range(25)]
+        labels = sorted(set(labels), key=lambda _: rng.random())
+        nodes += [(g, x) for x in labels]
+        for _ in range(rng.randint(0, 40)):
+            a, b = rng.choice(labels), rng.choice(labels)
+            edges.append((g, a, b))
+            if rng.random() < 0.2:
+                edges.append((g, b, a))
+    got = connected_components(
+        spark.createDataFrame(nodes, "g int, node string"),
+        spark.createDataFrame(edges, "g int, a string, b string"), ["g"]).collect()
+    parent = {n: n for n in nodes}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for g, a, b in edges:
+        parent[find((g, a))] = find((g, b))
+    expected, actual = defaultdict(set), defaultdict(set)
+    for n in nodes:
+        expected[find(n)].add(n)
+    for r in got:
+        actual[r["component"]].add((r["g"], r["node"]))
+    assert len(got) == len(nodes)
+    assert sorted(map(sorted, expected.values())) == sorted(map(sorted, actual.values()))
+
+
+def test_a_leaf_between_two_centres_joins_them(spark):
+    from jobwatch.operators.components import connected_components
+    nodes = spark.createDataFrame([(1, "a"), (1, "b"), (1, "c"), (2, "d")], "g int, node string")
+    edges = spark.createDataFrame([(1, "a", "c"), (1, "b", "c")], "g int, a string, b string")
+    labels = {(r["g"], r["node"]): r["component"]
+              for r in connected_components(nodes, edges, ["g"]).collect()}
+    assert labels[(1, "a")] == labels[(1, "b")] == labels[(1, "c")] != labels[(2, "d")]
