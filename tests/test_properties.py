@@ -311,3 +311,60 @@ def test_a_leaf_between_two_centres_joins_them(spark):
     labels = {(r["g"], r["node"]): r["component"]
               for r in connected_components(nodes, edges, ["g"]).collect()}
     assert labels[(1, "a")] == labels[(1, "b")] == labels[(1, "c")] != labels[(2, "d")]
+
+
+def test_long_log_chains_across_partitions_match_union_find(spark):
+    import random
+    from decimal import Decimal
+    from jobwatch.operators.chains import log_chains
+    from jobwatch.sources import schemas as S
+    rng = random.Random(5)
+    # Made-up log backups: a long chain for "hot" with forks, repeats and a
+    # gap, and a short chain on another server.
+    ranges, lsn = [], 1000
+    for i in range(700):
+        step = rng.randint(1, 50)
+        ranges.append((1, "hot", lsn, lsn + step))
+        if i % 40 == 0:
+            ranges.append((1, "hot", lsn, lsn + step + 3))
+        if i % 55 == 0:
+            ranges.append((1, "hot", lsn, lsn + step))
+        lsn += step + (10 if i == 350 else 0)
+    ranges += [(2, "cold", 5, 9), (2, "cold", 9, 12), (2, "cold", 13, 20)]
+    names = [f.name for f in S.BACKUP_HEADERS.fields]
+    headers = []
+    for backup_id, (_, database, first, last) in enumerate(ranges, start=1):
+        row = dict(backup_id=backup_id, DatabaseName=database, BackupType=2, Position=1,
+                   FirstLSN=Decimal(first), LastLSN=Decimal(last))
+        headers.append(tuple(row.get(n) for n in names))
+    sets = [(backup_id, server, f"/b/{backup_id}.trn")
+            for backup_id, (server, *_) in enumerate(ranges, start=1)]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        got = sorted((r["server_id"], r["database_name"], int(r["first_lsn"]), int(r["last_lsn"]),
+                      r["ranges"], r["sets"])
+                     for r in log_chains(spark.createDataFrame(headers, S.BACKUP_HEADERS),
+                                         spark.createDataFrame(sets, S.BACKUP_SETS)).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    distinct = sorted(set(ranges))
+    parent = {r: r for r in distinct}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a in distinct:
+        for b in distinct:
+            if a[:2] == b[:2] and a[3] == b[2]:
+                parent[find(a)] = find(b)
+    chains = defaultdict(list)
+    for r in distinct:
+        chains[find(r)].append(r)
+    expected = sorted((c[0][0], c[0][1], min(r[2] for r in c), max(r[3] for r in c), len(c),
+                       sum(ranges.count(r) for r in c)) for c in chains.values())
+    assert len([c for c in expected if c[1] == "hot"]) >= 2
+    assert got == expected
