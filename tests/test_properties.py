@@ -82,6 +82,17 @@ def test_plans_stay_in_the_jvm(spark, small, name, capsys):
         assert python_node not in plan
 
 
+@pytest.mark.parametrize("name", ["restore_sequence", "log_chain_gaps", "log_chains"])
+def test_lsn_ordered_windows_never_span_a_whole_database(spark, small, name, capsys):
+    import re
+    plan = physical_plan(spark, getattr(backups, name)(spark, small), capsys)
+    specs = re.findall(r"windowspecdefinition\(([^)]*)\)", plan)
+    ordered_by_lsn = [spec for spec in specs if "FirstLSN" in spec]
+    assert ordered_by_lsn
+    for spec in ordered_by_lsn:
+        assert spec.startswith("__range")
+
+
 def _outcomes(con):
     return con.execute("""
         WITH h AS (SELECT DISTINCT * FROM job_history)
