@@ -284,6 +284,17 @@ def test_interval_joins_with_an_absurd_duration(spark):
     assert steps == {1: 1, 2: 1, 4: 0, 5: 0}
 
 
+def _present(value):
+    """Sort key putting missing values lowest, as Spark orders NULL in a struct."""
+    return (value is not None, value)
+
+
+def _latest_key(r):
+    return tuple(map(_present, (r["BackupFinishDate"] is not None, r["BackupFinishDate"],
+                                r["LastLSN"], r["backup_id"], r["Position"], r["FirstLSN"],
+                                r["CheckpointLSN"], r["from_disk"])))
+
+
 def _restore_walk(headers: list[dict], sets: dict[int, tuple[int, str]]) -> list[tuple]:
     """The restore sequence computed one database at a time in plain Python."""
     out = []
@@ -294,16 +305,19 @@ def _restore_walk(headers: list[dict], sets: dict[int, tuple[int, str]]) -> list
         fulls = [r for r in mine if r["BackupType"] == 1]
         if not fulls:
             continue
-        full = max(fulls, key=lambda r: r["BackupFinishDate"])
+        full = max(fulls, key=_latest_key)
         diffs = [r for r in mine if r["BackupType"] == 5
+                 and None not in (r["DifferentialBaseLSN"], full["CheckpointLSN"],
+                                  r["LastLSN"], full["LastLSN"])
                  and r["DifferentialBaseLSN"] == full["CheckpointLSN"]
                  and r["LastLSN"] > full["LastLSN"]]
-        diff = max(diffs, key=lambda r: r["BackupFinishDate"]) if diffs else None
+        diff = max(diffs, key=_latest_key) if diffs else None
         steps = [(db, "full", full)] + ([(db, "differential", diff)] if diff else [])
         reach = (diff or full)["LastLSN"]
         logs = {}
         for r in mine:
-            if r["BackupType"] == 2 and r["LastLSN"] > reach:
+            if (r["BackupType"] == 2 and None not in (r["FirstLSN"], r["LastLSN"], reach)
+                    and r["LastLSN"] > reach):
                 key = (r["FirstLSN"], r["LastLSN"])
                 logs[key] = min(logs.get(key, r), r,
                                 key=lambda x: (x["backup_id"], x["Position"], x["from_disk"]))
@@ -319,6 +333,19 @@ def _restore_walk(headers: list[dict], sets: dict[int, tuple[int, str]]) -> list
     return out
 
 
+def test_restore_sequence_on_odd_rows_matches_a_plain_walk(spark, odd):
+    import pyarrow.parquet as pq
+    from jobwatch.plans import backups
+    headers = pq.read_table(f"{odd}/backup_headers.parquet").to_pylist()
+    sets = {r["backup_id"]: (r["server_id"], r["from_disk"])
+            for r in pq.read_table(f"{odd}/backup_sets.parquet").to_pylist()}
+    expected = sorted(_restore_walk(headers, sets), key=lambda r: r[:3])
+    got = sorted((tuple(r) for r in backups.restore_sequence(spark, odd).collect()),
+                 key=lambda r: r[:3])
+    assert len(expected) > 0
+    assert got == expected
+
+
 def test_restore_sequence_of_a_hot_database_split_over_ranges(spark):
     import random
     from decimal import Decimal
