@@ -5,7 +5,8 @@
 
 ``run`` writes the job's result as Parquet to the output folder (which
 must not exist).  Spark settings come from ``spark-submit`` or the
-environment as usual.
+environment as usual; a session without ``spark.checkpoint.dir`` keeps its
+state in ``<out>.state`` beside the result.
 """
 
 from __future__ import annotations
@@ -47,8 +48,9 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in registry:
         parser.error(f"unknown job {args.job!r}; see 'python -m jobwatch list'")
-    from jobwatch.session import build_session
+    from jobwatch.session import build_session, use_state_folder
     spark = build_session()
+    use_state_folder(f"{args.out.rstrip('/')}.state")
     registry[args.job](spark, args.folder).write.mode("errorifexists").parquet(args.out)
     return 0
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobwatch.operators.keys import number_rows
+from jobwatch.session import checkpointed
 
 
 def _canonical(pairs: DataFrame) -> DataFrame:
@@ -61,14 +62,45 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return bad.limit(1).count() == 0
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, group: list[str],
-                         max_rounds: int = 200) -> DataFrame:
+def _edge_digest(edges: DataFrame) -> tuple:
+    """Differs between two edge tables that hold different edges."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("hi", "lo"))).first())
+
+
+def _star_forest(pairs: DataFrame) -> DataFrame:
+    """Rewrite edges ``(a, b)`` until every component is a star.
+
+    Returns ``(hi, lo)``: every node but the smallest of its component,
+    linked to that smallest node.  Each round's edges are checkpointed to
+    the shared checkpoint folder, which bounds lineage.
+    """
+    current = checkpointed(_canonical(pairs))
+    while not _is_star_forest(current):
+        following = checkpointed(_small_star(_large_star(current)))
+        if _edge_digest(following) == _edge_digest(current):
+            raise RuntimeError("a round of connected components changed no edge")
+        current = following
+    return current
+
+
+def smallest_reachable(edges: DataFrame) -> DataFrame:
+    """``(node, component)`` of every node that has an edge to another one.
+
+    ``component`` is the smallest node reachable over the edges
+    ``(a, b)``, whose ends may be of any orderable type.
+    """
+    stars = _star_forest(edges)
+    centres = stars.select(F.col("lo").alias("node")).distinct()
+    return (stars.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
+            .unionByName(centres.select("node", F.col("node").alias("component"))))
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame, group: list[str]) -> DataFrame:
     """Label every node with a ``long`` id shared by exactly its component.
 
     ``nodes`` has ``group`` columns and ``node``; ``edges`` has ``group``
     columns, ``a`` and ``b`` (values of ``node``).  Returns ``group``
-    columns, ``node`` and ``component``.  Each round's edges are
-    checkpointed to the shared checkpoint folder, which bounds lineage.
+    columns, ``node`` and ``component``.
     """
     keys = [*group, "node"]
     ids = number_rows(nodes.select(*keys).distinct(), [F.col(c) for c in keys], "__id")
@@ -76,13 +108,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, group: list[str],
     b_ids = ids.select(*group, F.col("node").alias("b"), F.col("__id").alias("ib"))
     pairs = (edges.join(a_ids, [*group, "a"]).join(b_ids, [*group, "b"])
              .select(F.col("ia").alias("a"), F.col("ib").alias("b")))
-    current = _canonical(pairs).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        if _is_star_forest(current):
-            break
-        current = _small_star(_large_star(current)).checkpoint(eager=True)
-    else:
-        raise RuntimeError("connected components did not converge")
-    centre = _min_smaller(current).withColumnRenamed("hi", "__id")
+    centre = _star_forest(pairs).select(F.col("hi").alias("__id"), F.col("lo").alias("m"))
     return (ids.join(centre, "__id", "left")
             .select(*group, "node", F.coalesce("m", "__id").alias("component")))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobwatch.session import checkpoint_root
+from jobwatch.session import checkpointed
 
 RANGE = "__range"
 _BUCKET, _COUNT, _OFFSET = RANGE, "__range_rows", "__range_offset"
@@ -27,12 +27,9 @@ def range_tagged(df: DataFrame, order: list[Column], ranges: int | None = None)
     whatever the key distribution.  The tagged rows are checkpointed so
     the tag is fixed for every later use.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return (df.repartitionByRange(n, *order)
-            .withColumn(_BUCKET, F.spark_partition_id())
-            .checkpoint(eager=True))
+    n = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return checkpointed(df.repartitionByRange(n, *order)
+                        .withColumn(_BUCKET, F.spark_partition_id()))
 
 
 def number_rows(df: DataFrame, order: list[Column], id_col: str,

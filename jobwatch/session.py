@@ -8,10 +8,12 @@ written tables and checkpoints survive the loss of any one machine.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# Set by use_state_folder.
+_state_folder: str | None = None
 
 # Settings every jobwatch session wants: adaptive execution re-plans joins
 # from runtime sizes (small sides become broadcasts only once measured),
@@ -22,6 +24,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Checkpoint files go once nothing refers to them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -36,29 +40,41 @@ def build_session(master: str | None = None, app_name: str = "jobwatch",
     return builder.getOrCreate()
 
 
+def use_state_folder(path: str) -> None:
+    """Name the folder for sessions that set no ``spark.checkpoint.dir``.
+
+    For tests and single-machine runs.  On a cluster, set
+    ``spark.checkpoint.dir`` to shared storage instead; it comes first.
+    """
+    global _state_folder
+    _state_folder = path
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    A ``local[...]`` session (one machine, no executors to lose) that names
-    none gets a fresh scratch folder.  Any other session must name one:
-    state in a machine-local folder would not survive the loss of an
-    executor.
+    State in a machine-local folder would not survive the loss of an
+    executor, so a session that names no folder is refused unless the
+    program has called :func:`use_state_folder`.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if not root and spark.sparkContext.master.startswith("local"):
-            root = tempfile.mkdtemp(prefix="jobwatch-")
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
-            root = spark.sparkContext.getCheckpointDir() or root
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobwatch keeps written tables "
-            "and checkpoints in that shared folder")
+        root = spark.conf.get("spark.checkpoint.dir", None) or _state_folder
+        if not root:
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; jobwatch keeps written tables "
+                "and checkpoints in that shared folder")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
     return root.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared checkpoint folder."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one run's tables, under the checkpoint root."""
     return f"{checkpoint_root(spark)}/jobwatch/{purpose}/{uuid.uuid4().hex}"
