@@ -43,40 +43,6 @@ def default_ranks_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
-class RankQueue:
-    """Positions by merge rank; ``pop`` gives the lowest rank's leftmost one."""
-
-    def __init__(self) -> None:
-        self.groups = 0  # bit g: some rank of group g (256 ranks) has entries
-        self.ranks: dict[int, int] = {}  # group -> bits of its non-empty ranks
-        self.buckets: dict[int, list[int]] = {}
-
-    def push(self, rank: int, position: int) -> None:
-        bucket = self.buckets.get(rank)
-        if bucket:
-            heappush(bucket, position)
-            return
-        self.buckets[rank] = [position]
-        group = rank >> 8
-        self.ranks[group] = self.ranks.get(group, 0) | 1 << (rank & 255)
-        self.groups |= 1 << group
-
-    def pop(self) -> tuple[int, int] | None:
-        if not self.groups:
-            return None
-        group = (self.groups & -self.groups).bit_length() - 1
-        ranks = self.ranks[group]
-        low = ranks & -ranks
-        rank = group << 8 | low.bit_length() - 1
-        bucket = self.buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            self.ranks[group] = ranks ^ low
-            if ranks == low:
-                self.groups ^= 1 << group
-        return rank, position
-
-
 class Encoder(dict):
     """Maps a piece of text to its packed token ids, remembering short pieces."""
 
@@ -98,39 +64,64 @@ class Encoder(dict):
         return ids
 
     def merge(self, piece: bytes) -> list[int]:
-        """Token ids of one piece: merge the lowest-ranked pair until none is left."""
-        ranks, n = self.token_ranks, len(piece)
-        if (whole := ranks.get(piece)) is not None:
+        """Token ids of one piece: merge the lowest-ranked pair until none is left.
+
+        The queue's parts are local variables, as most pieces are short and
+        calls would cost more than the merges.
+        """
+        rank_of, n, longest = self.token_ranks.get, len(piece), self.longest
+        if (whole := rank_of(piece)) is not None:
             return [whole]
-        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        pair: list[int | None] = [None] * n  # rank of the token starting here joined with the next
-        queue = RankQueue()
-
-        def offer(i: int) -> None:
-            j = after[i]
-            rank = None
-            if j < n and after[j] - i <= self.longest:
-                rank = ranks.get(piece[i:after[j]])
-            pair[i] = rank
+        after, before = list(range(1, n + 2)), list(range(-1, n))
+        # Rank of the token starting at each byte joined with the one after it.
+        pair = [rank_of(piece[i:i + 2]) for i in range(n - 1)]
+        pair.append(None)
+        buckets: dict[int, list[int]] = {}  # rank -> heap of positions
+        for i, rank in enumerate(pair):
             if rank is not None:
-                queue.push(rank, i)
-
-        for i in range(n - 1):
-            offer(i)
-        while (entry := queue.pop()) is not None:
-            rank, i = entry
+                if rank in buckets:
+                    buckets[rank].append(i)
+                else:
+                    buckets[rank] = [i]
+        groups, members = 0, {}  # bits of groups of 256 ranks with entries; group -> bits of those ranks
+        for rank in buckets:
+            group = rank >> 8
+            members[group] = members.get(group, 0) | 1 << (rank & 255)
+            groups |= 1 << group
+        while groups:
+            group = (groups & -groups).bit_length() - 1
+            bits = members[group]
+            rank = group << 8 | (bits & -bits).bit_length() - 1
+            bucket = buckets[rank]
+            i = heappop(bucket)
+            if not bucket:
+                del buckets[rank]
+                members[group] = bits = bits & bits - 1
+                if not bits:
+                    groups &= groups - 1
             if pair[i] != rank:
                 continue
             gone = after[i]
-            after[i], pair[gone] = after[gone], None
-            if after[i] < n:
-                before[after[i]] = i
-            offer(i)
-            if before[i] >= 0:
-                offer(before[i])
+            end = after[i] = after[gone]
+            before[end], pair[gone] = i, None
+            start = before[i]
+            for left, right in ((i, after[end] if end < n else 0), (start, end)):
+                if left < 0:
+                    continue
+                rank = rank_of(piece[left:right]) if left < right <= left + longest else None
+                pair[left] = rank
+                if rank is None:
+                    continue
+                if rank in buckets:
+                    heappush(buckets[rank], left)
+                else:
+                    buckets[rank] = [left]
+                    group = rank >> 8
+                    members[group] = members.get(group, 0) | 1 << (rank & 255)
+                    groups |= 1 << group
         ids, i = [], 0
         while i < n:
-            ids.append(ranks[piece[i:after[i]]])
+            ids.append(rank_of(piece[i:after[i]]))
             i = after[i]
         return ids
 

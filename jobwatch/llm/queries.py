@@ -11,8 +11,14 @@ from pyspark.sql import functions as F
 
 from jobwatch.llm import bpe
 from jobwatch.llm.language_id import fit_languages, predict_language
+from jobwatch.llm.line_dedup import repeated_lines
 from jobwatch.llm.mixing import estimated_tokens, mix_documents
+from jobwatch.llm.phrase_dedup import drop_repeated_phrases
+from jobwatch.llm.quality import judge_documents
 from jobwatch.llm.simhash import near_duplicate_groups
+from jobwatch.llm.suffix_dedup import drop_repeated_bytes
+from jobwatch.llm.top_k import top_k
+from jobwatch.llm.url_filter import judge_urls, rule_table
 
 # Shingle length of the SimHash fingerprints.
 SIMHASH_WORDS = 3
@@ -21,6 +27,10 @@ SIMHASH_WORDS = 3
 MIX_WEIGHTS = {"short": 1.0, "medium": 2.0, "long": 1.0,
                "short/en": 3.0, "medium/en": 3.0, "long/en": 3.0}
 
+# Sites and sections that the crawl may or may not use: action, host, path.
+URL_RULES = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"),
+             ("block", "net", "/es/"), ("block", "net", "/fr/")]
+
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
@@ -70,3 +80,36 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = fit_languages(docs.where(~held_out()))
     return (docs.select("doc_id", held_out().alias("held_out"), predict_language(spark, model, F.col("text")).alias("p"))
             .select("doc_id", "held_out", "p.lang_pred", "p.score"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality counts and verdict of every document."""
+    return judge_documents(documents(spark, folder))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the crawl may use each page, and the rule that says so."""
+    return judge_urls(spark.read.parquet(f"{folder}/pages.parquet"), rule_table(spark, URL_RULES))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five highest inner products of every fiftieth vector with all others."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return top_k(vectors, F.col("vec_id") % 50 == 0, 5)
+
+
+def repeated_document_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of the documents that nearly repeats an earlier one."""
+    return repeated_lines(documents(spark, folder))
+
+
+def documents_without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings that stand earlier in the corpus."""
+    return drop_repeated_bytes(documents(spark, folder)).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_without_repeated_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages that stand anywhere else."""
+    return drop_repeated_phrases(documents(spark, folder)).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

@@ -62,6 +62,18 @@ def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     return mix((sums[ends] - sums[starts]) * inverse[starts] + lengths)
 
 
+def expand(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers ``start .. start + length - 1`` of every pair, one after another."""
+    ends = np.cumsum(lengths)
+    return np.arange(int(lengths.sum())) + np.repeat(starts - (ends - lengths), lengths)
+
+
+def binary_column(data: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Arrow column whose values are ``data`` cut into pieces of ``lengths``."""
+    offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data))])
+
+
 def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES
                 ) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cut a string column into runs of rows of about ``chunk_bytes``.
