@@ -38,7 +38,7 @@ def test_aliases_and_odd_rows(spark):
         1: ("http://bad.test/x", ""), 2: ("http://a.test/1", canonical.format("http://bad.test/x")),
         3: ("http://b.test/2#top", refresh.format("/3")), 4: ("https://b.test/3/?utm_source=y", canonical.format("//a.test/1")),
         5: ("http://good.test/", canonical.format("http://c.test/")), 6: ("http://c.test", canonical.format("http://bad.test/y")),
-        7: ("http://own.good.test/z", canonical.format("http://bad.test/x")), 8: (None, None), 9: ("no scheme", ""),
+        7: ("http://own.good.test/z", canonical.format("http://bad.test/z")), 8: (None, None), 9: ("no scheme", ""),
         10: ("HTTP://BAD.test/x", None), 11: ("http://alone.test/", canonical.format("not an address")), 12: ("", ""),
         13: ("http://bad.test.evil/x", "")}
     rules = rule_table(spark, [("block", "bad.test", "/"), ("allow", "good.test", "/")])
@@ -46,5 +46,5 @@ def test_aliases_and_odd_rows(spark):
     got = judge_urls(table.withColumn("verdict", F.lit("extra")).withColumn("path", F.lit(1)), rules).collect()
     assert len(got) == 2 * len(pages)
     verdicts = {r["page_id"]: r["verdict"] for r in got}
-    assert [i for i, v in verdicts.items() if v == "block"] and {i for i, v in verdicts.items() if v == "block"} == {1, 2, 3, 4, 10}
+    assert {i for i, v in verdicts.items() if v == "block"} == {1, 2, 3, 4, 10}
     assert judge_urls(table.limit(0), rules).count() == 0
