@@ -79,9 +79,14 @@ def base_failed() -> Column:
     return (F.col("n_words") < 50) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 50)
 
 
-def order_rules(counted: DataFrame, rules: Mapping[str, Column], sample_rows: int = SAMPLE_ROWS) -> list[str]:
-    """Names of ``rules`` by rejected documents per second, best first."""
-    sample = checkpointed(counted.where(~base_failed()).limit(sample_rows))
+def order_rules(sample: DataFrame, rules: Mapping[str, Column]) -> list[str]:
+    """Names of ``rules`` by rejected documents per second, best first.
+
+    ``sample`` has the base counts.  It is stored before it is filtered:
+    a filter moved below the counts would work them out again for each
+    mention.
+    """
+    sample = checkpointed(sample).where(~base_failed())
 
     def measure(rule: Column) -> tuple[float, int]:
         start = time.perf_counter()
@@ -97,9 +102,9 @@ def order_rules(counted: DataFrame, rules: Mapping[str, Column], sample_rows: in
 def judge_documents(docs: DataFrame, rules: Mapping[str, Column] | None = None) -> DataFrame:
     """``doc_id``, the base counts, ``base_failed`` and ``kept`` of every document."""
     rules = rules or default_rules()
-    counted = base_counts(docs.select("doc_id", "text"))
+    docs = docs.select("doc_id", "text")
     kept = F.when(base_failed(), False)
-    for name in order_rules(base_counts(docs.select("doc_id", "text").limit(2 * SAMPLE_ROWS)), rules):
+    for name in order_rules(base_counts(docs.limit(SAMPLE_ROWS)), rules):
         kept = kept.when(rules[name], False)
-    return counted.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+    return base_counts(docs).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                           base_failed().alias("base_failed"), kept.otherwise(True).alias("kept"))
