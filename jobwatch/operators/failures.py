@@ -172,7 +172,7 @@ def missed_failures(history: DataFrame, jobs: DataFrame, log: DataFrame,
     or before ``covered_until`` whose instance the log lacks: failures
     missed by skipped polls, to be backfilled or reported.
     """
-    everything = lookback_failures(history, covered_until, minutes=10 ** 9)
+    everything = lookback_failures(history, covered_until, minutes=None)
     candidates = attach_job_ids(correlate_failures(everything), jobs).where(
         F.col("job_start_time") <= ntz_literal(covered_until))
     return exclude_logged(candidates, log).select(

@@ -27,15 +27,19 @@ RECENT_COLUMNS = ["instance_id", "job_id_guid", "job_start_time",
                   "retries_attempted", "step_name", "sql_message_id"]
 
 
-def dedupe_history(history: DataFrame) -> DataFrame:
+def dedupe_history(history: DataFrame, *columns: str) -> DataFrame:
     """One row per ``instance_id``; copies of a row are identical.
 
+    Only ``instance_id`` and the named ``columns`` are kept (all, if none
+    is named), so long message texts are neither read nor shuffled unless
+    they are asked for.
+
     Because copies are identical, removing repeated whole rows leaves one
     row per instance.  That plans as a hash aggregate (combined map-side,
     so copies collapse before the shuffle), where a first-value per
     instance id would need a sort-based aggregate over the text columns.
     """
-    return history.distinct()
+    return (history.select("instance_id", *columns) if columns else history).distinct()
 
 
 def decode_runs(history: DataFrame) -> DataFrame:
@@ -53,7 +57,7 @@ def decode_runs(history: DataFrame) -> DataFrame:
 def decoded_outcomes(history: DataFrame) -> DataFrame:
     """Distinct run outcomes (step 0) with a real date, decoded."""
     rows = history.where((F.col("step_id") == 0) & valid_run_date(F.col("run_date")))
-    return decode_runs(dedupe_history(rows))
+    return decode_runs(dedupe_history(rows, "job_id", "run_status", "run_date", "run_time", "run_duration"))
 
 
 def _staging_projection(decoded: DataFrame) -> DataFrame:
@@ -109,13 +113,19 @@ def lookback_rows(history: DataFrame, as_of: datetime, minutes: int) -> DataFram
             .unionByName(history.where((F.col("run_date") < bound) & ~clock_run_time())))
 
 
-def lookback_failures(history: DataFrame, as_of: datetime, minutes: int = 1440) -> DataFrame:
+def lookback_failures(history: DataFrame, as_of: datetime, minutes: int | None = 1440) -> DataFrame:
     """Failed rows starting strictly after the cutoff, copies not yet removed.
 
+    With ``minutes`` None there is no cutoff: every failed row with a real
+    date is kept.
+
     There is no upper bound: a row starting after ``as_of`` is kept.  The
     status test and a run-date bound reach the Parquet scan; the exact
     start test runs on the decoded value.
     """
+    if minutes is None:
+        decoded = decode_runs(history.where(F.col("run_status") == 0))
+        return _staging_projection(decoded.where(F.col("run_start").isNotNull()))
     cutoff = lookback_cutoff(as_of, minutes)
     failed = lookback_rows(history.where(F.col("run_status") == 0), as_of, minutes)
     decoded = decode_runs(failed).where(F.col("run_start") > ntz_literal(cutoff))

@@ -51,8 +51,8 @@ def failure_heatmap(history: DataFrame) -> DataFrame:
 
 def retry_outcomes(history: DataFrame) -> DataFrame:
     """Per job: retried step rows that then succeeded or still failed."""
-    rows = dedupe_history(history.where((F.col("step_id") > 0)
-                                        & (F.col("retries_attempted") > 0)))
+    rows = dedupe_history(history.where((F.col("step_id") > 0) & (F.col("retries_attempted") > 0)),
+                          "job_id", "run_status", "retries_attempted")
     return _keyed(rows).groupBy("job_id_guid").agg(
         _count(F.col("run_status") == SUCCEEDED).alias("recovered"),
         _count(F.col("run_status") == FAILED).alias("failed_after_retry"),
@@ -60,14 +60,14 @@ def retry_outcomes(history: DataFrame) -> DataFrame:
         F.sum("retries_attempted").cast("long").alias("total_retries"))
 
 
-def _failed_steps(history: DataFrame) -> DataFrame:
-    return _keyed(dedupe_history(history.where((F.col("step_id") > 0)
-                                               & (F.col("run_status") == FAILED))))
+def _failed_steps(history: DataFrame, *columns: str) -> DataFrame:
+    return _keyed(dedupe_history(history.where((F.col("step_id") > 0) & (F.col("run_status") == FAILED)),
+                                 "job_id", *columns))
 
 
 def message_id_summary(history: DataFrame) -> DataFrame:
     """Failed steps per (error number, severity) with jobs touched and date span."""
-    return _failed_steps(history).groupBy("sql_message_id", "sql_severity").agg(
+    return _failed_steps(history, "sql_message_id", "sql_severity", "run_date").groupBy("sql_message_id", "sql_severity").agg(
         F.count(F.lit(1)).alias("failures"),
         F.countDistinct("job_id_guid").alias("jobs"),
         F.min("run_date").alias("first_run_date"), F.max("run_date").alias("last_run_date"))
@@ -75,7 +75,7 @@ def message_id_summary(history: DataFrame) -> DataFrame:
 
 def signed_failures(history: DataFrame) -> DataFrame:
     """Failed steps with a message, with the message's signature."""
-    return (_failed_steps(history).where(F.col("message").isNotNull())
+    return (_failed_steps(history, "message").where(F.col("message").isNotNull())
             .withColumn("signature", message_signature(F.col("message"))))
 
 
@@ -99,7 +99,7 @@ def approx_top_failure_messages(history: DataFrame, k: int = 10) -> DataFrame:
 def message_search(history: DataFrame, term: str) -> DataFrame:
     """History rows whose message contains ``term``, ignoring case."""
     hits = history.where(F.lower(F.col("message")).contains(F.lower(F.lit(term))))
-    return _keyed(dedupe_history(hits)).select(
+    return _keyed(dedupe_history(hits, "job_id", "step_id", "run_status", "run_date", "message")).select(
         "instance_id", "job_id_guid", "step_id", "run_status", "run_date", "message")
 
 
@@ -132,8 +132,8 @@ def stale_jobs(catalog: DataFrame, history: DataFrame, as_of: datetime,
 def category_rollup(history: DataFrame, catalog: DataFrame,
                     categories: DataFrame) -> DataFrame:
     """Failed outcomes per catalog job, per category, and in total."""
-    failed = _keyed(dedupe_history(history.where((F.col("step_id") == 0)
-                                                 & (F.col("run_status") == FAILED))))
+    failed = _keyed(dedupe_history(history.where((F.col("step_id") == 0) & (F.col("run_status") == FAILED)),
+                                   "job_id"))
     per_job_counts = failed.groupBy("job_id_guid").agg(F.count(F.lit(1)).alias("failures"))
     names = categories.select("category_id", F.col("name").alias("category_name"))
     jobs = (catalog.select(guid_key(F.col("job_id")).alias("job_id_guid"), "category_id")
@@ -155,7 +155,7 @@ def category_rollup(history: DataFrame, catalog: DataFrame,
 
 def job_failure_rates(history: DataFrame) -> DataFrame:
     """Per job over all outcomes: runs, failed, succeeded, cancelled, failure rate."""
-    outcomes = _keyed(dedupe_history(history.where(F.col("step_id") == 0)))
+    outcomes = _keyed(dedupe_history(history.where(F.col("step_id") == 0), "job_id", "run_status"))
     per_job = outcomes.groupBy("job_id_guid").agg(
         F.count(F.lit(1)).alias("runs"),
         _count(F.col("run_status") == FAILED).alias("failed"),
@@ -166,7 +166,7 @@ def job_failure_rates(history: DataFrame) -> DataFrame:
 
 def step_failure_hotspots(history: DataFrame) -> DataFrame:
     """Per (job, step number): executions, failures, retries, failure rate."""
-    steps = _keyed(dedupe_history(history.where(F.col("step_id") > 0)))
+    steps = _keyed(dedupe_history(history.where(F.col("step_id") > 0), "job_id", "step_id", "run_status"))
     per_step = steps.groupBy("job_id_guid", "step_id").agg(
         F.count(F.lit(1)).alias("executions"),
         _count(F.col("run_status") == FAILED).alias("failures"),
@@ -176,8 +176,8 @@ def step_failure_hotspots(history: DataFrame) -> DataFrame:
 
 def top_failing_jobs(history: DataFrame, catalog: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` jobs with most failed outcomes, with their catalog names."""
-    failed = _keyed(dedupe_history(history.where((F.col("step_id") == 0)
-                                                 & (F.col("run_status") == FAILED))))
+    failed = _keyed(dedupe_history(history.where((F.col("step_id") == 0) & (F.col("run_status") == FAILED)),
+                                   "job_id"))
     counts = failed.groupBy("job_id_guid").agg(F.count(F.lit(1)).alias("failed"))
     top = counts.orderBy(F.col("failed").desc(), F.col("job_id_guid")).limit(k)
     ranked = top.withColumn("rank", F.row_number().over(
@@ -191,7 +191,7 @@ def top_failing_jobs(history: DataFrame, catalog: DataFrame, k: int = 20) -> Dat
 def _successful_durations(history: DataFrame) -> DataFrame:
     rows = dedupe_history(history.where((F.col("step_id") == 0)
                                         & (F.col("run_status") == SUCCEEDED)
-                                        & F.col("run_duration").isNotNull()))
+                                        & F.col("run_duration").isNotNull()), "job_id", "run_duration")
     return _keyed(rows).withColumn("duration_seconds",
                                    packed_seconds(F.col("run_duration")))
 
@@ -247,7 +247,18 @@ def failure_class_daily(new_failures: DataFrame) -> DataFrame:
                                 "failure_class").agg(F.count(F.lit(1)).alias("failures"))
 
 
-def valid_outcome_rows(history: DataFrame) -> DataFrame:
-    """Distinct outcome rows with a real run date (undecoded)."""
-    return dedupe_history(history.where((F.col("step_id") == 0)
-                                        & valid_run_date(F.col("run_date"))))
+def job_change_impact(history: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Failure rates of each job before and after its last modification.
+
+    Only jobs with outcomes on both sides are returned; an outcome that
+    starts at the moment of the change counts as after it.
+    """
+    jobs = catalog.select(guid_key(F.col("job_id")).alias("job_id_guid"), "job_id", "name", "date_modified")
+    outcomes = decoded_outcomes(history).select("job_id_guid", "run_start", "run_status")
+    before, failed = F.col("run_start") < F.col("date_modified"), F.col("run_status") == FAILED
+    return (outcomes.join(jobs, "job_id_guid").groupBy("job_id", "name", "date_modified")
+            .agg(_count(before).alias("runs_before"), _count(before & failed).alias("failed_before"),
+                 _count(~before).alias("runs_after"), _count(~before & failed).alias("failed_after"))
+            .where((F.col("runs_before") > 0) & (F.col("runs_after") > 0))
+            .withColumn("rate_before", F.col("failed_before") / F.col("runs_before"))
+            .withColumn("rate_after", F.col("failed_after") / F.col("runs_after")))

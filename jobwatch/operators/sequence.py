@@ -17,9 +17,12 @@ ranges by a table with one row per (database, range).
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobwatch.functions.packed import ntz_literal
 from jobwatch.operators.backups import DIFFERENTIAL, LOG, database_headers
 from jobwatch.operators.keys import range_tagged, running_aggregates
 
@@ -37,8 +40,13 @@ def _latest(rows: DataFrame, label: str) -> DataFrame:
 
 
 def restore_sequence(headers: DataFrame, sets: DataFrame) -> DataFrame:
-    """Ordered backup sets restoring each database to its latest point."""
-    rows = database_headers(headers, sets).withColumnRenamed("DatabaseName", "database_name")
+    """Ordered backup sets restoring each database to its latest point.
+
+    Damaged sets are left out: a chain starts from the newest sound full
+    backup and ends before a damaged log that has no sound copy.
+    """
+    sound = headers.where(~F.coalesce("IsDamaged", F.lit(False)))
+    rows = database_headers(sound, sets).withColumnRenamed("DatabaseName", "database_name")
     full = _latest(rows.where(F.col("BackupType") == 1), "full")
     diffs = rows.where(F.col("BackupType") == DIFFERENTIAL).join(full, _DB).where(
         (F.col("DifferentialBaseLSN") == F.col("full.checkpoint"))
@@ -86,3 +94,18 @@ def restore_sequence(headers: DataFrame, sets: DataFrame) -> DataFrame:
     return steps.select(*_DB, F.col("step").cast("int").alias("step"), "backup_type",
                         "backup_id", "position", "first_lsn", "last_lsn", "from_disk")
 
+
+def recovery_exposure(headers: DataFrame, sets: DataFrame, as_of: datetime) -> DataFrame:
+    """Per database: the latest point its backups restore, and its age at ``as_of``.
+
+    Both are NULL for a database that cannot be restored.
+    """
+    databases = database_headers(headers, sets).select("server_id", F.col("DatabaseName").alias("database_name")).distinct()
+    last = (restore_sequence(headers, sets).groupBy(*_DB)
+            .agg(F.max(F.struct("step", "backup_id", "position")).alias("last"))
+            .select(*_DB, "last.backup_id", F.col("last.position").alias("Position")))
+    ends = last.join(headers.select("backup_id", "Position", F.col("BackupFinishDate").alias("recoverable_to")),
+                     ["backup_id", "Position"])
+    return (databases.join(ends, _DB, "left")
+            .select(*_DB, "recoverable_to",
+                    F.timestamp_diff("SECOND", F.col("recoverable_to"), ntz_literal(as_of)).alias("exposure_seconds")))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from jobwatch.functions.packed import (epoch_seconds, from_epoch_seconds, packed_seconds,
                                        valid_run_date)
 from jobwatch.operators.history import decode_runs, decoded_outcomes, dedupe_history
+from jobwatch.operators.keys import RANGE, range_tagged, running_aggregates
 
 HOUR = 3600
 FAILED, SUCCEEDED, RETRY = 0, 1, 2
@@ -46,12 +47,13 @@ def recovery_times(history: DataFrame, bucket_seconds: int = HOUR) -> DataFrame:
     success = F.when(F.col("run_status") == SUCCEEDED,
                      F.struct(F.col("start_s").alias("s"), F.col("instance_id").alias("id"),
                               F.col("end_s").alias("e")))
-    later = (Window.partitionBy("job_id_guid", "b").orderBy("start_s")
-             .rangeBetween(1, Window.unboundedFollowing))
+    # Latest first, so that each frame grows by a row instead of being read anew.
+    later = (Window.partitionBy("job_id_guid", "b").orderBy(F.desc("start_s"))
+             .rangeBetween(Window.unboundedPreceding, -1))
     local = runs.withColumn("__local", F.min(success).over(later))
     buckets = runs.groupBy("job_id_guid", "b").agg(F.min(success).alias("__first"))
-    following = (Window.partitionBy("job_id_guid").orderBy("b")
-                 .rowsBetween(1, Window.unboundedFollowing))
+    following = (Window.partitionBy("job_id_guid").orderBy(F.desc("b"))
+                 .rowsBetween(Window.unboundedPreceding, -1))
     carried = buckets.select("job_id_guid", "b",
                              F.min("__first").over(following).alias("__next"))
     failed = local.where(F.col("run_status") == FAILED).join(carried, ["job_id_guid", "b"])
@@ -210,7 +212,8 @@ def assemble_runs(history: DataFrame, bucket_seconds: int = 900) -> DataFrame:
     """
     outcomes = _timed_outcomes(history)
     steps = decode_runs(dedupe_history(history.where(
-        (F.col("step_id") > 0) & valid_run_date(F.col("run_date"))))).select(
+        (F.col("step_id") > 0) & valid_run_date(F.col("run_date"))),
+        "job_id", "run_status", "run_date", "run_time", "run_duration")).select(
         "job_id_guid", F.col("run_status").alias("step_status"),
         epoch_seconds(F.col("run_start")).alias("step_s"))
     build = steps.withColumn("b", _bucket(F.col("step_s"), bucket_seconds))
@@ -234,7 +237,7 @@ def peak_concurrency(history: DataFrame) -> DataFrame:
     """For each clock hour, the most outcomes running at one instant.
 
     A run is running at t when start <= t < end.  The count at each hour
-    boundary comes from a prefix sum over a table with one row per hour;
+    boundary comes from a running sum over the hours with a start or end;
     inside an hour, start and end events are summed per second (at most
     3,600 rows per hour) before a running sum finds the peak.
     """
@@ -244,13 +247,21 @@ def peak_concurrency(history: DataFrame) -> DataFrame:
     deltas = (runs.select(first_h.alias("h"), F.lit(1).alias("d"))
               .unionByName(runs.select(after_h.alias("h"), F.lit(-1).alias("d")))
               .groupBy("h").agg(F.sum("d").alias("d")))
-    span = runs.agg(F.min(_bucket(F.col("start_s"), HOUR)).alias("lo"),
-                    F.max(_bucket(F.col("end_s") - 1, HOUR)).alias("hi"))
-    hours = span.select(F.explode(F.sequence("lo", "hi")).alias("h"))
-    carry = (hours.join(deltas, "h", "left")
-             .withColumn("carry", F.sum(F.coalesce("d", F.lit(0))).over(
-                 Window.orderBy("h").rowsBetween(Window.unboundedPreceding, 0)))
-             .select("h", "carry"))
+    # The hours in which something happens, in ranges; the count then stays the
+    # same up to the next such hour, and hours without any run are never listed.
+    eventful = (deltas.unionByName(runs.select(_bucket(F.col("start_s"), HOUR).alias("h"), F.lit(0).cast("long").alias("d")))
+                .unionByName(runs.select(_bucket(F.col("end_s"), HOUR).alias("h"), F.lit(0).cast("long").alias("d")))
+                .groupBy("h").agg(F.sum("d").alias("d"), F.lit(0).alias("all")))
+    eventful = range_tagged(eventful, [F.col("h")])
+    counted = running_aggregates(eventful, ["all"], ["h"], {"carry": (F.sum, F.col("d"))}, inclusive=True)
+    ahead = Window.partitionBy(RANGE).orderBy("h")
+    firsts = eventful.groupBy(RANGE).agg(F.min("h").alias("first"))
+    following = firsts.select(RANGE, F.lead("first").over(Window.orderBy(RANGE)).alias("after"))
+    counted = (eventful.select(RANGE, "h", F.lead("h").over(ahead).alias("next"))
+               .join(following, RANGE).join(counted.select("h", "carry"), "h"))
+    until = F.coalesce("next", "after", F.col("h") + 1)
+    carry = counted.select(F.explode(F.when(F.col("carry") > 0, F.sequence(F.col("h"), until - 1))
+                                     .otherwise(F.array("h"))).alias("h"), "carry")
     events = (runs.select(F.col("start_s").alias("t"), F.lit(1).alias("d"))
               .unionByName(runs.select(F.col("end_s").alias("t"), F.lit(-1).alias("d")))
               .where(F.col("t") % HOUR != 0)

@@ -1,8 +1,9 @@
 """The alert run: render digests, append them to the outbox, mark the log.
 
 The outbox is appended before the log's new version is written, so a
-crash in between at worst re-sends digests on the rerun; it never marks
-rows that were not rendered.
+crash in between leaves digests whose rows are still marked as pending.
+A rerun finds their instance ids in the outbox and takes them as sent, so
+no digest is queued twice and no row is marked without one.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from jobwatch.operators.alerts import (mark_notified, pending_total,
                                        render_digests, route_alerts)
 from jobwatch.sources.schemas import FAILURE_LOG, LOG_COLUMNS, OUTBOX
-from jobwatch.sources.sinks import append_rows, write_new_table
+from jobwatch.sources.sinks import append_rows, read_or_empty, write_new_table
 
 OUTBOX_COLUMNS = [f.name for f in OUTBOX.fields]
 
@@ -24,7 +25,8 @@ def run_alerts(spark: SparkSession, log_path: str, jobs: DataFrame, log_out: str
 
     Returns the outbox rows of this run (empty when nothing is pending).
     """
-    log = spark.read.schema(FAILURE_LOG).parquet(log_path)
+    log = mark_notified(spark.read.schema(FAILURE_LOG).parquet(log_path),
+                        read_or_empty(spark, outbox_path, OUTBOX).select("instance_ids"))
     total = pending_total(log)
     digests = render_digests(log, jobs, server_name, total)
     outbox = route_alerts(digests, jobs, default_to, profile).select(*OUTBOX_COLUMNS)

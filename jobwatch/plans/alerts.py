@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from jobwatch.functions.packed import ntz_literal, run_end, run_start
 from jobwatch.operators import alerts as al
 from jobwatch.operators import report as rp
 from jobwatch.plans.alerting import run_alerts
-from jobwatch.plans.store import MonitorStore, run_nightly
+from jobwatch.plans.store import MonitorStore, run_monitor, run_nightly
 from jobwatch.plans.settings import (DEFAULT_ALERT_ADDRESS, DEFAULT_AS_OF,
                                      DEFAULT_LOOKBACK_MINUTES, DEFAULT_MAIL_PROFILE,
                                      DEFAULT_SERVER_NAME)
 from jobwatch.session import new_run_folder
 from jobwatch.sources.readers import read_job_sources, read_monitor_state, read_table
-from jobwatch.sources.schemas import FAILURE_LOG
-from jobwatch.sources.sinks import write_new_table
+from jobwatch.sources.schemas import FAILURE_LOG, MONITORED_JOBS
 
 
 def pending_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,15 +46,14 @@ def missing_alert_recipients(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class AlertRun:
-    """Folders of one alert run seeded from an export folder."""
+    """The export's log, and folders for what one alert run writes."""
 
     def __init__(self, spark: SparkSession, folder: str, purpose: str):
         self.root = new_run_folder(spark, purpose)
-        self.log_path = f"{self.root}/failure_log/v1"
-        self.marked_log_path = f"{self.root}/failure_log/v2"
+        self.log_path = f"{folder}/failure_log.parquet"
+        self.marked_log_path = f"{self.root}/failure_log"
         self.outbox_path = f"{self.root}/outbox"
         self.staging = f"{self.root}/staging"
-        write_new_table(read_table(spark, folder, "failure_log"), self.log_path)
 
 
 def _alert(spark: SparkSession, folder: str, purpose: str, server_name: str,
@@ -136,3 +137,26 @@ def pending_alert_age(spark: SparkSession, folder: str,
     """How long each job's pending failures have waited for an alert."""
     state = read_monitor_state(spark, folder)
     return al.pending_alert_age(state.log, state.jobs, as_of)
+
+
+def scheduled_monitor_runs(spark: SparkSession, folder: str,
+                           runs: tuple[datetime, ...] = (datetime(2026, 2, 28, 12), datetime(2026, 3, 1)),
+                           minutes: int = DEFAULT_LOOKBACK_MINUTES,
+                           default_to: str | None = DEFAULT_ALERT_ADDRESS,
+                           server_name: str = DEFAULT_SERVER_NAME,
+                           profile: str = DEFAULT_MAIL_PROFILE) -> DataFrame:
+    """Alerts of successive monitor runs on one store that starts empty.
+
+    Each run sees the history that had ended by its time, and continues
+    from the dimension, log and outbox that the last one stored.
+    """
+    store = MonitorStore(spark, new_run_folder(spark, "scheduled_monitor_runs"))
+    store.seed(spark.createDataFrame([], MONITORED_JOBS), spark.createDataFrame([], FAILURE_LOG))
+    sources = read_job_sources(spark, folder)
+    end = run_end(run_start(F.col("run_date"), F.col("run_time")), F.col("run_duration"))
+    sent = []
+    for as_of in runs:
+        seen = sources.history.where(end.isNull() | (end <= ntz_literal(as_of)))
+        alerts = run_monitor(store, sources._replace(history=seen), as_of, minutes, server_name, default_to, profile)
+        sent.append(alerts.select(ntz_literal(as_of).alias("run_time"), "job_id", "recipients", "failure_count", "instance_ids"))
+    return reduce(DataFrame.unionByName, sent)

@@ -141,3 +141,8 @@ def failure_class_daily(spark: SparkSession, folder: str, as_of: datetime = DEFA
     """Daily new failures per class from one month-long collection run."""
     _, result = _collect(spark, folder, as_of, minutes, "failure_class_daily")
     return rn.failure_class_daily(result.new_failures)
+
+
+def job_change_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Failure rates before and after each job's last modification."""
+    return rn.job_change_impact(_history(spark, folder), read_table(spark, folder, "job_catalog"))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from jobwatch.operators import backups as bk
 from jobwatch.operators import restore as rs
 from jobwatch.operators.chains import log_chains as chains_of
+from jobwatch.operators.sequence import recovery_exposure as exposure_of
 from jobwatch.operators.sequence import restore_sequence as sequence_of
 from jobwatch.plans.settings import DEFAULT_AS_OF
 from jobwatch.sources.readers import read_backup_manifests
@@ -106,3 +107,9 @@ def databases_without_recent_full(spark: SparkSession, folder: str,
     """Databases without a full backup in the week before ``as_of``."""
     m = read_backup_manifests(spark, folder)
     return bk.databases_without_recent_full(m.headers, m.sets, as_of, days)
+
+
+def recovery_exposure(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Work each database would lose now: time since its backups' latest point."""
+    m = read_backup_manifests(spark, folder)
+    return exposure_of(m.headers, m.sets, as_of)

@@ -20,7 +20,7 @@ from jobwatch.operators.failures import (as_log_rows, attach_job_ids,
 from jobwatch.operators.history import lookback_failures
 from jobwatch.sources.readers import JobSources
 from jobwatch.sources.schemas import FAILURE_LOG, LOG_COLUMNS, MONITORED_JOBS, REJECTS
-from jobwatch.sources.sinks import append_rows, write_new_table
+from jobwatch.sources.sinks import append_rows, read_or_empty, write_new_table
 
 
 class CollectionResult(NamedTuple):
@@ -54,11 +54,13 @@ def new_failure_rows(sources: JobSources, jobs: DataFrame, log: DataFrame,
 def run_collection(spark: SparkSession, sources: JobSources, jobs: DataFrame,
                    log_path: str, jobs_out: str, rejects_out: str, staging: str,
                    as_of: datetime, minutes: int,
-                   replace_outputs: bool = False) -> CollectionResult:
+                   replace_outputs: bool = False, earlier_log: DataFrame | None = None,
+                   known_rejects: DataFrame | None = None) -> CollectionResult:
     """Sync the dimension to ``jobs_out``, append new failures to the log
     at ``log_path`` and write rejects to ``rejects_out``.
 
-    ``replace_outputs`` lets a replayed streaming batch overwrite the
+    ``earlier_log`` holds failures logged elsewhere, which are read but not
+    written; ``known_rejects`` are not written again.  ``replace_outputs`` lets a replayed streaming batch overwrite the
     dimension and rejects folders named for its batch id; otherwise both
     locations must be new.
     """
@@ -66,9 +68,13 @@ def run_collection(spark: SparkSession, sources: JobSources, jobs: DataFrame,
         if replace_outputs else write_new_table
     write(sync_job_dimension(jobs, sources.catalog, sources.categories), jobs_out)
     synced = spark.read.schema(MONITORED_JOBS).parquet(jobs_out)
-    log = spark.read.schema(FAILURE_LOG).parquet(log_path)
+    log = read_or_empty(spark, log_path, FAILURE_LOG)
+    if earlier_log is not None:
+        log = earlier_log.select(*log.columns).unionByName(log)
     rows, rejects, cached = new_failure_rows(sources, synced, log, as_of, minutes)
     staged = append_rows(spark, rows, log_path, staging, columns=LOG_COLUMNS)
+    if known_rejects is not None:
+        rejects = rejects.join(known_rejects, ["instance_id", "job_id_guid", "reason"], "left_anti")
     write(rejects, rejects_out)
     cached.unpersist()
     return CollectionResult(synced, staged,

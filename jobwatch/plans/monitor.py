@@ -98,7 +98,7 @@ def history_rejects(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_
 
 
 class CollectionRun:
-    """Folders of one collection run seeded from an export folder."""
+    """Folders of one collection run; the log folder takes only new failures."""
 
     def __init__(self, spark: SparkSession, folder: str, purpose: str):
         self.root = new_run_folder(spark, purpose)
@@ -106,8 +106,6 @@ class CollectionRun:
         self.jobs_path = f"{self.root}/monitored_jobs"
         self.rejects_path = f"{self.root}/rejects"
         self.staging = f"{self.root}/staging"
-        # The export is read-only: the run appends to its own copy of the log.
-        write_new_table(read_table(spark, folder, "failure_log"), self.log_path)
 
 
 def _collect(spark: SparkSession, folder: str, as_of: datetime, minutes: int,
@@ -116,7 +114,7 @@ def _collect(spark: SparkSession, folder: str, as_of: datetime, minutes: int,
     state = read_monitor_state(spark, folder)
     result = run_collection(spark, read_job_sources(spark, folder), state.jobs,
                             run.log_path, run.jobs_path, run.rejects_path, run.staging,
-                            as_of, minutes)
+                            as_of, minutes, earlier_log=state.log)
     return run, result
 
 
@@ -136,9 +134,10 @@ def assign_failure_ids(spark: SparkSession, folder: str, as_of: datetime = DEFAU
 
 def append_failures(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF,
                     minutes: int = DEFAULT_LOOKBACK_MINUTES) -> DataFrame:
-    """The stored failure log after a collection run appended to it."""
+    """The whole failure log after a collection run added to it."""
     run, _ = _collect(spark, folder, as_of, minutes, "append_failures")
-    return spark.read.schema(FAILURE_LOG).parquet(run.log_path).select(*LOG_COLUMNS)
+    return read_table(spark, folder, "failure_log").select(*LOG_COLUMNS).unionByName(
+        spark.read.schema(FAILURE_LOG).parquet(run.log_path).select(*LOG_COLUMNS))
 
 
 def job_snapshot(spark: SparkSession, folder: str) -> DataFrame:

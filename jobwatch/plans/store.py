@@ -2,35 +2,37 @@
 
 Layout under one root folder:
 
-* ``jobs/v=<n>`` - versions of the job dimension; each sync writes v+1;
-* ``log/v=<n>`` - versions of the failure log; collection appends to the
-  current version, an alert run writes the marked log as v+1;
+* ``jobs/<id>`` - job dimensions; each sync writes a new one;
+* ``log/<id>`` - failure logs; collection appends to the current one, an
+  alert run writes the marked log as a new one;
+* ``versions/`` - append-only: which folder is which version of a table;
 * ``outbox/`` - append-only alert mail requests;
 * ``rejects/`` - append-only rows that could not be logged;
 * ``staging/`` - materialised rows on their way into an append.
 
-The current version of a table is the highest ``v`` that holds files.
-A version is written by one Spark job, so it appears whole or not at all.
+Every write goes to a folder of its own and is recorded only once it is
+whole.  A failed write leaves a folder that nothing refers to, so it
+neither shows nor stands in the way of the next run.
 """
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
 from jobwatch.operators.report import failure_report
 from jobwatch.plans.alerting import run_alerts
 from jobwatch.plans.collection import run_collection
 from jobwatch.sources.readers import JobSources
-from jobwatch.sources.schemas import (DIMENSION_COLUMNS, FAILURE_LOG, LOG_COLUMNS,
-                                      MONITORED_JOBS, OUTBOX, REJECTS)
+from jobwatch.sources.schemas import DIMENSION_COLUMNS, FAILURE_LOG, LOG_COLUMNS, MONITORED_JOBS, OUTBOX, REJECTS
 from jobwatch.sources.sinks import read_or_empty
 
 _SCHEMAS = {"jobs": MONITORED_JOBS, "log": FAILURE_LOG}
 _COLUMNS = {"jobs": DIMENSION_COLUMNS, "log": LOG_COLUMNS}
+_VERSIONS = "table string, version int, folder string"
 
 
 class MonitorStore:
@@ -40,22 +42,30 @@ class MonitorStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _versions(self, table: str) -> DataFrame:
-        schema = StructType(_SCHEMAS[table].fields + [StructField("v", IntegerType())])
-        return read_or_empty(self.spark, f"{self.root}/{table}", schema)
+    def _latest(self, table: str) -> tuple[int, str] | None:
+        versions = read_or_empty(self.spark, f"{self.root}/versions", _VERSIONS)
+        return versions.where(F.col("table") == table).agg(F.max(F.struct("version", "folder"))).first()[0]
 
     def current(self, table: str) -> int | None:
-        """Highest version of ``jobs`` or ``log``, None before seeding."""
-        return self._versions(table).agg(F.max("v")).first()[0]
+        """Latest version of ``jobs`` or ``log``, None before seeding."""
+        latest = self._latest(table)
+        return latest and latest[0]
 
-    def path(self, table: str, version: int) -> str:
-        return f"{self.root}/{table}/v={version}"
+    def path(self, table: str) -> str:
+        """Where the current version lies."""
+        return f"{self.root}/{table}/{self._latest(table)[1]}"
 
-    def read(self, table: str, version: int | None = None) -> DataFrame:
-        """A version (the current one by default) with its declared columns."""
-        version = self.current(table) if version is None else version
-        return (self._versions(table).where(F.col("v") == F.lit(version))
-                .select(*_COLUMNS[table]))
+    def new_path(self, table: str) -> str:
+        return f"{self.root}/{table}/{uuid.uuid4().hex}"
+
+    def record(self, table: str, path: str) -> None:
+        """Make the finished table at ``path`` the current version."""
+        row = (table, (self.current(table) or 0) + 1, path.rsplit("/", 1)[1])
+        self.spark.createDataFrame([row], _VERSIONS).coalesce(1).write.mode("append").parquet(f"{self.root}/versions")
+
+    def read(self, table: str) -> DataFrame:
+        """The current version with its declared columns."""
+        return self.spark.read.schema(_SCHEMAS[table]).parquet(self.path(table)).select(*_COLUMNS[table])
 
     @property
     def outbox(self) -> DataFrame:
@@ -63,19 +73,23 @@ class MonitorStore:
 
     @property
     def rejects(self) -> DataFrame:
-        return read_or_empty(self.spark, f"{self.root}/rejects", REJECTS)
+        return read_or_empty(self.spark, f"{self.root}/rejects/*", REJECTS)
 
     def seed(self, jobs: DataFrame, log: DataFrame) -> None:
-        """Write the first versions of the dimension and the log, once."""
-        if self.current("jobs") is None:
-            jobs.select(*DIMENSION_COLUMNS).write.mode("errorifexists").parquet(self.path("jobs", 1))
-        if self.current("log") is None:
-            log.select(*LOG_COLUMNS).write.mode("errorifexists").parquet(self.path("log", 1))
+        """Write the first versions of the dimension and the log, once.
 
+        Both may be empty, as in a new installation.
+        """
+        for table, rows in (("jobs", jobs), ("log", log)):
+            if self.current(table) is None:
+                path = self.new_path(table)
+                rows.select(*_COLUMNS[table]).write.mode("errorifexists").parquet(path)
+                self.record(table, path)
 
-def run_nightly(store: MonitorStore, sources: JobSources, as_of: datetime, minutes: int,
+
+def run_monitor(store: MonitorStore, sources: JobSources, as_of: datetime, minutes: int,
                 server_name: str, default_to: str | None, profile: str) -> DataFrame:
-    """Collect failures, send alerts, then number the report.
+    """Collect failures and send alerts; returns the new outbox rows.
 
     The sync writes the next dimension version; new failures are appended
     to the current log version; the alert run appends digests to the
@@ -83,14 +97,20 @@ def run_nightly(store: MonitorStore, sources: JobSources, as_of: datetime, minut
     the same inputs, it appends no log or outbox rows: every candidate is
     logged and nothing is pending.
     """
-    spark = store.spark
-    jobs_version, log_version = store.current("jobs"), store.current("log")
-    stamp = f"{jobs_version}-{log_version}"
+    spark, staging = store.spark, f"{store.root}/staging"
+    log_path, jobs_out, log_out = store.path("log"), store.new_path("jobs"), store.new_path("log")
     collected = run_collection(
-        spark, sources, store.read("jobs", jobs_version), store.path("log", log_version),
-        store.path("jobs", jobs_version + 1), f"{store.root}/rejects/run={stamp}",
-        f"{store.root}/staging", as_of, minutes)
-    run_alerts(spark, store.path("log", log_version), collected.jobs,
-               store.path("log", log_version + 1), f"{store.root}/outbox",
-               f"{store.root}/staging", server_name, default_to, profile)
-    return failure_report(store.read("log", log_version + 1), store.read("jobs", jobs_version + 1))
+        spark, sources, store.read("jobs"), log_path, jobs_out, store.new_path("rejects"),
+        staging, as_of, minutes, known_rejects=store.rejects)
+    store.record("jobs", jobs_out)
+    alerts = run_alerts(spark, log_path, collected.jobs, log_out, f"{store.root}/outbox", staging,
+                        server_name, default_to, profile)
+    store.record("log", log_out)
+    return alerts
+
+
+def run_nightly(store: MonitorStore, sources: JobSources, as_of: datetime, minutes: int,
+                server_name: str, default_to: str | None, profile: str) -> DataFrame:
+    """One monitor run, then the numbered report of the whole log."""
+    run_monitor(store, sources, as_of, minutes, server_name, default_to, profile)
+    return failure_report(store.read("log"), store.read("jobs"))

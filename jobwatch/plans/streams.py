@@ -14,7 +14,6 @@ from jobwatch.plans.settings import DEFAULT_AS_OF, DEFAULT_LOOKBACK_MINUTES
 from jobwatch.session import new_run_folder
 from jobwatch.sources.readers import read_table, table_path
 from jobwatch.sources.schemas import FAILURE_LOG, LOG_COLUMNS
-from jobwatch.sources.sinks import write_new_table
 from jobwatch.streaming import jobs as st
 
 
@@ -49,9 +48,9 @@ def monitor_stream(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_A
     """Failure collection over streamed history; returns the resulting log."""
     root = new_run_folder(spark, "monitor_stream")
     log_path = f"{root}/failure_log"
-    write_new_table(read_table(spark, folder, "failure_log"), log_path)
+    logged = read_table(spark, folder, "failure_log").select(*LOG_COLUMNS)
     st.monitor_history(_stream(spark, folder), read_table(spark, folder, "job_catalog"),
                        read_table(spark, folder, "job_categories"),
                        read_table(spark, folder, "monitored_jobs"), log_path,
-                       f"{root}/state", f"{root}/checkpoint", lambda: as_of, minutes)
-    return spark.read.schema(FAILURE_LOG).parquet(log_path).select(*LOG_COLUMNS)
+                       f"{root}/state", f"{root}/checkpoint", lambda: as_of, minutes, logged)
+    return logged.unionByName(spark.read.schema(FAILURE_LOG).parquet(log_path).select(*LOG_COLUMNS))

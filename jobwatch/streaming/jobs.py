@@ -161,9 +161,12 @@ def status_board(spark: SparkSession, state_path: str) -> DataFrame:
 
 def monitor_history(stream: DataFrame, catalog: DataFrame, categories: DataFrame,
                     jobs: DataFrame, log_path: str, state_path: str, checkpoint: str,
-                    clock: Callable[[], datetime], minutes: int) -> None:
+                    clock: Callable[[], datetime], minutes: int,
+                    earlier_log: DataFrame | None = None) -> None:
     """Failure collection as a stream: one poll per micro-batch.
 
+    New failures go to ``log_path``; those of ``earlier_log`` are known too.
+
     Each batch lands its unseen history rows, then runs a collection poll
     (sync, lookback, classification, skip logged, append) over the landed
     history with ``as_of = clock()``.  The dimension of batch n is the
@@ -181,6 +184,6 @@ def monitor_history(stream: DataFrame, catalog: DataFrame, categories: DataFrame
         sources = JobSources(catalog, categories, landed_history(spark, landed))
         run_collection(spark, sources, dimension, log_path,
                        f"{versions}/batch={batch_id}", f"{state_path}/rejects/batch={batch_id}",
-                       f"{state_path}/staging", clock(), minutes, replace_outputs=True)
+                       f"{state_path}/staging", clock(), minutes, replace_outputs=True, earlier_log=earlier_log)
 
     _run(stream, handle, checkpoint)
