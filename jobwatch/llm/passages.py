@@ -167,6 +167,8 @@ def compared_pieces(docs: DataFrame, pieces: DataFrame, runs: Runs, compare: Cal
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _chunks(batches):
             table = table.sort_by([("first_doc", "ascending"), ("start", "ascending")])
+            # A document whose row is repeated sends its pieces from several chunks; one of each stays.
+            table = table.take(np.sort(np.unique(table["content"].to_numpy(), return_index=True)[1]))
             content, doc, start = (table[c].to_numpy() for c in ("content", "first_doc", "start"))
             marked, open_runs = compare(table)
             for (piece, begin, end, run, n) in ((*marked, None, None), (open_runs[0], open_runs[1], None, *open_runs[2:])):
@@ -214,7 +216,8 @@ def repeated_ranges(docs: DataFrame, runs: Runs, compare: Callable, settled: Col
 
     ``whole`` says whether all runs of an occurrence count, from the piece's
     ``first_doc`` and ``n`` and the occurrence's ``doc_id`` and ``again``
-    (an equal piece stands earlier in the document).
+    (an equal piece starts further up in the document; one at the same start
+    comes from a repeated row).
     """
     pieces = repeated_pieces(docs, runs)
     known = checkpointed(pieces.join(compared_pieces(docs, pieces, runs, compare, settled), "content", "left")
@@ -224,8 +227,9 @@ def repeated_ranges(docs: DataFrame, runs: Runs, compare: Callable, settled: Col
     def emit(doc, start, first, count, anchor, content, text_of):
         one = np.flatnonzero(passes(wanted.value, content))
         order = one[np.lexsort((start[one], doc[one], content[one]))]
-        again = np.zeros(len(order), dtype=bool)
-        again[1:] = (content[order[1:]] == content[order[:-1]]) & (doc[order[1:]] == doc[order[:-1]])
+        new = np.ones(len(order), dtype=bool)
+        new[1:] = (content[order[1:]] != content[order[:-1]]) | (doc[order[1:]] != doc[order[:-1]])
+        again = start[order] > start[order[new]][np.cumsum(new) - 1]
         yield pa.RecordBatch.from_arrays(
             [pa.array(x) for x in (content[order], doc[order], start[order], start[order] + count[order] + runs.length - 1, again)],
             names=["content", "doc_id", "begin", "end", "again"])

@@ -79,6 +79,19 @@ def test_repeated_phrases(docs, texts):
     assert got == plain_words(texts)
 
 
+@pytest.mark.parametrize("partitions", [1, 7])
+@pytest.mark.parametrize("variants", [1000, 2])
+def test_repeated_rows_count_as_one_document(spark, texts, monkeypatch, partitions, variants):
+    monkeypatch.setattr(passages, "SPREAD_VARIANTS", variants)
+    rows = [row for row in texts.items() for _ in range(1 + row[0] % 3)]
+    # A partition's rows take turns, so that repeats of a row meet in one partition or in none.
+    table = spark.createDataFrame(spark.sparkContext.parallelize(
+        [row for i in range(partitions) for row in rows[i::partitions]], partitions), "doc_id long, text string")
+    got = [(r["doc_id"], (bytes(r["kept"]), r["n_bytes"], r["n_removed"], r["n_spans"])) for r in drop_repeated_bytes(table).collect()]
+    expected = plain_bytes(texts)
+    assert sorted(got) == sorted((doc, expected[doc]) for doc, _ in rows)
+
+
 def test_documents_of_an_export(spark, data_dir):
     docs = spark.read.parquet(str(data_dir / "sf0.001" / "documents.parquet"))
     texts = {r["doc_id"]: r["text"] for r in docs.collect()}
