@@ -176,7 +176,12 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int, max_bits: int = M
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int = MAX_BITS) -> DataFrame:
-    """Keep of every group the document with the smallest id, with all its columns."""
-    groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keep exactly one row of every group, with all its columns: one of the smallest id.
+
+    Rows without an id are grouped like all others, and give way to those with one.
+    """
+    rows = checkpointed(docs.withColumn("__row", F.monotonically_increasing_id()))
+    groups = near_duplicate_groups(rows, shingle_words, max_bits, id_column="__row").select(F.col("doc_id").alias("__row"), "component_id")
+    kept = (groups.join(rows.select("__row", "doc_id"), "__row").groupBy("component_id")
+            .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row")).alias("first")).select("first.__row"))
+    return rows.join(kept, "__row", "left_semi").select(docs.columns)

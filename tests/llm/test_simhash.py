@@ -78,3 +78,13 @@ def test_odd_rows(spark):
     kept = drop_near_duplicates(docs, 3)
     assert sorted(r["doc_id"] for r in kept.collect()) == [4, 5, 8, 10] and kept.columns == docs.columns
     assert near_duplicate_groups(docs.limit(0), 3).count() == 0
+
+
+def test_one_row_of_every_group_is_kept(spark):
+    # Texts made up for the test.
+    rows = [(None, "stands only here"), (None, "twice without an id"), (None, "twice without an id"), (3, "a repeated row"),
+            (3, "a repeated row"), (7, "a repeated row"), (None, "a repeated row"), (8, "one id"), (None, "one id")]
+    for partitions in (1, 5):
+        kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(partitions), 3).collect()
+        assert sorted(map(tuple, kept), key=repr) == [
+            (3, "a repeated row"), (8, "one id"), (None, "stands only here"), (None, "twice without an id")]
