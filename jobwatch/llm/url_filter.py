@@ -44,13 +44,24 @@ def address(url: Column) -> Column:
     return F.when(host(url) != "", full)
 
 
+def resolve(page: Column, to: Column) -> Column:
+    """The URL that ``to`` means on ``page``; one with a scheme stays as it is."""
+    target, rest = (F.regexp_extract(to, r"(?s)^([^?#]*)(.*)$", i) for i in (1, 2))
+    folder = F.regexp_replace(path(page), "[^/]*$", "")
+    full = F.when(target == "", path(page)).when(target.startswith("/"), target).otherwise(
+        F.concat(F.when(folder == "", "/").otherwise(folder), target))
+    # Steps of "." stay in the folder, and those of ".." leave it, but never the host.
+    steps = F.aggregate(F.split(full, "/"), F.array().cast("array<string>"), lambda done, step: F.when(step == ".", done).when(
+        step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))).otherwise(F.array_append(done, step)))
+    return (F.when(to.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), to).when(to.startswith("//"), F.concat(F.lit("http:"), to))
+            .when(host(page) != "", F.concat(F.lit("http://"), host(page), F.array_join(steps, "/"), rest)))
+
+
 def declared_links(pages: DataFrame) -> DataFrame:
     """``(a, b)``: addresses that pages redirect to or name as canonical."""
-    targets = F.array(F.regexp_extract("html", CANONICAL, 1), F.regexp_extract("html", REDIRECT, 1))
+    targets = F.concat(*[F.regexp_extract_all("html", F.lit(pattern), F.lit(1)) for pattern in (CANONICAL, REDIRECT)])
     found = pages.select("url", F.explode(targets).alias("to")).where(F.col("to") != "")
-    absolute = F.when(F.col("to").startswith("//"), F.concat(F.lit("http:"), "to")).when(
-        F.col("to").startswith("/"), F.concat(F.lit("http://"), host(F.col("url")), "to")).otherwise(F.col("to"))
-    return found.select(address(F.col("url")).alias("a"), address(absolute).alias("b")).dropna()
+    return found.select(address(F.col("url")).alias("a"), address(resolve(F.col("url"), F.col("to"))).alias("b")).dropna()
 
 
 def fitting_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import re
 from pyspark.sql import functions as F
 
 from jobwatch.llm.queries import URL_RULES, url_verdicts
-from jobwatch.llm.url_filter import judge_urls, rule_table
+from jobwatch.llm.url_filter import judge_urls, resolve, rule_table
 
 
 def plain_rule(url: str | None):
@@ -30,6 +30,28 @@ def test_export_tables(spark, data_dir):
             assert r["verdict"] == (action or "allow")
 
 
+def test_targets_relative_to_the_page(spark):
+    page = "http://A.test/x/y/page.html?q=1#top"
+    targets = ["next.html", "?id=2", "../z", "./", "../../../../z?a=../b", "/r/./s", "//b.test/t", "https://c.test/u", "#end", "mailto:x", ".."]
+    expected = ["/x/y/next.html", "/x/y/page.html?id=2", "/x/z", "/x/y/", "/z?a=../b", "/r/s"]
+    table = spark.createDataFrame([(i, page, to) for i, to in enumerate(targets)], "i int, page string, to string")
+    got = [r[0] for r in table.orderBy("i").select(resolve(F.col("page"), F.col("to"))).collect()]
+    assert got == [*("http://a.test" + x for x in expected), "http://b.test/t", "https://c.test/u",
+                   "http://a.test/x/y/page.html#end", "mailto:x", "http://a.test/x"]
+    assert [r[0] for r in table.where("i = 0").select(resolve(F.lit("http://a.test"), F.col("to"))).collect()] == ["http://a.test/next.html"]
+
+
+def test_every_declared_link_counts(spark):
+    # Pages made up for the test.
+    link, refresh = '<link rel="canonical" href="{}">', '<meta http-equiv="refresh" content="0; url={}">'
+    pages = [(1, "http://a.test/bad/1", ""), (2, "http://a.test/ok/2", link.format("../bad/1")),
+             (3, "http://a.test/ok/3", link.format("http://free.test/") + link.format("2")),
+             (4, "http://a.test/ok/4", refresh.format("http://free.test/4") + refresh.format("3")), (5, "http://a.test/ok/5", link.format("6"))]
+    rules = rule_table(spark, [("block", "a.test", "/bad/")])
+    got = judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), rules).collect()
+    assert {r["page_id"] for r in got if r["verdict"] == "block"} == {1, 2, 3, 4}
+
+
 def test_aliases_and_odd_rows(spark):
     # Pages made up for the test.
     canonical = '<head><LINK href="{}" rel=canonical></head>'
