@@ -8,14 +8,18 @@ proportion to their weights; only what the whole family cannot use goes
 back to the parents' siblings, because a family's capacity already bounds
 what its parent was given.
 
-Each leaf then takes whole passes over its documents and a prefix of one
-more, in an order drawn from the seed.  The prefix ends at a hash value,
-so choosing documents needs no shuffle of their texts: a leaf is a few
-numbers, found from bucketed sums, and no leaf's documents meet in one task.
+Each leaf then takes whole passes over its documents and a part of one
+more, in an order drawn from the seed.  The part starts as a prefix.  Where a
+document does not fit into what is left, it is passed over, and the leaf goes
+on with those that do fit until none is left.  Each such step is a *cut*: up to
+a hash value, all documents of at most so many tokens are in.  So choosing
+documents needs no shuffle of their texts: a leaf is a few numbers, found from
+bucketed sums, and no leaf's documents meet in one task.  What a leaf still
+cannot spend goes to a sibling, and what a family cannot spend to another one.
 
 Defined results: a NULL level value counts as ``unknown``.  A NULL or
-empty text has no tokens; it costs nothing and stays while its leaf's
-prefix lasts.  Rows that repeat an id are chosen together.  An empty table
+empty text has no tokens; it costs nothing and stays while its leaf has
+tokens left.  Rows that repeat an id and a length are chosen together.  An empty table
 gives an empty result.
 """
 
@@ -72,9 +76,60 @@ def _order(id_column: str, seed: int, epoch: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.col(id_column), F.lit(seed), epoch), 1)
 
 
+def _taken(cuts: str, place: Column, n_tokens: Column) -> Column:
+    """Whether some cut holds a document."""
+    return F.exists(cuts, lambda cut: (place <= cut["end"]) & (n_tokens <= cut["most"]))
+
+
+def _fill(placed: DataFrame, parts: DataFrame, levels: Sequence[str]) -> DataFrame:
+    """Add cuts to every leaf of ``parts`` until no document fits into what is left of its ``room``."""
+    key = [*levels, "bucket"]
+    upto = Window.partitionBy(*levels).orderBy("bucket")
+    inside = Window.partitionBy(*key).orderBy("place")
+    # ``most`` is the longest document that a leaf still takes, and -1 once it is done.
+    parts = checkpointed(parts.withColumn("most", F.col("room")))
+    while parts.where("most >= 0").limit(1).count():
+        left = (placed.join(_small(parts.where("most >= 0")), list(levels))
+                .where((F.col("n_tokens") <= F.col("most")) & ~_taken("cuts", F.col("place"), F.col("n_tokens"))))
+        full = checkpointed(left.groupBy(*key).agg(F.sum("n_tokens").alias("held"), F.first("room").alias("room"))
+                            .withColumn("before", F.sum("held").over(upto) - F.col("held"))
+                            .where((F.col("before") <= F.col("room")) & (F.col("before") + F.col("held") > F.col("room")))
+                            .select(*key, "before"))
+        misfit = (left.join(_small(full), key)
+                  .withColumn("sum", F.col("before") + F.sum("n_tokens").over(inside))
+                  .withColumn("spent", F.col("before") + F.coalesce(
+                      F.sum("n_tokens").over(inside.rangeBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+                  .where(F.col("sum") > F.col("room"))
+                  .groupBy(*levels).agg(F.min(F.struct("place", "spent", "n_tokens")).alias("misfit")))
+        cut = F.struct(F.coalesce(F.col("misfit.place") - 1, F.lit(2 ** 63 - 1)).alias("end"), "most")
+        room = F.col("room") - F.col("misfit.spent")
+        parts = checkpointed(parts.join(misfit, list(levels), "left").select(
+            *levels, "rest", room.alias("room"),
+            F.when(room > 0, F.least(room, F.col("misfit.n_tokens") - 1)).otherwise(-1).alias("most"),
+            F.when(F.col("most") >= 0, F.array_append("cuts", cut)).otherwise(F.col("cuts")).alias("cuts")))
+    return parts.select(*levels, "rest", "cuts")
+
+
+def _pool_unspent(placed: DataFrame, parts: DataFrame, levels: Sequence[str], family: Sequence[str]) -> DataFrame:
+    """Add ``room``: what each family has not spent, for its leaf with the shortest document left out.
+
+    It is -1 for the other leaves, and where no document fits.
+    """
+    taken = _taken("cuts", F.col("place"), F.col("n_tokens"))
+    state = (placed.join(_small(parts), list(levels)).groupBy(*levels)
+             .agg(F.sum(F.when(taken, F.col("n_tokens")).otherwise(0)).alias("spent"),
+                  F.min(F.when(~taken, F.col("n_tokens"))).alias("shortest")))
+    siblings = Window.partitionBy(*family)
+    return (parts.join(state, list(levels))
+            .withColumn("unspent", F.sum(F.col("rest") - F.col("spent")).over(siblings))
+            .withColumn("turn", F.row_number().over(siblings.orderBy(F.asc_nulls_last("shortest"), *levels)))
+            .withColumn("room", F.when((F.col("turn") == 1) & (F.col("shortest") <= F.col("unspent")), F.col("unspent")).otherwise(-1))
+            .select(*levels, "rest", "room", "cuts"))
+
+
 def plan_mixture(docs: DataFrame, levels: Sequence[str], weights: Mapping[str, float], share: float,
                  max_epochs: int, seed: int) -> DataFrame:
-    """One row for each leaf: its ``epochs`` (whole passes) and ``last`` (end of the prefix).
+    """One row for each leaf: its ``epochs`` (whole passes) and ``cuts`` (part of one more).
 
     ``docs`` has ``doc_id``, the level columns and ``n_tokens``.  The
     budget is ``share`` of all tokens.
@@ -90,21 +145,13 @@ def plan_mixture(docs: DataFrame, levels: Sequence[str], weights: Mapping[str, f
     placed = (docs.join(_small(leaves.select(*levels, "epochs", "buckets")), list(levels))
               .withColumn("place", _order("doc_id", seed, F.col("epochs")))
               .withColumn("bucket", F.floor(F.col("place") / F.lit(2.0 ** 63) * F.col("buckets"))))
-    key = [*levels, "bucket"]
-    upto = Window.partitionBy(*levels).orderBy("bucket")
-    buckets = (placed.groupBy(*key).agg(F.sum("n_tokens").alias("held"), F.max("place").alias("end"))
-               .withColumn("before", F.sum("held").over(upto) - F.col("held"))
-               .join(leaves.where((F.col("rest") > 0) | (F.col("tokens") == 0)).select(*levels, "rest"), list(levels))
-               .withColumn("room", F.col("rest") - F.col("before")))
-    buckets = checkpointed(buckets.where(F.col("room") >= 0))
-    whole = buckets.where(F.col("held") <= F.col("room")).select(*levels, "end")
-    cut = buckets.where(F.col("held") > F.col("room")).select(*key, "room")
-    inside = (placed.join(_small(cut), key)
-              .withColumn("sum", F.sum("n_tokens").over(Window.partitionBy(*key).orderBy("place")))
-              .where(F.col("sum") <= F.col("room")).select(*levels, F.col("place").alias("end")))
-    last = whole.unionByName(inside).groupBy(*levels).agg(F.max("end").alias("last"))
-    return (leaves.join(last, list(levels), "left")
-            .select(*levels, "tokens", "budget", "epochs", F.coalesce("last", F.lit(-1)).alias("last")))
+    placed = checkpointed(placed.select(*levels, "place", "bucket", "n_tokens"))
+    parts = _fill(placed, leaves.where((F.col("rest") > 0) | (F.col("tokens") == 0))
+                  .select(*levels, "rest", F.col("rest").alias("room"), F.array().cast("array<struct<end:long,most:long>>").alias("cuts")), levels)
+    for depth in range(len(levels) - 1, -1, -1):
+        parts = _fill(placed, _pool_unspent(placed, parts, levels, levels[:depth]), levels)
+    return (leaves.join(parts.select(*levels, "cuts"), list(levels), "left")
+            .select(*levels, "tokens", "budget", "epochs", F.coalesce("cuts", F.array()).alias("cuts")))
 
 
 def _small(leaves: DataFrame) -> DataFrame:
@@ -126,8 +173,8 @@ def mix_documents(docs: DataFrame, levels: Mapping[str, Column], weights: Mappin
     plan = checkpointed(plan_mixture(
         placed.select(F.col(id_column).alias("doc_id"), *names, estimated_tokens(F.col(text)).alias("n_tokens")),
         names, weights, share, max_epochs, seed))
-    plan = _small(plan.select(*names, F.col("epochs").alias("mix_epochs"), F.col("last").alias("mix_last")))
-    extra = (_order(id_column, seed, F.col("mix_epochs")) <= F.col("mix_last")).cast("long")
+    plan = _small(plan.select(*names, F.col("epochs").alias("mix_epochs"), F.col("cuts").alias("mix_cuts")))
+    extra = _taken("mix_cuts", _order(id_column, seed, F.col("mix_epochs")), estimated_tokens(F.col(text))).cast("long")
     return (placed.join(plan, names)
             .withColumn("copies", F.col("mix_epochs") + extra)
             .select(*[c for c in docs.columns if c != "copies"], *names, "copies"))

@@ -52,7 +52,7 @@ def test_leaves_stay_within_budget_and_seeds_differ(spark, data_dir):
     half = mixed(docs, 0.5)
     assert half.count() == docs.count() and half.where("copies NOT IN (0, 1)").count() == 0
     used = half.where("copies = 1").agg(F.sum(estimated_tokens(F.col("text")))).first()[0]
-    assert 0.35 * total < used <= 0.5 * total + 100
+    assert 0.499 * total < used <= 0.5 * total + 100, used / total
     chosen = {r[0] for r in half.where("copies = 1").select("doc_id").collect()}
     again = {r[0] for r in mixed(docs.repartition(7), 0.5).where("copies = 1").select("doc_id").collect()}
     other = {r[0] for r in mixed(docs, 0.5, seed=4).where("copies = 1").select("doc_id").collect()}
@@ -61,6 +61,17 @@ def test_leaves_stay_within_budget_and_seeds_differ(spark, data_dir):
     assert mixed(docs, 2.0, 2).where("copies != 2").count() == 0
 
 
+def test_documents_behind_one_that_does_not_fit(spark):
+    # Texts made up for the test: every leaf has one document that exceeds its budget.
+    rows = [(100 * leaf + i, "x" * (40_000 if i == 0 else 40 * i), "en", f"s{leaf}") for leaf in range(8) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    for seed in (1, 2):
+        got = mixed(docs, 0.3, seed=seed).where("copies = 1").groupBy("source").agg(F.sum(estimated_tokens(F.col("text")))).collect()
+        budget = 0.3 * (10_000 + 10 * sum(range(60)))
+        assert len(got) == 8 and all(budget - 50 <= r[1] <= budget + 100 for r in got), got
+        assert sum(r[1] for r in got) <= 8 * budget + 8
+
+
 def test_odd_rows(spark):
     # Texts made up for the test.
     rows = [(1, "abcd" * 10, "en", None), (1, "abcd" * 10, "en", None), (2, None, None, "s"), (3, "", "en", "s"),
