@@ -135,22 +135,26 @@ def failure_streaks(history: DataFrame, bucket_seconds: int = HOUR) -> DataFrame
         F.col("current_streak").cast("long").alias("current_streak"))
 
 
-def successful_medians(history: DataFrame) -> DataFrame:
-    """Exact median (the ceil(n/2)-th smallest) of each job's successful durations.
+def exact_medians(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """``median`` (the ceil(n/2)-th smallest ``value``) and ``n`` of each group.
 
-    Built from a per-job histogram of distinct durations, so the ordered
-    window runs over distinct values, not over every run of a busy job.
+    Built from a histogram of distinct values for each group, so the ordered
+    window runs over distinct values, not over every row of a busy job.
     """
-    runs = _timed_outcomes(history).where((F.col("run_status") == SUCCEEDED)
-                                          & F.col("run_duration").isNotNull())
-    hist = (runs.groupBy("job_id_guid", packed_seconds(F.col("run_duration")).alias("d"))
-            .agg(F.count(F.lit(1)).alias("c")))
-    upto = (Window.partitionBy("job_id_guid").orderBy("d")
-            .rowsBetween(Window.unboundedPreceding, 0))
+    hist = rows.groupBy(*keys, F.col(value).alias("v")).agg(F.count(F.lit(1)).alias("c"))
+    upto = Window.partitionBy(*keys).orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
     cumulative = (hist.withColumn("cum", F.sum("c").over(upto))
-                  .withColumn("n", F.sum("c").over(Window.partitionBy("job_id_guid"))))
+                  .withColumn("n", F.sum("c").over(Window.partitionBy(*keys))))
     return (cumulative.where(F.col("cum") >= F.ceil(F.col("n") / 2))
-            .groupBy("job_id_guid").agg(F.min("d").alias("median_seconds")))
+            .groupBy(*keys).agg(F.min("v").alias("median"), F.first("n").alias("n")))
+
+
+def successful_medians(history: DataFrame) -> DataFrame:
+    """Exact median of each job's successful durations."""
+    runs = _timed_outcomes(history).where((F.col("run_status") == SUCCEEDED)
+                                          & F.col("run_duration").isNotNull())
+    runs = runs.withColumn("d", packed_seconds(F.col("run_duration")))
+    return exact_medians(runs, ["job_id_guid"], "d").select("job_id_guid", F.col("median").alias("median_seconds"))
 
 
 def long_running_runs(history: DataFrame, factor: float = 3.0) -> DataFrame:

@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobwatch.operators import incidents as inc
 from jobwatch.operators import runs as rn
 from jobwatch.operators import timeline as tl
 from jobwatch.plans.monitor import _collect
@@ -146,3 +147,28 @@ def failure_class_daily(spark: SparkSession, folder: str, as_of: datetime = DEFA
 def job_change_impact(spark: SparkSession, folder: str) -> DataFrame:
     """Failure rates before and after each job's last modification."""
     return rn.job_change_impact(_history(spark, folder), read_table(spark, folder, "job_catalog"))
+
+
+def failure_cascades(spark: SparkSession, folder: str) -> DataFrame:
+    """Jobs that tend to fail within an hour after another job has failed."""
+    return inc.failure_cascades(_history(spark, folder))
+
+
+def missed_runs(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Runs that enabled jobs skipped, judged by their usual interval."""
+    return inc.missed_runs(_history(spark, folder), read_table(spark, folder, "job_catalog"), as_of)
+
+
+def outage_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches of hours in which far more runs failed than usual."""
+    return inc.outage_windows(_history(spark, folder))
+
+
+def failure_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance that a job runs a number of days without failing."""
+    return inc.failure_survival(_history(spark, folder))
+
+
+def duration_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """When each job became slower for good, and how sure that is."""
+    return inc.duration_shifts(_history(spark, folder))

@@ -41,11 +41,15 @@ def duckdb_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
     return columns, normalized(result.fetchall())
 
 
-def duckdb_over(folder: str):
-    """A DuckDB connection with one view per Parquet table of ``folder``."""
+def duckdb_over(folder: str, files: str = "*.parquet"):
+    """A DuckDB connection with one view per Parquet table of ``folder``.
+
+    Tables are files, or folders of files if ``files`` has two levels.
+    """
     import duckdb
     from pathlib import Path
     con = duckdb.connect()
-    for path in sorted(Path(folder).glob("*.parquet")):
-        con.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
+    for path in sorted(Path(folder).glob(files)):
+        name = path.relative_to(folder).parts[0].removesuffix(".parquet")
+        con.execute(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con

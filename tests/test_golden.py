@@ -299,7 +299,7 @@ def _restore_walk(headers: list[dict], sets: dict[int, tuple[int, str]]) -> list
     """The restore sequence computed one database at a time in plain Python."""
     out = []
     rows = [dict(h, server_id=sets[h["backup_id"]][0], from_disk=sets[h["backup_id"]][1])
-            for h in headers if h["DatabaseName"] is not None and h["backup_id"] in sets]
+            for h in headers if h["DatabaseName"] is not None and h["backup_id"] in sets and not h.get("IsDamaged")]
     for db in sorted({(r["server_id"], r["DatabaseName"]) for r in rows}):
         mine = [r for r in rows if (r["server_id"], r["DatabaseName"]) == db]
         fulls = [r for r in mine if r["BackupType"] == 1]
