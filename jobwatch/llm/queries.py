@@ -15,10 +15,12 @@ from jobwatch.llm.line_dedup import repeated_lines
 from jobwatch.llm.mixing import estimated_tokens, mix_documents
 from jobwatch.llm.phrase_dedup import drop_repeated_phrases
 from jobwatch.llm.quality import judge_documents
+from jobwatch.llm.ranked_search import rank_documents
 from jobwatch.llm.simhash import near_duplicate_groups
 from jobwatch.llm.suffix_dedup import drop_repeated_bytes
 from jobwatch.llm.top_k import top_k
 from jobwatch.llm.url_filter import judge_urls, rule_table
+from jobwatch.llm.vector_codes import books_digest, compress_vectors, with_label_errors
 
 # Shingle length of the SimHash fingerprints.
 SIMHASH_WORDS = 3
@@ -113,3 +115,15 @@ def documents_without_repeated_phrases(spark: SparkSession, folder: str) -> Data
     """What is left of every document without passages that stand anywhere else."""
     return drop_repeated_phrases(documents(spark, folder)).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return rank_documents(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"), 20)
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Compressed code of every vector, its error, and a digest of the codebooks."""
+    assigned, books = compress_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+    return with_label_errors(assigned).select("vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error",
+                                              F.lit(books_digest(books)).alias("codebooks_sha256"))

@@ -96,9 +96,12 @@ def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES
         first = end
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(start, end, row) of every word; words never cross rows."""
-    inside = ~IS_SPACE[data]
+def find_words(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(start, end, row) of every word; words never cross rows.
+
+    ``breaks`` says for each byte value whether it separates words.
+    """
+    inside = ~breaks[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     stops = inside.copy()
