@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobwatch.operators import incidents as inc
 from jobwatch.operators import runs as rn
+from jobwatch.operators import templates as tp
 from jobwatch.operators import timeline as tl
 from jobwatch.plans.monitor import _collect
 from jobwatch.plans.settings import DEFAULT_AS_OF
@@ -172,3 +173,8 @@ def failure_survival(spark: SparkSession, folder: str) -> DataFrame:
 def duration_shifts(spark: SparkSession, folder: str) -> DataFrame:
     """When each job became slower for good, and how sure that is."""
     return inc.duration_shifts(_history(spark, folder))
+
+
+def message_templates(spark: SparkSession, folder: str) -> DataFrame:
+    """Shape of every failure message, with the words that vary masked."""
+    return tp.message_templates(_history(spark, folder))

@@ -7,7 +7,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from jobwatch.operators import backups as bk
+from jobwatch.operators import cheapest as ch
 from jobwatch.operators import restore as rs
+from jobwatch.operators import retention as rt
 from jobwatch.operators.chains import log_chains as chains_of
 from jobwatch.operators.sequence import recovery_exposure as exposure_of
 from jobwatch.operators.sequence import restore_sequence as sequence_of
@@ -113,3 +115,15 @@ def recovery_exposure(spark: SparkSession, folder: str, as_of: datetime = DEFAUL
     """Work each database would lose now: time since its backups' latest point."""
     m = read_backup_manifests(spark, folder)
     return exposure_of(m.headers, m.sets, as_of)
+
+
+def cheapest_restore(spark: SparkSession, folder: str, target: datetime = datetime(2026, 2, 20, 12)) -> DataFrame:
+    """Backups that restore each database to ``target`` while reading the fewest bytes."""
+    m = read_backup_manifests(spark, folder)
+    return ch.cheapest_restore(m.headers, m.sets, target)
+
+
+def removable_backups(spark: SparkSession, folder: str, keep_from: datetime = datetime(2026, 2, 15)) -> DataFrame:
+    """Media files that no restore to a moment since ``keep_from`` needs."""
+    m = read_backup_manifests(spark, folder)
+    return rt.removable_backups(m.headers, m.sets, keep_from)
