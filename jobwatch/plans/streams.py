@@ -43,6 +43,13 @@ def streaming_job_status(spark: SparkSession, folder: str) -> DataFrame:
     return st.status_board(spark, f"{root}/state")
 
 
+def alert_suppression(spark: SparkSession, folder: str, mute_minutes: int = 240) -> DataFrame:
+    """Alerts on streamed failures, each job muted for some hours after one."""
+    root = new_run_folder(spark, "alert_suppression")
+    st.suppress_alerts(_stream(spark, folder), f"{root}/state", f"{root}/checkpoint", mute_minutes)
+    return st.raised_alerts(spark, f"{root}/state")
+
+
 def monitor_stream(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF,
                    minutes: int = DEFAULT_LOOKBACK_MINUTES) -> DataFrame:
     """Failure collection over streamed history; returns the resulting log."""

@@ -13,6 +13,7 @@ from pyspark.sql.types import (IntegerType, LongType, StringType, StructField,
 from jobwatch.functions.packed import (epoch_seconds, from_epoch_seconds,
                                        valid_run_date)
 from jobwatch.operators.history import decode_runs, history_columns
+from jobwatch.operators.muting import raise_alerts
 from jobwatch.plans.collection import run_collection
 from jobwatch.sources.readers import JobSources
 from jobwatch.sources.schemas import JOB_HISTORY, MONITORED_JOBS
@@ -159,6 +160,45 @@ def status_board(spark: SparkSession, state_path: str) -> DataFrame:
     return latest.select(*[f.name for f in BOARD.fields])
 
 
+FAILURES = StructType([StructField("instance_id", LongType()),
+                       StructField("job_id_guid", StringType()),
+                       StructField("t", LongType()),
+                       StructField("run_date", IntegerType())])
+ALERTS = StructType([StructField("job_id_guid", StringType()),
+                     StructField("t", LongType()),
+                     StructField("instance_id", LongType()),
+                     StructField("muted", LongType())])
+
+
+def suppress_alerts(stream: DataFrame, state_path: str, checkpoint: str, mute_minutes: int) -> None:
+    """Raise alerts on failed runs, muting each job for some time after one.
+
+    Each batch stores its unseen failures (ids and times only), then works
+    out the alerts of the jobs among them anew, so a late failure counts as
+    if it had come in order.  They are written as the batch's version.
+    """
+    spark = stream.sparkSession
+    failures_path, alerts_path = f"{state_path}/failures", f"{state_path}/alerts"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        new = decode_runs(unseen_rows(spark, _failed_outcomes(batch), failures_path, FAILURES, batch_id))
+        write_batch(new.select("instance_id", "job_id_guid", epoch_seconds(F.col("run_end")).alias("t"), "run_date"), failures_path, batch_id)
+        stored = read_partitioned(spark, failures_path, FAILURES).where(F.col("batch") <= batch_id)
+        touched = stored.where(F.col("batch") == batch_id).select("job_id_guid").distinct()
+        alerts = raise_alerts(stored.join(touched, "job_id_guid", "left_semi"), mute_minutes)
+        alerts.write.mode("overwrite").parquet(f"{alerts_path}/batch={batch_id}")
+
+    _run(stream, handle, checkpoint)
+
+
+def raised_alerts(spark: SparkSession, state_path: str) -> DataFrame:
+    """Every alert with the number of failures muted after it, from each job's latest version."""
+    versions = read_partitioned(spark, f"{state_path}/alerts", ALERTS)
+    latest = versions.groupBy("job_id_guid").agg(F.max("batch").alias("batch"))
+    return versions.join(latest, ["job_id_guid", "batch"]).select(
+        "instance_id", "job_id_guid", from_epoch_seconds(F.col("t")).alias("alert_time"), "muted")
+
+
 def monitor_history(stream: DataFrame, catalog: DataFrame, categories: DataFrame,
                     jobs: DataFrame, log_path: str, state_path: str, checkpoint: str,
                     clock: Callable[[], datetime], minutes: int,

@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from jobwatch.operators import incidents
-from jobwatch.plans import analytics
+from jobwatch.plans import analytics, streams
 from jobwatch.plans.oracle import oracle_queries
 from jobwatch.sources.schemas import JOB_CATALOG, JOB_HISTORY
 from tests.rows import duckdb_over, duckdb_rows, spark_rows
@@ -51,6 +51,11 @@ def test_busy_job_matches_reference_sql(spark, busy, monkeypatch, name):
     assert expected and spark_rows(got) == expected
 
 
+def test_alerts_of_a_busy_job(spark, busy):
+    _, expected = duckdb_rows(duckdb_over(busy, "*.parquet/*.parquet"), oracle_queries()["alert_suppression"])
+    assert len(expected) > 50 and spark_rows(streams.alert_suppression(spark, busy)) == expected
+
+
 def test_empty_history_gives_empty_results(spark, busy):
     history = spark.read.parquet(f"{busy}/job_history.parquet").limit(0)
     catalog = spark.read.parquet(f"{busy}/job_catalog.parquet")

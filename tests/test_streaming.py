@@ -96,6 +96,21 @@ def test_hourly_counts_and_board(spark, small, staged, tmp_path):
     assert spark_rows(st.status_board(spark, board_state)) == expected
 
 
+def test_alerts_do_not_depend_on_deliveries(spark, small, staged, tmp_path):
+    files, incoming = staged
+    state = str(tmp_path / "alerts")
+    two_runs(spark, files, incoming, lambda s: st.suppress_alerts(s, state, str(tmp_path / "c"), 240))
+    _, expected = duckdb_rows(duckdb_over(small), oracle_queries()["alert_suppression"])
+    assert spark_rows(st.raised_alerts(spark, state)) == expected
+
+
+def test_small_batches_leave_one_file_for_each_date(spark, small, tmp_path):
+    landed = tmp_path / "landed"
+    st.land_history(st.history_stream(spark, table_path(small, "job_history") + "*"), str(landed), str(tmp_path / "c"))
+    files = {p.parent: 0 for p in landed.rglob("*.parquet")}
+    assert len(list(landed.rglob("*.parquet"))) <= len(files) + 4
+
+
 def test_stream_monitor_equals_batch_collection(spark, small, tmp_path):
     (tmp_path / "all").mkdir()
     files = split_history(small, tmp_path / "all", 4, by_job=True)
