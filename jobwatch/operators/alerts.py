@@ -99,10 +99,14 @@ def route_alerts(digests: DataFrame, jobs: DataFrame, default_to: str | None,
         "instance_ids")
 
 
+def sent_ids(digests: DataFrame) -> DataFrame:
+    """Instance ids that the digests cover, each once."""
+    return digests.select(F.explode("instance_ids").alias("instance_id")).distinct()
+
+
 def mark_notified(log: DataFrame, digests: DataFrame) -> DataFrame:
     """The log with the sent flag set on exactly the covered instance ids."""
-    covered = (digests.select(F.explode("instance_ids").alias("instance_id"))
-               .distinct().withColumn("__covered", F.lit(True)))
+    covered = sent_ids(digests).withColumn("__covered", F.lit(True))
     marked = log.join(covered, "instance_id", "left")
     return marked.select(*[
         (F.col("has_email_been_sent_to_operator") | F.col("__covered").isNotNull())

@@ -22,10 +22,11 @@ def failure_report(log: DataFrame, jobs: DataFrame) -> DataFrame:
     window over the whole log.
     """
     dims = jobs.select("job_id", "job_name", "job_category_name", "is_enabled", "is_deleted")
-    joined = log.join(dims, "job_id")
-    order = [F.col("job_start_time").desc(), F.col("job_failure_time").desc(),
-             F.col("instance_id").desc()]
-    return number_rows(joined, order, "RowNumber").select(*REPORT_COLUMNS)
+    times = ["job_start_time", "job_failure_time", "instance_id"]
+    # Only keys and times are numbered; message texts join the finished numbers.
+    keys = log.join(jobs.select("job_id"), "job_id", "left_semi").select("job_failure_id", *times)
+    numbered = number_rows(keys, [F.col(c).desc() for c in times], "RowNumber").select("job_failure_id", "RowNumber")
+    return log.join(numbered, "job_failure_id").join(dims, "job_id").select(*REPORT_COLUMNS)
 
 
 def failures_of_inactive_jobs(log: DataFrame, jobs: DataFrame) -> DataFrame:

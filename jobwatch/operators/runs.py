@@ -10,6 +10,7 @@ history does not concentrate work in one task.
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from jobwatch.functions.packed import ntz_literal, packed_seconds, valid_run_date
 from jobwatch.functions.text import guid_key, message_signature
 from jobwatch.operators.history import decode_runs, decoded_outcomes, dedupe_history
+from jobwatch.session import checkpointed
 
 FAILED, SUCCEEDED, RETRY, CANCELLED = 0, 1, 2, 3
 
@@ -241,6 +243,42 @@ def approx_failing_jobs_per_day(history: DataFrame, rsd: float = 0.01) -> DataFr
         F.approx_count_distinct("job_id_guid", rsd).alias("approx_jobs"))
 
 
+def daily_failing_jobs(history: DataFrame, lg_size: int = 14) -> DataFrame:
+    """``day, jobs``: for each day, a sketch of the jobs with a failed run.
+
+    Sketches merge without counting a job twice, so a day may have several:
+    a late row or a repeated export adds one and changes no estimate.
+    """
+    failed = decoded_outcomes(history.where(F.col("run_status") == FAILED))
+    return failed.groupBy(F.to_date("run_start").alias("day")).agg(F.hll_sketch_agg("job_id_guid", lg_size).alias("jobs"))
+
+
+def failing_jobs_between(daily: DataFrame) -> DataFrame:
+    """``first_day, last_day, approx_jobs`` for every span between two days of ``daily``.
+
+    Merging all days of each span would read every sketch again and again.
+    Days are merged into blocks of 1, 2, 4, ... days first, as many blocks
+    of a size as there are days.  Any span is then the union of two blocks,
+    one from its start and one up to its end; that they overlap does no harm.
+    """
+    days = daily.groupBy("day").agg(F.hll_union_agg("jobs").alias("jobs"))
+    # One row for each day of the history, so the numbering may run in one task.
+    days = checkpointed(days.withColumn("i", F.row_number().over(Window.orderBy("day")).cast("long")))
+    blocks = [days.select("i", F.lit(0).alias("level"), "jobs")]
+    for level in range(max(days.count(), 1).bit_length() - 1):
+        width = 1 << level
+        second = blocks[-1].select((F.col("i") - width).alias("i"), F.col("jobs").alias("more"))
+        blocks.append(checkpointed(blocks[-1].join(second, "i").select("i", F.lit(level + 1).alias("level"), F.hll_union("jobs", "more").alias("jobs"))))
+    blocks = reduce(DataFrame.unionByName, blocks)
+    dates = days.select("i", "day")
+    spans = (dates.select(F.col("day").alias("first_day"), "i", F.explode(F.sequence("i", F.lit(days.count()))).alias("last"))
+             .join(dates.select(F.col("i").alias("last"), F.col("day").alias("last_day")), "last")
+             .withColumn("level", F.floor(F.log2(F.col("last") - F.col("i") + 1) + 1e-9).cast("int")))
+    ends = blocks.select((F.col("i") + F.pow(F.lit(2), F.col("level")).cast("long") - 1).alias("last"), "level", F.col("jobs").alias("more"))
+    return (spans.join(blocks, ["i", "level"]).join(ends, ["last", "level"])
+            .select("first_day", "last_day", F.hll_sketch_estimate(F.hll_union("jobs", "more")).alias("approx_jobs")))
+
+
 def failure_class_daily(new_failures: DataFrame) -> DataFrame:
     """Newly collected failures per calendar day of failure and class."""
     return new_failures.groupBy(F.to_date("job_failure_time").alias("day"),

@@ -19,6 +19,7 @@ from jobwatch.plans.settings import (DEFAULT_ALERT_ADDRESS, DEFAULT_AS_OF,
 from jobwatch.session import new_run_folder
 from jobwatch.sources.readers import read_job_sources, read_monitor_state, read_table
 from jobwatch.sources.schemas import FAILURE_LOG, MONITORED_JOBS
+from jobwatch.sources.sinks import write_new_table
 
 
 def pending_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,24 +46,12 @@ def missing_alert_recipients(spark: SparkSession, folder: str) -> DataFrame:
     return al.missing_alert_recipients(state.log, state.jobs)
 
 
-class AlertRun:
-    """The export's log, and folders for what one alert run writes."""
-
-    def __init__(self, spark: SparkSession, folder: str, purpose: str):
-        self.root = new_run_folder(spark, purpose)
-        self.log_path = f"{folder}/failure_log.parquet"
-        self.marked_log_path = f"{self.root}/failure_log"
-        self.outbox_path = f"{self.root}/outbox"
-        self.staging = f"{self.root}/staging"
-
-
 def _alert(spark: SparkSession, folder: str, purpose: str, server_name: str,
-           default_to: str | None, profile: str) -> tuple[AlertRun, DataFrame]:
-    run = AlertRun(spark, folder, purpose)
-    jobs = read_table(spark, folder, "monitored_jobs")
-    outbox = run_alerts(spark, run.log_path, jobs, run.marked_log_path, run.outbox_path,
-                        run.staging, server_name, default_to, profile)
-    return run, outbox
+           default_to: str | None, profile: str) -> tuple[str, DataFrame]:
+    """The folder and the outbox rows of an alert run on the export's log."""
+    root = new_run_folder(spark, purpose)
+    state = read_monitor_state(spark, folder)
+    return root, run_alerts(spark, state.log, state.jobs, f"{root}/outbox", f"{root}/staging", server_name, default_to, profile)
 
 
 def route_alerts(spark: SparkSession, folder: str,
@@ -76,11 +65,14 @@ def route_alerts(spark: SparkSession, folder: str,
 
 def mark_notified(spark: SparkSession, folder: str,
                   server_name: str = DEFAULT_SERVER_NAME) -> DataFrame:
-    """Sent flags of the log after an alert run, written as a new version."""
-    run, _ = _alert(spark, folder, "mark_notified", server_name, None,
-                    DEFAULT_MAIL_PROFILE)
-    return spark.read.schema(FAILURE_LOG).parquet(run.marked_log_path).select(
-        "job_failure_id", "instance_id", "has_email_been_sent_to_operator")
+    """Sent flags of the log after an alert run, written as a new version.
+
+    The version holds ids and flags; the log's texts stay where they are.
+    """
+    root, outbox = _alert(spark, folder, "mark_notified", server_name, None, DEFAULT_MAIL_PROFILE)
+    flags = read_table(spark, folder, "failure_log").select("job_failure_id", "instance_id", "has_email_been_sent_to_operator")
+    write_new_table(al.mark_notified(flags, outbox), f"{root}/sent_flags")
+    return spark.read.parquet(f"{root}/sent_flags").select(*flags.columns)
 
 
 def send_failure_alerts(spark: SparkSession, folder: str,

@@ -12,6 +12,7 @@ from jobwatch.operators import templates as tp
 from jobwatch.operators import timeline as tl
 from jobwatch.plans.monitor import _collect
 from jobwatch.plans.settings import DEFAULT_AS_OF
+from jobwatch.session import new_run_folder
 from jobwatch.sources.readers import read_table
 
 
@@ -178,3 +179,18 @@ def duration_shifts(spark: SparkSession, folder: str) -> DataFrame:
 def message_templates(spark: SparkSession, folder: str) -> DataFrame:
     """Shape of every failure message, with the words that vary masked."""
     return tp.message_templates(_history(spark, folder))
+
+
+def add_failing_jobs(history: DataFrame, path: str) -> None:
+    """Append the daily summaries of new ``history`` to the store at ``path``.
+
+    Only the given rows are read, however long the stored history is.
+    """
+    rn.daily_failing_jobs(history).write.mode("append").parquet(path)
+
+
+def rolling_failing_jobs(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct failing jobs in any span of days, from daily summaries."""
+    path = f"{new_run_folder(spark, 'rolling_failing_jobs')}/failing_jobs"
+    add_failing_jobs(_history(spark, folder), path)
+    return rn.failing_jobs_between(spark.read.parquet(path))

@@ -3,10 +3,10 @@
 Layout under one root folder:
 
 * ``jobs/<id>`` - job dimensions; each sync writes a new one;
-* ``log/<id>`` - failure logs; collection appends to the current one, an
-  alert run writes the marked log as a new one;
+* ``log/<id>`` - the failure log; collection appends to it;
 * ``versions/`` - append-only: which folder is which version of a table;
-* ``outbox/`` - append-only alert mail requests;
+* ``outbox/`` - append-only alert mail requests; a failure named in one is
+  notified, so sent flags are worked out when the log is read;
 * ``rejects/`` - append-only rows that could not be logged;
 * ``staging/`` - materialised rows on their way into an append.
 
@@ -23,6 +23,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobwatch.operators.alerts import mark_notified
 from jobwatch.operators.report import failure_report
 from jobwatch.plans.alerting import run_alerts
 from jobwatch.plans.collection import run_collection
@@ -63,10 +64,15 @@ class MonitorStore:
         row = (table, (self.current(table) or 0) + 1, path.rsplit("/", 1)[1])
         self.spark.createDataFrame([row], _VERSIONS).coalesce(1).write.mode("append").parquet(f"{self.root}/versions")
 
-    def read(self, table: str) -> DataFrame:
-        """The current version with its declared columns."""
+    def stored(self, table: str) -> DataFrame:
+        """The current version as it was written, with its declared columns."""
         return self.spark.read.schema(_SCHEMAS[table]).parquet(self.path(table)).select(*_COLUMNS[table])
 
+    def read(self, table: str) -> DataFrame:
+        """The current version; in the log, failures named in the outbox are marked as sent."""
+        rows = self.stored(table)
+        return mark_notified(rows, self.outbox) if table == "log" else rows
+
     @property
     def outbox(self) -> DataFrame:
         return read_or_empty(self.spark, f"{self.root}/outbox", OUTBOX)
@@ -92,21 +98,18 @@ def run_monitor(store: MonitorStore, sources: JobSources, as_of: datetime, minut
     """Collect failures and send alerts; returns the new outbox rows.
 
     The sync writes the next dimension version; new failures are appended
-    to the current log version; the alert run appends digests to the
-    outbox and writes the marked log as the next version.  Run again on
-    the same inputs, it appends no log or outbox rows: every candidate is
-    logged and nothing is pending.
+    to the log, and digests to the outbox.  Run again on the same inputs, it
+    appends no log or outbox rows: every candidate is logged and nothing is
+    pending.
     """
     spark, staging = store.spark, f"{store.root}/staging"
-    log_path, jobs_out, log_out = store.path("log"), store.new_path("jobs"), store.new_path("log")
+    jobs_out = store.new_path("jobs")
     collected = run_collection(
-        spark, sources, store.read("jobs"), log_path, jobs_out, store.new_path("rejects"),
+        spark, sources, store.read("jobs"), store.path("log"), jobs_out, store.new_path("rejects"),
         staging, as_of, minutes, known_rejects=store.rejects)
     store.record("jobs", jobs_out)
-    alerts = run_alerts(spark, log_path, collected.jobs, log_out, f"{store.root}/outbox", staging,
-                        server_name, default_to, profile)
-    store.record("log", log_out)
-    return alerts
+    return run_alerts(spark, store.stored("log"), collected.jobs, f"{store.root}/outbox", staging,
+                      server_name, default_to, profile)
 
 
 def run_nightly(store: MonitorStore, sources: JobSources, as_of: datetime, minutes: int,

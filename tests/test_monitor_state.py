@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from jobwatch.operators.sequence import restore_sequence
 from jobwatch.plans import alerts, alerting, analytics
 from jobwatch.plans.store import MonitorStore, run_monitor
-from jobwatch.sources.readers import read_backup_manifests, read_job_sources
+from jobwatch.session import checkpointed
+from jobwatch.sources.readers import read_backup_manifests, read_job_sources, read_monitor_state
 from jobwatch.sources.schemas import FAILURE_LOG, MONITORED_JOBS
 
 ARGS = (datetime(2026, 3, 1), 1440, "SQLPRD-0001", "ops@example.net", "P")
@@ -29,11 +30,14 @@ def test_a_run_that_failed_after_queueing_is_repeated_safely(spark, small, tmp_p
     store.seed(spark.createDataFrame([], MONITORED_JOBS), spark.createDataFrame([], FAILURE_LOG))
     sources = read_job_sources(spark, small)
 
-    def broken(df, path):
+    append = alerting.append_rows
+
+    def broken(*args):
+        append(*args)
         raise OSError("made up for the test: storage went away")
 
     with monkeypatch.context() as patch:
-        patch.setattr(alerting, "write_new_table", broken)
+        patch.setattr(alerting, "append_rows", broken)
         with pytest.raises(OSError):
             run_monitor(store, sources, *ARGS)
     queued, rejected = store.outbox.count(), store.rejects.count()
@@ -44,6 +48,26 @@ def test_a_run_that_failed_after_queueing_is_repeated_safely(spark, small, tmp_p
     assert store.read("log").join(sent, "instance_id").where(~F.col("has_email_been_sent_to_operator")).count() == 0
 
 
+def test_alert_runs_write_no_second_log(spark, small, tmp_path):
+    store = MonitorStore(spark, str(tmp_path / "store"))
+    store.seed(*read_monitor_state(spark, small))
+    before = {p: p.stat().st_size for p in (tmp_path / "store" / "log").rglob("*.parquet")}
+    run_monitor(store, read_job_sources(spark, small), *ARGS)
+    after = {p: p.stat().st_size for p in (tmp_path / "store" / "log").rglob("*.parquet")}
+    assert before.items() <= after.items() and len(list((tmp_path / "store" / "log").iterdir())) == 1
+    added = spark.read.parquet(*[str(p) for p in after.keys() - before.keys()])
+    assert added.count() == store.stored("log").count() - read_monitor_state(spark, small).log.count()
+    assert store.read("log").where("NOT has_email_been_sent_to_operator").join(store.read("jobs"), "job_id").count() == 0
+
+
+def test_report_numbers_no_message_texts(spark, small, monkeypatch):
+    from jobwatch.operators import keys
+    kept = []
+    monkeypatch.setattr(keys, "checkpointed", lambda df: kept.append(df.columns) or checkpointed(df))
+    assert alerts.failure_report(spark, small).count() > 0
+    assert kept and not any("message" in column for columns in kept for column in columns)
+
+
 def test_damaged_backups_are_left_out(spark, small):
     m = read_backup_manifests(spark, small)
     key = ["server_id", "database_name"]

@@ -259,7 +259,7 @@ def test_nightly_rerun_adds_no_log_or_outbox_rows(spark, small, tmp_path):
     second = run_nightly(store, sources, *args)
     assert store.read("log").count() == log_rows
     assert store.outbox.count() == outbox_rows
-    assert (store.current("jobs"), store.current("log")) == (3, 3)
+    assert (store.current("jobs"), store.current("log")) == (3, 1)
     assert spark_rows_of(second) == report
 
 
@@ -379,3 +379,22 @@ def test_long_log_chains_across_partitions_match_union_find(spark):
                        sum(ranges.count(r) for r in c)) for c in chains.values())
     assert len([c for c in expected if c[1] == "hot"]) >= 2
     assert got == expected
+
+
+def test_failing_jobs_of_any_span_of_days(spark, small, tmp_path):
+    """Estimates stay within their error, also where days are added later and twice."""
+    from jobwatch.operators.history import decoded_outcomes
+    from jobwatch.operators.runs import failing_jobs_between
+    from jobwatch.plans.analytics import add_failing_jobs
+    from jobwatch.sources.readers import read_table
+    history, path = read_table(spark, small, "job_history"), str(tmp_path / "days")
+    for part in ("run_date < 20260212", "run_date >= 20260212", "run_date = 20260212"):
+        add_failing_jobs(history.where(part), path)
+    jobs = {}
+    for day, job in decoded_outcomes(history.where("run_status = 0")).selectExpr("to_date(run_start)", "job_id_guid").collect():
+        jobs.setdefault(day, set()).add(job)
+    got = {(r["first_day"], r["last_day"]): r["approx_jobs"] for r in failing_jobs_between(spark.read.parquet(path)).collect()}
+    assert len(got) == len(jobs) * (len(jobs) + 1) // 2
+    for (first, last), estimate in got.items():
+        exact = len(set().union(*[found for day, found in jobs.items() if first <= day <= last]))
+        assert abs(estimate - exact) <= max(1, exact * 0.05)
