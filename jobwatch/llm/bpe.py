@@ -15,7 +15,9 @@ tokens.  The ranks (some MB at most) are broadcast.
 from __future__ import annotations
 
 import base64
+import functools
 import os
+import struct
 from collections.abc import Iterator
 from heapq import heappop, heappush
 
@@ -28,8 +30,8 @@ from pyspark.sql import functions as F
 # The published split pattern of the byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Encoded pieces that a worker remembers; longer pieces are encoded anew each time.
-REMEMBERED_PIECES = 400_000
+# Encoded pieces that a worker remembers in each of two halves; longer pieces are encoded anew each time.
+REMEMBERED_PIECES = 150_000
 REMEMBERED_CHARS = 64
 
 
@@ -43,11 +45,25 @@ def default_ranks_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+class _Ranks(dict):
+    """Merge ranks that are told apart by identity, as their broadcast is loaded once in a worker."""
+
+    __hash__ = object.__hash__
+
+    def __eq__(self, other: object) -> bool:
+        return self is other
+
+
 class Encoder(dict):
-    """Maps a piece of text to its packed token ids, remembering short pieces."""
+    """Maps a piece of text to its packed token ids, remembering short pieces.
+
+    Once full, what is remembered becomes the older half.  Pieces that come up
+    again move back, and the others go with the next change.
+    """
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
         super().__init__()
+        self.older: dict[str, bytes] = {}
         self.token_ranks = ranks
         self.longest = max(map(len, ranks), default=0)
         self.pattern = regex.compile(pattern)
@@ -56,9 +72,13 @@ class Encoder(dict):
         return b"".join(map(self.__getitem__, self.pattern.findall(text))) if text else b""
 
     def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self.merge(piece.encode("utf-8", "surrogatepass")), dtype="<u4").tobytes()
+        ids = self.older.get(piece)
+        if ids is None:
+            tokens = self.merge(piece.encode("utf-8", "surrogatepass"))
+            ids = struct.pack(f"<{len(tokens)}I", *tokens)
         if len(piece) <= REMEMBERED_CHARS:
             if len(self) >= REMEMBERED_PIECES:
+                self.older = dict(self)
                 self.clear()
             self[piece] = ids
         return ids
@@ -126,14 +146,20 @@ class Encoder(dict):
         return ids
 
 
+@functools.lru_cache(maxsize=1)
+def _worker_encoder(ranks: _Ranks, pattern: str) -> Encoder:
+    """The encoder of a worker process, which keeps what it has learned from task to task."""
+    return Encoder(ranks, pattern)
+
+
 def encode_text(spark: SparkSession, ranks: dict[bytes, int], text: Column,
                 pattern: str = SPLIT_PATTERN) -> Column:
     """Packed token ids of every text (binary, four bytes for each token)."""
-    shared = spark.sparkContext.broadcast(ranks)
+    shared = spark.sparkContext.broadcast(_Ranks(ranks))
 
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = Encoder(shared.value, pattern)
+        encoder = _worker_encoder(shared.value, pattern)
         for texts in batches:
             yield pd.Series([encoder.encode(t) for t in texts], dtype=object)
 
