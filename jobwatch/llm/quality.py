@@ -24,7 +24,9 @@ from jobwatch.session import checkpointed
 WORD = r"[^\x20\x09-\x0D]+"
 SPACES = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
+# Documents (about) on which rules are timed, and how often each one is.
 SAMPLE_ROWS = 2_000
+TIMINGS = 3
 
 
 def default_rules() -> dict[str, Column]:
@@ -70,8 +72,10 @@ def base_counts(docs: DataFrame) -> DataFrame:
     counted = counted.withColumn("q_at", F.sort_array(F.transform(twice, lambda w: w["i"])))
     # Each window adds the words up to the next repeated window, three at most.
     added = F.transform("q_at", lambda at, i: F.least(F.lit(3), F.coalesce(F.get("q_at", i + 1) - at, F.lit(3))))
-    return (counted.withColumn("n_repeat_words", F.aggregate(added, F.lit(0).cast("long"), lambda total, n: total + n))
-            .drop("q_words", "q_lines", "q_windows", "q_at"))
+    counts = [F.col(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines")]
+    repeated = F.aggregate(added, F.lit(0).cast("long"), lambda total, n: total + n).alias("n_repeat_words")
+    # A filter on generated columns stays above them; one on computed columns would work them out again below.
+    return counted.select(*docs.columns, F.inline(F.array(F.struct(*counts, repeated))))
 
 
 def base_failed() -> Column:
@@ -89,9 +93,13 @@ def order_rules(sample: DataFrame, rules: Mapping[str, Column]) -> list[str]:
     sample = checkpointed(sample).where(~base_failed())
 
     def measure(rule: Column) -> tuple[float, int]:
-        start = time.perf_counter()
-        hits = sample.agg(F.count_if(rule)).first()[0]
-        return time.perf_counter() - start, hits
+        """Least seconds of some runs, and the documents rejected."""
+        seconds = []
+        for _ in range(TIMINGS):
+            start = time.perf_counter()
+            hits = sample.agg(F.count_if(rule)).first()[0]
+            seconds.append(time.perf_counter() - start)
+        return min(seconds), hits
 
     measure(F.lit(True))
     idle = measure(F.lit(True))[0]
@@ -103,8 +111,9 @@ def judge_documents(docs: DataFrame, rules: Mapping[str, Column] | None = None)
     """``doc_id``, the base counts, ``base_failed`` and ``kept`` of every document."""
     rules = rules or default_rules()
     docs = docs.select("doc_id", "text")
+    share = min(1.0, SAMPLE_ROWS / max(docs.count(), 1))
     kept = F.when(base_failed(), False)
-    for name in order_rules(base_counts(docs.limit(SAMPLE_ROWS)), rules):
+    for name in order_rules(base_counts(docs.sample(share, seed=1)), rules):
         kept = kept.when(rules[name], False)
     return base_counts(docs).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                           base_failed().alias("base_failed"), kept.otherwise(True).alias("kept"))
