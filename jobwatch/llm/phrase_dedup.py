@@ -5,7 +5,8 @@ whose words also stand at another place goes, the first occurrence included;
 windows are judged on the input, not on what is left.  Words are runs of
 bytes other than ``\\x20`` and ``\\x09-\\x0D`` and compared as they are.  A
 NULL text has no words.  Rows that repeat a document's id count as one
-document each time that they occur.
+document each time that they occur.  Rows without an id stay whole, and nothing
+is removed because of them.
 
 ``passages`` brings together the pieces of text that may hold equal windows,
 in shards of bounded size.  Each shard confirms the windows that recur, by
@@ -94,5 +95,5 @@ def drop_repeated_phrases(docs: DataFrame) -> DataFrame:
                 rows.append((b" ".join([w for w, o in zip(words, out.tolist(), strict=True) if not o]), len(words), int(out.sum())))
             yield pd.DataFrame(rows, columns=["kept", "n_words", "n_removed"])
 
-    return (docs.join(repeated_words(docs), "doc_id", "left")
+    return (docs.join(repeated_words(docs.where(F.col("doc_id").isNotNull())), "doc_id", "left")
             .select("doc_id", cut("text", "ranges").alias("cut")).select("doc_id", "cut.*"))

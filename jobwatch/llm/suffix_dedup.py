@@ -5,7 +5,8 @@ in a document with a smaller id, or further up in the same document.
 Overlapping strings count, strings never cross documents, and they are
 judged on the input, not on what is left.  A NULL text counts as empty, and
 texts shorter than a string stay as they are.  Rows that repeat a document's
-id count as one document.
+id count as one document.  Rows without an id stay whole, and nothing is
+removed because of them.
 
 ``passages`` brings together the pieces of text that may hold equal strings.
 In each chunk of pieces, equal strings are found on the Burrows-Wheeler
@@ -147,5 +148,5 @@ def drop_repeated_bytes(docs: DataFrame) -> DataFrame:
                 rows.append((data[~out].tobytes(), len(data), int(out.sum()), spans))
             yield pd.DataFrame(rows, columns=["kept", "n_bytes", "n_removed", "n_spans"])
 
-    return (docs.join(repeated_bytes(docs), "doc_id", "left")
+    return (docs.join(repeated_bytes(docs.where(F.col("doc_id").isNotNull())), "doc_id", "left")
             .select("doc_id", cut("text", "ranges").alias("cut")).select("doc_id", "cut.*"))

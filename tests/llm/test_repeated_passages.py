@@ -92,6 +92,18 @@ def test_repeated_rows_count_as_one_document(spark, texts, monkeypatch, partitio
     assert sorted(got) == sorted((doc, expected[doc]) for doc, _ in rows)
 
 
+def test_rows_without_an_id_stay_whole(spark, texts):
+    big = 2 ** 62
+    numbered = {big + i: text for i, text in texts.items()}
+    loose = [texts[i] for i in range(0, len(texts), 9)] + ["only here " * 50]
+    table = spark.createDataFrame([*numbered.items(), *[(None, t) for t in loose]], "doc_id long, text string").repartition(5)
+    for drop, plain in ((drop_repeated_bytes, plain_bytes), (drop_repeated_phrases, plain_words)):
+        rows = drop(table).collect()
+        assert {r["doc_id"]: (bytes(r["kept"]), *tuple(r)[2:]) for r in rows if r["doc_id"] is not None} == plain(numbered)
+        unnumbered = [r for r in rows if r["doc_id"] is None]
+        assert len(unnumbered) == len(loose) and not any(r["n_removed"] for r in unnumbered)
+
+
 def test_documents_of_an_export(spark, data_dir):
     docs = spark.read.parquet(str(data_dir / "sf0.001" / "documents.parquet"))
     texts = {r["doc_id"]: r["text"] for r in docs.collect()}
