@@ -69,6 +69,17 @@ def relocate_files(files: DataFrame, sets: DataFrame, servers: DataFrame) -> Dat
         _target(SECONDARY_EXTENSION).alias("target_path"))
 
 
+def move_clauses(files: DataFrame, sets: DataFrame, servers: DataFrame, quote, secondary_extension: str) -> DataFrame:
+    """``backup_id, moves, broken``: MOVE clauses by FileID, and how many files have no target."""
+    clauses = _file_roles(files, sets, servers).select(
+        "backup_id", "FileID",
+        F.concat(F.lit(", MOVE N'"), quote(F.col("LogicalName")), F.lit("' TO N'"),
+                 quote(_target(secondary_extension)), F.lit("'")).alias("clause"))
+    return clauses.groupBy("backup_id").agg(
+        F.expr("listagg(clause, '') WITHIN GROUP (ORDER BY FileID)").alias("moves"),
+        F.count_if(F.col("clause").isNull()).alias("broken"))
+
+
 def restore_commands(sets: DataFrame, headers: DataFrame, files: DataFrame,
                      servers: DataFrame, verbatim: bool = False) -> DataFrame:
     """One restore command per media file whose top header names a database.
@@ -82,14 +93,7 @@ def restore_commands(sets: DataFrame, headers: DataFrame, files: DataFrame,
     """
     quote = (lambda c: c) if verbatim else quoted_literal
     name = (lambda c: c) if verbatim else bracketed_name
-    target = _target(VERBATIM_SECONDARY_EXTENSION if verbatim else SECONDARY_EXTENSION)
-    clauses = _file_roles(files, sets, servers).select(
-        "backup_id", "FileID",
-        F.concat(F.lit(", MOVE N'"), quote(F.col("LogicalName")), F.lit("' TO N'"),
-                 quote(target), F.lit("'")).alias("clause"))
-    moves = clauses.groupBy("backup_id").agg(
-        F.expr("listagg(clause, '') WITHIN GROUP (ORDER BY FileID)").alias("moves"),
-        F.count_if(F.col("clause").isNull()).alias("broken"))
+    moves = move_clauses(files, sets, servers, quote, VERBATIM_SECONDARY_EXTENSION if verbatim else SECONDARY_EXTENSION)
     databases = backup_database(headers, sets).join(
         sets.select("backup_id", "from_disk"), "backup_id")
     prefix = F.concat(F.lit("RESTORE DATABASE "), name(F.col("database_name")),
@@ -101,6 +105,27 @@ def restore_commands(sets: DataFrame, headers: DataFrame, files: DataFrame,
         "backup_id", "database_name", command.alias("command"))
 
 
+def restore_scripts(steps: DataFrame, files: DataFrame, sets: DataFrame, servers: DataFrame) -> DataFrame:
+    """One command for each step of the databases' restore sequences.
+
+    The first step replaces the database and moves its files; only the last
+    one opens it for use.  As in single commands, a file without a name or
+    directory makes the first command NULL.
+    """
+    database = ["server_id", "database_name"]
+    lengths = steps.groupBy(*database).agg(F.max("step").alias("steps"))
+    first = F.col("step") == 1
+    heads = steps.where(first).select("backup_id").distinct()
+    moves = move_clauses(files.join(heads, "backup_id", "left_semi"), sets, servers, quoted_literal, SECONDARY_EXTENSION)
+    command = F.concat(
+        F.when(F.col("backup_type") == "log", "RESTORE LOG ").otherwise("RESTORE DATABASE "), bracketed_name(F.col("database_name")),
+        F.lit(" FROM DISK = N'"), quoted_literal(F.col("from_disk")), F.lit("' WITH FILE="), F.col("position").cast("string"),
+        F.when(first, ",REPLACE,STATS=2,").otherwise(",STATS=2,"), F.when(F.col("step") == F.col("steps"), "RECOVERY").otherwise("NORECOVERY"),
+        F.when(first, F.coalesce("moves", F.lit(""))).otherwise(""))
+    return (steps.join(lengths, database).join(moves, "backup_id", "left")
+            .select(*database, "step", "backup_id", F.when(~first | F.coalesce(F.col("broken") == 0, F.lit(True)), command).alias("command")))
+
+
 def long_restore_commands(commands: DataFrame, limit: int = 4000) -> DataFrame:
     """Commands longer than ``limit`` characters (code points)."""
     length = F.length(F.col("command"))

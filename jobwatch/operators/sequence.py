@@ -109,3 +109,24 @@ def recovery_exposure(headers: DataFrame, sets: DataFrame, as_of: datetime) -> D
     return (databases.join(ends, _DB, "left")
             .select(*_DB, "recoverable_to",
                     F.timestamp_diff("SECOND", F.col("recoverable_to"), ntz_literal(as_of)).alias("exposure_seconds")))
+
+
+def fleet_restore_estimate(headers: DataFrame, sets: DataFrame, servers: DataFrame) -> DataFrame:
+    """Per server: what restoring all its databases would read, and how long it would take.
+
+    A step is taken to last as long as its backup did.  ``total_seconds`` is
+    for one database after another, ``longest_seconds`` for all at once.
+    """
+    databases = database_headers(headers, sets).select("server_id", F.col("DatabaseName").alias("database_name")).distinct()
+    seconds = F.coalesce(F.timestamp_diff("SECOND", F.col("BackupStartDate"), F.col("BackupFinishDate")), F.lit(0))
+    facts = headers.select("backup_id", F.col("Position").alias("position"), F.coalesce("CompressedBackupSize", F.lit(0)).alias("bytes"),
+                           seconds.alias("seconds"))
+    restores = (restore_sequence(headers, sets).join(facts, ["backup_id", "position"])
+                .groupBy(*_DB).agg(F.sum("bytes").alias("bytes"), F.sum("seconds").alias("seconds")))
+    none = F.lit(0).cast("long")
+    return (databases.join(restores, _DB, "left").groupBy("server_id").agg(
+        F.count(F.lit(1)).alias("databases"), F.count_if(F.col("bytes").isNull()).alias("unrestorable"),
+        F.coalesce(F.sum("bytes"), none).alias("bytes"), F.coalesce(F.sum("seconds"), none).alias("total_seconds"),
+        F.coalesce(F.max("seconds"), none).alias("longest_seconds"))
+        .join(servers.select("server_id", "server_name"), "server_id", "left")
+        .select("server_id", "server_name", "databases", "unrestorable", "bytes", "total_seconds", "longest_seconds"))

@@ -11,6 +11,7 @@ from jobwatch.operators import cheapest as ch
 from jobwatch.operators import restore as rs
 from jobwatch.operators import retention as rt
 from jobwatch.operators.chains import log_chains as chains_of
+from jobwatch.operators.sequence import fleet_restore_estimate as estimate_of
 from jobwatch.operators.sequence import recovery_exposure as exposure_of
 from jobwatch.operators.sequence import restore_sequence as sequence_of
 from jobwatch.plans.settings import DEFAULT_AS_OF
@@ -127,3 +128,15 @@ def removable_backups(spark: SparkSession, folder: str, keep_from: datetime = da
     """Media files that no restore to a moment since ``keep_from`` needs."""
     m = read_backup_manifests(spark, folder)
     return rt.removable_backups(m.headers, m.sets, keep_from)
+
+
+def restore_scripts(spark: SparkSession, folder: str) -> DataFrame:
+    """The commands that restore each database to its latest recoverable point."""
+    m = read_backup_manifests(spark, folder)
+    return rs.restore_scripts(sequence_of(m.headers, m.sets), m.files, m.sets, m.servers)
+
+
+def fleet_restore_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each server would take to restore all its databases."""
+    m = read_backup_manifests(spark, folder)
+    return estimate_of(m.headers, m.sets, m.servers)

@@ -11,6 +11,7 @@ import pytest
 
 from jobwatch.operators.cheapest import cheapest_restore
 from jobwatch.operators.retention import TELLING, removable_backups
+from jobwatch.plans import backups
 from jobwatch.sources import schemas as S
 from jobwatch.sources.readers import read_backup_manifests
 
@@ -176,3 +177,38 @@ def test_removable_backups_of_exported_manifests(spark, request, which):
     keep_from = datetime(2026, 2, 15)
     got = {r["backup_id"]: r["bytes"] for r in removable_backups(manifests.headers, manifests.sets, keep_from).collect()}
     assert got == plain_removable(headers, sets, keep_from)
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_scripts_and_estimates_follow_the_restore_sequences(spark, request, which):
+    folder = request.getfixturevalue(which)
+    manifests = read_backup_manifests(spark, folder)
+    headers = {(r["backup_id"], r["Position"]): r for r in manifests.headers.collect()}
+    single = {r["backup_id"]: r["command"] for r in backups.restore_commands(spark, folder).collect()}
+    steps = defaultdict(list)
+    for r in sorted(backups.restore_sequence(spark, folder).collect(), key=lambda r: r["step"]):
+        steps[r["server_id"], r["database_name"]].append(r)
+    got = {(r["server_id"], r["database_name"], r["step"]): r["command"] for r in backups.restore_scripts(spark, folder).collect()}
+    assert len(got) == sum(map(len, steps.values())) > 0
+    for (server, name), found in steps.items():
+        for r in found:
+            command = got[server, name, r["step"]]
+            kind = "LOG" if r["backup_type"] == "log" else "DATABASE"
+            head = f"RESTORE {kind} [{name.replace(']', ']]')}] FROM DISK = N'{r['from_disk'].replace(chr(39), chr(39) * 2)}' WITH FILE={r['position']},"
+            options = ("REPLACE," if r["step"] == 1 else "") + "STATS=2," + ("" if r["step"] == len(found) else "NO") + "RECOVERY"
+            if r["step"] > 1:
+                assert command == head + options
+            elif command is not None:
+                assert command.startswith(head + options)
+                if r["backup_id"] in single:  # the same files move in the command for this file alone
+                    assert command[len(head + options):] == single[r["backup_id"]].split("STATS=2,RECOVERY", 1)[1]
+    expected = {}
+    for key in databases([r.asDict() for r in headers.values()], {r["backup_id"]: r["server_id"] for r in manifests.sets.collect()}):
+        used = [headers[r["backup_id"], r["position"]] for r in steps.get(key, [])]
+        seconds = sum(int((h["BackupFinishDate"] - h["BackupStartDate"]).total_seconds()) for h in used
+                      if None not in (h["BackupFinishDate"], h["BackupStartDate"]))
+        total = expected.setdefault(key[0], [0, 0, 0, 0, 0])
+        for i, value in enumerate((1, not used, sum(h["CompressedBackupSize"] or 0 for h in used), seconds)):
+            total[i] += value
+        total[4] = max(total[4], seconds)
+    assert {r["server_id"]: list(r)[2:] for r in backups.fleet_restore_estimate(spark, folder).collect()} == expected
