@@ -398,3 +398,12 @@ def test_failing_jobs_of_any_span_of_days(spark, small, tmp_path):
     for (first, last), estimate in got.items():
         exact = len(set().union(*[found for day, found in jobs.items() if first <= day <= last]))
         assert abs(estimate - exact) <= max(1, exact * 0.05)
+
+
+def test_daily_classes_count_the_collected_failures(spark, small):
+    from collections import Counter
+    from jobwatch.plans.analytics import failure_class_daily
+    from jobwatch.plans.monitor import collect_failures
+    collected = collect_failures(spark, small, minutes=43200).select("job_failure_time", "failure_class").collect()
+    expected = Counter((r["job_failure_time"].date(), r["failure_class"]) for r in collected)
+    assert {(r["day"], r["failure_class"]): r["failures"] for r in failure_class_daily(spark, small).collect()} == expected

@@ -212,3 +212,17 @@ def test_scripts_and_estimates_follow_the_restore_sequences(spark, request, whic
             total[i] += value
         total[4] = max(total[4], seconds)
     assert {r["server_id"]: list(r)[2:] for r in backups.fleet_restore_estimate(spark, folder).collect()} == expected
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_exposure_is_the_age_of_the_last_restorable_point(spark, request, which):
+    folder, as_of = request.getfixturevalue(which), datetime(2026, 3, 1)
+    manifests = read_backup_manifests(spark, folder)
+    finished = {(r["backup_id"], r["Position"]): r["BackupFinishDate"] for r in manifests.headers.collect()}
+    last = {}
+    for r in sorted(backups.restore_sequence(spark, folder).collect(), key=lambda r: r["step"]):
+        last[r["server_id"], r["database_name"]] = finished[r["backup_id"], r["position"]]
+    got = {tuple(r)[:2]: tuple(r)[2:] for r in backups.recovery_exposure(spark, folder, as_of).collect()}
+    sets = {r["backup_id"]: r["server_id"] for r in manifests.sets.collect()}
+    assert got == {key: (last.get(key), last.get(key) and int((as_of - last[key]).total_seconds()))
+                   for key in databases([r.asDict() for r in manifests.headers.collect()], sets)}
