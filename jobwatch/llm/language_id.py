@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BUCKETS = 1 << 16
-CHUNK_CHARS = 1_000_000
+CHUNK_CHARS = 250_000
 UNDETERMINED = "und"
 
 

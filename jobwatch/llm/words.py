@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 # A chunk's working arrays take some 60 bytes for each byte of text.
-CHUNK_BYTES = 1_000_000
+CHUNK_BYTES = 250_000
 
 IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
