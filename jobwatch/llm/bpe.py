@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Encoded pieces that a worker remembers in each of two halves; longer pieces are encoded anew each time.
-REMEMBERED_PIECES = 150_000
+REMEMBERED_PIECES = 250_000
 REMEMBERED_CHARS = 64
 
 
@@ -92,58 +92,70 @@ class Encoder(dict):
         rank_of, n, longest = self.token_ranks.get, len(piece), self.longest
         if (whole := rank_of(piece)) is not None:
             return [whole]
-        after, before = list(range(1, n + 2)), list(range(-1, n))
+        after, before, ids = list(range(1, n + 2)), list(range(-1, n)), [None] * n
         # Rank of the token starting at each byte joined with the one after it.
         pair = [rank_of(piece[i:i + 2]) for i in range(n - 1)]
         pair.append(None)
         buckets: dict[int, list[int]] = {}  # rank -> heap of positions
+        groups, members = 0, {}  # bits of groups of 256 ranks with entries; group -> bits of those ranks
         for i, rank in enumerate(pair):
-            if rank is not None:
-                if rank in buckets:
-                    buckets[rank].append(i)
+            if rank in buckets:
+                buckets[rank].append(i)
+            elif rank is not None:
+                buckets[rank] = [i]
+                group = rank >> 8
+                if group in members:
+                    members[group] |= 1 << (rank & 255)
                 else:
-                    buckets[rank] = [i]
-        groups, members = 0, {}  # bits of groups of 256 ranks with entries; group -> bits of those ranks
-        for rank in buckets:
-            group = rank >> 8
-            members[group] = members.get(group, 0) | 1 << (rank & 255)
-            groups |= 1 << group
+                    members[group] = 1 << (rank & 255)
+                    groups |= 1 << group
         while groups:
-            group = (groups & -groups).bit_length() - 1
+            lowest = groups & -groups
+            group = lowest.bit_length() - 1
             bits = members[group]
-            rank = group << 8 | (bits & -bits).bit_length() - 1
-            bucket = buckets[rank]
-            i = heappop(bucket)
+            bit = bits & -bits
+            merged = group << 8 | bit.bit_length() - 1
+            bucket = buckets[merged]
+            i = heappop(bucket) if len(bucket) > 1 else bucket.pop()
             if not bucket:
-                del buckets[rank]
-                members[group] = bits = bits & bits - 1
-                if not bits:
-                    groups &= groups - 1
-            if pair[i] != rank:
+                del buckets[merged]
+                if bits == bit:
+                    del members[group]
+                    groups ^= lowest
+                else:
+                    members[group] = bits ^ bit
+            if pair[i] != merged:
                 continue
+            # A token's id is the rank of the pair that it was merged from.
+            ids[i] = merged
             gone = after[i]
             end = after[i] = after[gone]
-            before[end], pair[gone] = i, None
-            start = before[i]
-            for left, right in ((i, after[end] if end < n else 0), (start, end)):
-                if left < 0:
-                    continue
-                rank = rank_of(piece[left:right]) if left < right <= left + longest else None
-                pair[left] = rank
-                if rank is None:
-                    continue
-                if rank in buckets:
-                    heappush(buckets[rank], left)
-                else:
-                    buckets[rank] = [left]
-                    group = rank >> 8
-                    members[group] = members.get(group, 0) | 1 << (rank & 255)
-                    groups |= 1 << group
-        ids, i = [], 0
+            start = before[end] = i
+            pair[gone] = pair[i] = None
+            right = after[end] if end < n else 0
+            while True:
+                # First the new token with the next one, then the one before it with the new token.
+                if start < right <= start + longest and (rank := rank_of(piece[start:right])) is not None:
+                    pair[start] = rank
+                    if rank in buckets:
+                        heappush(buckets[rank], start)
+                    else:
+                        buckets[rank] = [start]
+                        group = rank >> 8
+                        if group in members:
+                            members[group] |= 1 << (rank & 255)
+                        else:
+                            members[group] = 1 << (rank & 255)
+                            groups |= 1 << group
+                if start < i or not i:
+                    break
+                start, right = before[i], end
+                pair[start] = None
+        found, i = [], 0
         while i < n:
-            ids.append(rank_of(piece[i:after[i]]))
+            found.append(rank_of(piece[i:i + 1]) if ids[i] is None else ids[i])
             i = after[i]
-        return ids
+        return found
 
 
 @functools.lru_cache(maxsize=1)
