@@ -1,36 +1,30 @@
-"""Remove lines that are nearly the same as an earlier line.
+"""Link lines that are nearly the same, and remove those that repeat earlier ones.
 
 A line's words form a set.  Two lines match if their sets' Jaccard
-similarity is at least ``similarity``, and a line is removed if some
-earlier line matches it: one of a smaller document id, or one further up in
-the same document.  Lines are judged on the input, not on what is left, so
+similarity is at least ``similarity``.  Lines with equal sets make up one
+class, and every two classes that match are linked.  A line is repeated if
+some earlier line matches it: one of a smaller document id, or one further up
+in the same document.  Lines are judged on the input, not on what is left, so
 the result does not depend on the order of the work.  Every line with a word
 counts; a larger ``min_words`` leaves lines of fewer different words alone.
 
-The join is exact:
+The join is exact and finds every link:
 
 * Words are put in order of rarity, from a table of counts of all words
   hashed into a fixed number of buckets.  The order only has to be the
   same everywhere, so shared buckets cost time, never matches.
 * Prefix filter: two similar lines share a word among their first few, so
-  only those words are joined on.  A word that occurs once in the corpus
-  is not even sent.
+  only those words are joined on, and even fewer of the shorter line.  A word
+  that occurs once in the corpus is not even sent.
 * Length and positional filters drop pairs that cannot reach the
   similarity given their sizes and the places of the shared word.  So does
-  a 128-bit parity signature: two sets differ in at least as many words as
+  a 64-bit parity signature: two sets differ in at least as many words as
   their signatures differ in bits.
 * The word sets of the remaining pairs are compared in full.
 
-Equal lines are folded into one before the join; a line with any number of
-copies costs one row there.  Lines are known by 64-bit hashes of their word
-sets.  Sets so small that one word more or less is too great a difference match
-equal ones only, so folding settles them and they stay out of the join.
-
-A line goes once it has one earlier match, so every line is first compared with
-a few others that agree with it in some minimum hashes: the earliest such line
-and the most frequent one for each of ``BANDS`` groups of hashes.  That settles
-nearly all variants of a much-edited passage without pairing them with each
-other, and the prefix join only looks for matches of lines that are still open.
+A class costs one row in the join, with any number of copies.  Classes are
+known by 64-bit hashes of their word sets.  Sets so small that one word more or
+less is too great a difference match equal ones only, so they stay out of it.
 
 Defined results: a document whose lines all go is dropped, since all of it
 stands in earlier ones.  Documents with a NULL or empty text have no lines
@@ -46,12 +40,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobwatch.llm.key_filter import build_filter, passes
 from jobwatch.llm.words import expand, find_words, mix, range_hashes, text_chunks, word_hashes
-from jobwatch.session import checkpointed, new_run_folder
+from jobwatch.session import new_run_folder
 
 COUNT_BITS = 22
 # Counts travel in blocks of this many bits of buckets.
@@ -60,8 +54,8 @@ BLOCK_BITS = 16
 MOST_COUNTED = (1 << 32) - 1
 MIN_WORDS = 1
 SIMILARITY = 0.8
-# Groups of minimum hashes by which a line first meets others, and hashes in each.
-BANDS, BAND_HASHES = 4, 3
+# The join compares this many leading bits of a word: its rarity and a part of its hash.
+JOINED_BITS = 40
 
 
 def count_words(docs: DataFrame) -> np.ndarray:
@@ -142,16 +136,6 @@ def _prefix_length(size: np.ndarray, similarity: float) -> np.ndarray:
     return size - np.ceil(size * similarity - 1e-9).astype(np.int64) + 1
 
 
-def _bands(mixed: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """``BANDS`` hashes of each word set; similar sets agree in most of them."""
-    edges = np.stack([begins, ends], axis=1).ravel()
-    found = np.zeros((len(begins), BANDS), dtype=np.uint64)
-    for i in range(BANDS * BAND_HASHES):
-        values = np.append(mix(mixed + np.uint64(i + 1)), np.uint64(0))
-        found[:, i // BAND_HASHES] = mix(found[:, i // BAND_HASHES] + np.minimum.reduceat(values, edges)[::2] + np.uint64(i))
-    return found
-
-
 def _lists(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
     """``values[start:start + length]`` for each pair, as one Arrow list column."""
     offsets = np.concatenate([[0], np.cumsum(lengths)])
@@ -159,12 +143,11 @@ def _lists(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Ar
 
 
 def find_lines(docs: DataFrame, rarity, min_words: int, similarity: float) -> DataFrame:
-    """``(doc_id, line, key, size, low, high, bands, skip, words)`` of every line that is long enough.
+    """``(doc_id, line, key, size, signature, skip, words)`` of every line that is long enough.
 
-    ``low`` and ``high`` are the line's signature: each word flips one of 128 bits.
-    ``words`` is the prefix to join on, without its first
-    ``skip`` words that occur only once.  It is NULL for all but one of the
-    equal lines of a chunk.
+    Each word flips one of the 64 bits of ``signature``.  ``words`` is the
+    prefix to join on, without its first ``skip`` words that occur only once.
+    It is NULL for all but one of the equal lines of a chunk.
     """
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -174,11 +157,7 @@ def find_lines(docs: DataFrame, rarity, min_words: int, similarity: float) -> Da
                 if not len(row):
                     continue
                 size = ends - begins
-                mixed = mix(words)
-                flip = np.uint64(1) << (mixed & np.uint64(63))
-                upper = mixed & np.uint64(64) > 0
-                low, high = (np.concatenate([[np.uint64(0)], np.bitwise_xor.accumulate(np.where(half, flip, np.uint64(0)))])
-                             for half in (~upper, upper))
+                flips = np.bitwise_xor.accumulate(np.append(np.uint64(0), np.uint64(1) << (mix(words) & np.uint64(63))))
                 seen = np.ones(len(keys), dtype=bool)
                 seen[np.unique(keys, return_index=True)[1]] = False
                 single = np.concatenate([[0], np.cumsum(words >> np.uint64(56) == 1)])
@@ -186,42 +165,15 @@ def find_lines(docs: DataFrame, rarity, min_words: int, similarity: float) -> Da
                 skip = single[begins + lengths] - single[begins]
                 lengths -= skip
                 offsets = pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32(), mask=np.append(seen, False))
-                prefix = pa.ListArray.from_arrays(offsets, pa.array(words[expand(begins + skip, lengths)].view(np.int64)))
-                bands = pa.FixedSizeListArray.from_arrays(pa.array(_bands(mixed, begins, ends).view(np.int64).ravel()), BANDS)
+                prefix = words[expand(begins + skip, lengths)] >> np.uint64(64 - JOINED_BITS)
                 yield pa.RecordBatch.from_arrays(
                     [ids.take(pa.array(row + first)), pa.array(number, pa.int32()), pa.array(keys.view(np.int64)),
-                     pa.array(size, pa.int32()), *[pa.array((x[ends] ^ x[begins]).view(np.int64)) for x in (low, high)],
-                     bands.cast(pa.list_(pa.int64())), pa.array(skip, pa.int32()), prefix],
-                    names=["doc_id", "line", "key", "size", "low", "high", "bands", "skip", "words"])
+                     pa.array(size, pa.int32()), pa.array((flips[ends] ^ flips[begins]).view(np.int64)), pa.array(skip, pa.int32()),
+                     pa.ListArray.from_arrays(offsets, pa.array(prefix.view(np.int64)))],
+                    names=["doc_id", "line", "key", "size", "signature", "skip", "words"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        lines, "doc_id long, line int, key long, size int, low long, high long, bands array<long>, skip int, words array<long>")
-
-
-def fold_lines(lines: DataFrame) -> DataFrame:
-    """One row for each ``key``: an ``id``, its first place (``doc_id``, ``line``) and how often it occurs (``n``)."""
-    columns = ["size", "low", "high", "bands", "skip", "words"]
-    return checkpointed(lines.groupBy("key")
-                        .agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count(F.lit(1)).alias("n"),
-                             *[F.max(c).alias(c) for c in columns])
-                        .select(F.monotonically_increasing_id().alias("id"), "key", "first.*", "n", *columns))
-
-
-def comparable(kinds: DataFrame, similarity: float) -> DataFrame:
-    """Lines that a different word set can match: at best, one that has a word more."""
-    return kinds.where(F.col("size") >= (F.col("size") + 1) * similarity - 1e-9)
-
-
-def _shared(similarity: float) -> Column:
-    """Words that sets of ``size_a`` and ``size_b`` words share at least if they are similar."""
-    return F.ceil((F.col("size_a") + F.col("size_b")) * similarity / (1 + similarity) - 1e-9)
-
-
-def _may_match(similarity: float, signature: list[str]) -> Column:
-    """Whether sizes and signatures of ``a`` and ``b`` allow for the similarity."""
-    differing = sum(F.bit_count(F.col(f"{part}_a").bitwiseXOR(F.col(f"{part}_b"))) for part in signature)
-    return ((differing <= F.col("size_a") + F.col("size_b") - 2 * _shared(similarity))
-            & (F.least("size_a", "size_b") >= F.greatest("size_a", "size_b") * similarity - 1e-9))
+        lines, "doc_id long, line int, key long, size int, signature long, skip int, words array<long>")
 
 
 def _stored(rows: DataFrame) -> DataFrame:
@@ -235,107 +187,76 @@ def _side(rows: DataFrame, on: str, side: str) -> DataFrame:
     return rows.select(on, *[F.col(c).alias(f"{c}_{side}") for c in rows.columns if c != on])
 
 
-def early_pairs(kinds: DataFrame, similarity: float) -> DataFrame:
-    """Pairs ``(a, b)`` of ids: each line with two others of each of its bands.
-
-    ``b`` is a line of the band's earliest document, or the band's most frequent
-    line: most variants of a passage are closer to its usual wording than to each other.
-    """
-    bands = kinds.select(F.explode("bands").alias("band"), "id", "doc_id", "n", "size", "low").repartition("band")
-    line = F.struct("id", "size", "low")
-    hubs = (bands.groupBy("band").agg(F.min_by(line, F.struct("doc_id", "id")).alias("earliest"),
-                                      F.max_by(line, F.struct("n", -F.col("id"))).alias("usual"), F.count(F.lit(1)).alias("lines"))
-            .where("lines > 1").select("band", F.explode(F.array("earliest", "usual")).alias("b")).select("band", "b.*"))
-    return _stored(_side(bands.select("band", "id", "size", "low"), "band", "a").join(_side(hubs, "band", "b"), "band")
-                   .where((F.col("id_a") != F.col("id_b")) & _may_match(similarity, ["low"]))
-                   .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct())
-
-
-def candidate_pairs(kinds: DataFrame, settled: DataFrame, similarity: float) -> DataFrame:
-    """Pairs ``(a, b)`` of ids that share a prefix word and may match.
+def candidate_pairs(lines: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``(a, b)`` of keys that share a prefix word and may match, each pair once.
 
-    ``a`` is never one of ``settled``, and ``b`` stands in the same document or
-    an earlier one.  Both sides of the join read one shuffle.
+    ``a`` has no more words than ``b``.  Both sides of the join read one shuffle.
     """
-    words = (kinds.join(settled.withColumn("settled", F.lit(1)), "id", "left")
-             .select("id", "doc_id", "low", "high", "skip", F.shiftleft(F.col("size").cast("long"), 32).alias("sized"),
-                     F.coalesce("settled", F.lit(0)).alias("settled"), F.posexplode("words").alias("place", "word"))
-             .select("word", "id", "doc_id", "low", "high",
-                     (F.col("sized") + (F.col("place") + F.col("skip")) * 2 + F.col("settled")).alias("packed")))
-    pairs = _side(words, "word", "a").join(_side(words, "word", "b"), "word").where(
-        F.when(F.col("packed_a") % 2 == 0, F.col("doc_id_a") >= F.col("doc_id_b")) & (F.col("id_a") != F.col("id_b")))
-    pairs = pairs.select("*", *[e for s in "ab" for e in (
-        F.shiftright(f"packed_{s}", 32).alias(f"size_{s}"),
-        F.shiftright(F.col(f"packed_{s}").bitwiseAND(F.lit((1 << 32) - 1)), 1).alias(f"place_{s}"))])
-    ahead = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
-    in_reach = ahead + F.least("place_a", "place_b") >= _shared(similarity)
-    return _stored(pairs.where(_may_match(similarity, ["low", "high"]) & in_reach)
-                   .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct())
-
-
-def matching_lines(docs: DataFrame, kinds: DataFrame, pairs: DataFrame, rarity, min_words: int, similarity: float) -> DataFrame:
-    """``id`` of the later line of every one of ``pairs`` whose word sets match."""
-    needed = checkpointed(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(kinds, "id")
-                          .select("id", "key", F.struct("doc_id", "line").alias("place")))
-    wanted = pairs.sparkSession.sparkContext.broadcast(build_filter(needed.select("key")))
+    # At best, a line matches one that has a word more.
+    classes = (lines.where(F.col("words").isNotNull() & (F.col("size") >= (F.col("size") + 1) * similarity - 1e-9))
+               .select("key", "size", "signature", "skip", "words").repartition("key").dropDuplicates(["key"]))
+    words = (classes.select("key", "signature", "size", "skip", F.posexplode("words").alias("place", "word"))
+             .select("word", "key", "signature", (F.shiftleft(F.col("size").cast("long"), 32) + F.col("place") + F.col("skip")).alias("packed")))
+    pairs = _side(words, "word", "a").join(_side(words, "word", "b"), "word")
+    (size_a, place_a), (size_b, place_b) = ((F.shiftright(f"packed_{s}", 32), F.col(f"packed_{s}").bitwiseAND(F.lit((1 << 32) - 1)))
+                                            for s in "ab")
+    shared = F.ceil((size_a + size_b) * (similarity / (1 + similarity)) - 1e-9)
+    return _stored(pairs.where(
+        ((size_a < size_b) | ((size_a == size_b) & (F.col("key_a") < F.col("key_b"))))
+        & (size_a >= size_b * similarity - 1e-9)
+        # From the first word that they share, both lines go on for at least as many words as they must share.
+        & (place_a <= size_a - shared) & (place_b <= size_b - shared)
+        & (F.bit_count(F.col("signature_a").bitwiseXOR(F.col("signature_b"))) <= size_a + size_b - 2 * shared))
+        .select(F.col("key_a").alias("a"), F.col("key_b").alias("b")).distinct())
+
+
+def matching_pairs(docs: DataFrame, pairs: DataFrame, rarity, min_words: int, similarity: float) -> DataFrame:
+    """Those of the ``pairs`` of keys whose word sets match."""
+    wanted = pairs.sparkSession.sparkContext.broadcast(build_filter(pairs.select(F.explode(F.array("a", "b")).alias("key"))))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, _, data, offsets in text_chunks(batch.column(0)):
                 _, _, keys, words, begins, ends = line_words(data, offsets, rarity.value, min_words)
                 keys, one = np.unique(keys, return_index=True)
-                one = one[passes(wanted.value, keys)]
-                keys = keys[passes(wanted.value, keys)]
+                found = passes(wanted.value, keys)
+                keys, one = keys[found], one[found]
                 yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), _lists(words, begins[one], (ends - begins)[one])],
                                                  names=["key", "words"])
 
-    sets_of = checkpointed(docs.select("text").mapInArrow(sets, "key long, words array<long>")
-                           .groupBy("key").agg(F.max("words").alias("words")).join(needed, "key"))
-
-    @F.pandas_udf("boolean")
-    def match(x: pd.Series, y: pd.Series) -> pd.Series:
-        common = np.array([len(np.intersect1d(p, q, assume_unique=True)) for p, q in zip(x, y, strict=True)])
-        sizes = np.array([len(p) + len(q) for p, q in zip(x, y, strict=True)])
-        return pd.Series(common >= similarity * (sizes - common) - 1e-9)
-
-    a, b = (sets_of.select(F.col("id").alias(side), F.col("words").alias(f"words_{side}"), F.col("place").alias(f"place_{side}"))
-            for side in "ab")
-    return _stored(pairs.join(a, "a").join(b, "b").where(match("words_a", "words_b"))
-                   .select(F.when(F.col("place_a") > F.col("place_b"), F.col("a")).otherwise(F.col("b")).alias("id")).distinct())
+    sets_of = _stored(docs.select("text").mapInArrow(sets, "key long, words array<long>").repartition("key").dropDuplicates(["key"]))
+    a, b = (sets_of.select(F.col("key").alias(side), F.col("words").alias(f"words_{side}")) for side in "ab")
+    common = F.size(F.array_intersect("words_a", "words_b"))
+    return _stored(pairs.join(a, "a").join(b, "b")
+                   .where(common >= similarity * (F.size("words_a") + F.size("words_b") - common) - 1e-9).select("a", "b"))
 
 
-def line_places(docs: DataFrame, keys: DataFrame, rarity, min_words: int) -> DataFrame:
-    """``(doc_id, line, key)`` of the lines whose key is one of ``keys``, and of a few others."""
-    wanted = docs.sparkSession.sparkContext.broadcast(build_filter(keys))
-
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, _, data, offsets in text_chunks(batch.column(1)):
-                row, number, keys, *_ = line_words(data, offsets, rarity.value, min_words)
-                found = passes(wanted.value, keys)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(row[found] + first)), pa.array(number[found], pa.int32()),
-                     pa.array(keys[found].view(np.int64))], names=["doc_id", "line", "key"])
+def linked_lines(docs: DataFrame, min_words: int = MIN_WORDS, similarity: float = SIMILARITY) -> DataFrame:
+    """``(doc_id, line, class_id, n_links, repeated)`` of every line with enough words; ``line`` counts from 0.
 
-    return docs.select("doc_id", "text").mapInArrow(places, "doc_id long, line int, key long")
+    ``class_id`` is the same for lines of equal word sets, ``n_links`` says how many
+    other classes match the line, and ``repeated`` whether an earlier line does.
+    """
+    docs = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
+    rarity = docs.sparkSession.sparkContext.broadcast(count_words(docs))
+    lines = _stored(find_lines(docs, rarity, min_words, similarity))
+    pairs = matching_pairs(docs, candidate_pairs(lines, similarity), rarity, min_words, similarity)
+    place = F.struct("doc_id", "line")
+    classes = lines.groupBy("key").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
+    both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    links = (both.join(classes.select(F.col("key").alias("b"), "first"), "b")
+             .groupBy(F.col("a").alias("key")).agg(F.count(F.lit(1)).alias("n_links"), F.min("first").alias("linked")))
+    # Lines that stand alone need no row here.
+    known = _stored(classes.join(links, "key", "left").where((F.col("n") > 1) | F.col("n_links").isNotNull())
+                    .select("key", "n_links", F.least("first", "linked").alias("earliest")))
+    return (lines.select("doc_id", "line", "key").join(known, "key", "left")
+            .select("doc_id", "line", F.col("key").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"),
+                    F.coalesce(place > F.col("earliest"), F.lit(False)).alias("repeated")))
 
 
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, similarity: float = SIMILARITY) -> DataFrame:
     """``(doc_id, line)`` of every line that an earlier one matches; ``line`` counts from 0."""
-    docs = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
-    rarity = docs.sparkSession.sparkContext.broadcast(count_words(docs))
-    kinds = fold_lines(find_lines(docs, rarity, min_words, similarity))
-    open_kinds = comparable(kinds, similarity)
-    settled = matching_lines(docs, open_kinds, early_pairs(open_kinds, similarity), rarity, min_words, similarity)
-    late = matching_lines(docs, open_kinds, candidate_pairs(open_kinds, settled, similarity), rarity, min_words, similarity)
-    matched = settled.unionByName(late).distinct().withColumn("matched", F.lit(True))
-    # All places of a matched line go, and all but the first of any other.
-    known = checkpointed(kinds.select("id", "key", "n", F.struct("doc_id", "line").alias("first")).join(matched, "id", "left")
-                         .where((F.col("n") > 1) | F.col("matched"))
-                         .select("key", F.when(F.col("matched").isNull(), F.col("first")).alias("first")))
-    return (line_places(docs, known.select("key"), rarity, min_words).join(known, "key")
-            .where(F.col("first").isNull() | (F.struct("doc_id", "line") > F.col("first")))
-            .select("doc_id", "line").distinct())
+    return linked_lines(docs, min_words, similarity).where("repeated").select("doc_id", "line").distinct()
 
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, similarity: float = SIMILARITY) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from jobwatch.llm import bpe
 from jobwatch.llm.language_id import fit_languages, predict_language
-from jobwatch.llm.line_dedup import repeated_lines
+from jobwatch.llm.line_dedup import linked_lines
 from jobwatch.llm.mixing import estimated_tokens, mix_documents
 from jobwatch.llm.phrase_dedup import drop_repeated_phrases
 from jobwatch.llm.quality import judge_documents
@@ -101,8 +101,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_document_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of the documents that nearly repeats an earlier one."""
-    return repeated_lines(documents(spark, folder))
+    """Every line of the documents: its class, how many other classes nearly equal it, and whether it repeats an earlier line."""
+    return linked_lines(documents(spark, folder))
 
 
 def documents_without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from jobwatch.llm.line_dedup import drop_repeated_lines, repeated_lines
+from jobwatch.llm.line_dedup import drop_repeated_lines, linked_lines, repeated_lines
 
 
 def plain_repeats(docs: dict[int, str | None], min_words: int = 1, similarity: float = 0.8) -> set[tuple[int, int]]:
@@ -45,6 +45,20 @@ def test_lines_match_a_comparison_of_all_pairs(spark, similarity):
     assert got == plain_repeats(docs, similarity=similarity)
 
 
+def test_every_link_between_different_lines_is_found(spark):
+    # Made up for the test: variants of one line that all match each other, copies of them, and a chain of lines.
+    passage = [f"w{i}" for i in range(40)]
+    texts = [" ".join([*passage[:i], f"edit{i}", *passage[i + 1:]]) for i in range(0, 40, 2)]
+    texts += texts[:5] + [" ".join(f"c{i}" for i in range(start, start + 20)) for start in range(0, 12, 2)]
+    sets = [frozenset(text.split()) for text in texts]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    rows = {r["doc_id"]: r for r in linked_lines(docs).collect()}
+    assert {i: r["n_links"] for i, r in rows.items()} == {
+        i: sum(len(x & y) >= 0.8 * len(x | y) for y in set(sets) - {x}) for i, x in enumerate(sets)}
+    assert len({(r["class_id"], sets[i]) for i, r in rows.items()}) == len({r["class_id"] for r in rows.values()}) == len(set(sets))
+    assert {(i, 0) for i, r in rows.items() if r["repeated"]} == plain_repeats(dict(enumerate(texts)))
+
+
 def test_documents_of_an_export(spark, data_dir):
     docs = spark.read.parquet(str(data_dir / "sf0.001" / "documents.parquet"))
     texts = {r["doc_id"]: r["text"] for r in docs.collect()}
