@@ -10,6 +10,9 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,10 +21,11 @@ from jobwatch.functions.text import guid_key
 from jobwatch.operators.history import decoded_outcomes
 from jobwatch.operators.keys import range_tagged, running_aggregates
 from jobwatch.operators.timeline import FAILED, HOUR, exact_medians
+from jobwatch.session import checkpointed
 
 DAY = 86400
-# Jobs of one hour that a task of the cascade join takes at a time.
-JOBS_PER_PART = 500
+# A group of the cascade search compares about the square of this many jobs that fail close together.
+JOBS_PER_PART = 2000
 
 
 def failure_cascades(history: DataFrame, within_seconds: int = HOUR, min_followed: int = 3) -> DataFrame:
@@ -36,31 +40,73 @@ def failure_cascades(history: DataFrame, within_seconds: int = HOUR, min_followe
     or in the next one.  In the own bucket, only the other job's last
     failure matters, and in the next one only its first.  So each job
     sends one row for each bucket, however often it failed there.
+
+    An outage makes many jobs fail together, and nearly all pairs of them stay
+    below ``min_followed``.  First and next jobs are therefore dealt into
+    blocks, and each two blocks meet in one group.  It sees all there is about
+    its pairs and counts them on the spot, so that only results leave it.
     """
     failed = decoded_outcomes(history.where(F.col("run_status") == FAILED)).select(
         "job_id_guid", epoch_seconds(F.col("run_end")).alias("t"))
-    seconds = (failed.groupBy("job_id_guid", "t").agg(F.count(F.lit(1)).alias("n"))
-               .withColumn("b", F.floor(F.col("t") / within_seconds)))
+    seconds = checkpointed(failed.where(F.col("job_id_guid").isNotNull()).groupBy("job_id_guid", "t").agg(F.count(F.lit(1)).alias("n"))
+                           .withColumn("b", F.floor(F.col("t") / within_seconds)))
     totals = (seconds.groupBy("job_id_guid").agg(F.sum("n").alias("failures"))
-              .where(F.col("failures") >= min_followed).withColumnRenamed("job_id_guid", "first_job"))
-    first = (seconds.groupBy(F.col("job_id_guid").alias("first_job"), "b")
-             .agg(F.collect_list(F.struct("t", "n")).alias("times")).join(totals, "first_job"))
-    ends = seconds.groupBy("job_id_guid", "b").agg(F.min("t").alias("soonest"), F.max("t").alias("latest"))
-    none = F.lit(None).cast("long")
-    following = (ends.select(F.col("job_id_guid").alias("next_job"), "b", "latest", none.alias("soonest"))
-                 .unionByName(ends.select(F.col("job_id_guid").alias("next_job"), (F.col("b") - 1).alias("b"),
-                                          none.alias("latest"), "soonest"))
-                 .groupBy("next_job", "b").agg(F.max("latest").alias("latest"), F.max("soonest").alias("soonest")))
-    # An outage makes many jobs fail in one bucket; its first jobs are dealt over several tasks.
-    parts = first.groupBy("b").agg(F.ceil(F.count(F.lit(1)) / JOBS_PER_PART).alias("parts"))
-    first = first.join(parts, "b").withColumn("part", F.pmod(F.xxhash64("first_job"), F.col("parts"))).drop("parts")
-    following = following.join(parts, "b").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
-    follows = F.aggregate("times", F.lit(0).cast("long"), lambda total, x: total + F.when(
-        (x["t"] < F.col("latest")) | (x["t"] + within_seconds >= F.col("soonest")), x["n"]).otherwise(0))
-    return (first.join(following, ["b", "part"]).where(F.col("first_job") != F.col("next_job"))
-            .groupBy("first_job", "next_job").agg(F.sum(follows).alias("followed"), F.first("failures").alias("failures"))
-            .where(F.col("followed") >= min_followed)
-            .select("first_job", "next_job", "followed", "failures", (F.col("followed") / F.col("failures")).alias("share")))
+              .where(F.col("failures") >= min_followed))
+    ends = (seconds.where(F.col("t").isNotNull())
+            .groupBy("job_id_guid", "b").agg(F.min("t").alias("soonest"), F.max("t").alias("latest")))
+    together = ends.groupBy("b").agg(F.count(F.lit(1)).cast("double").alias("jobs")).agg(F.sqrt(2 * F.sum(F.col("jobs") * F.col("jobs"))))
+    blocks = int((together.first()[0] or 0) / JOBS_PER_PART) + 1
+    block, every = F.pmod(F.xxhash64("job_id_guid"), F.lit(blocks)), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<long>"))
+    first = (seconds.where(F.col("t").isNotNull()).join(totals, "job_id_guid")
+             .select(block.alias("x"), every.alias("y"), F.col("job_id_guid").alias("job"), "failures", "b", "t", "n"))
+    following = ends.select(every.alias("x"), block.alias("y"), F.col("job_id_guid").alias("job"), F.col("b").alias("bucket"), "soonest", "latest")
+
+    def count(first: pa.Table, following: pa.Table) -> pa.Table:
+        return _count_followed(first, following, within_seconds, min_followed)
+
+    return (first.groupBy("x", "y").cogroup(following.groupBy("x", "y"))
+            .applyInArrow(count, "first_job string, next_job string, followed long, failures long")
+            .withColumn("share", F.col("followed") / F.col("failures")))
+
+
+def _count_followed(first: pa.Table, following: pa.Table, within: int, min_followed: int) -> pa.Table:
+    """Pairs of a job of ``first`` and one of ``following`` with at least ``min_followed`` failures followed."""
+    names = [pa.array(t["job"].to_pylist(), pa.string()).dictionary_encode() for t in (first, following)]
+    job, other = (x.indices.to_numpy().astype(np.int64) for x in names)
+    failures, b, t, n = (first[c].to_numpy() for c in ("failures", "b", "t", "n"))
+    # Failures in order of bucket, job and time; a run is one job's failures in one bucket.
+    order = np.lexsort((t, job, b))
+    job, failures, b, t, n = (x[order] for x in (job, failures, b, t, n))
+    begins = np.flatnonzero(np.diff(b, prepend=-1) | np.diff(job, prepend=-1))
+    run = np.repeat(np.arange(len(begins)), np.diff(begins, append=len(b)))
+    at, upto = run * within + t - b * within, np.append(0, np.cumsum(n))
+    # Failures before ``until`` are followed in their own bucket, those from ``since`` on in the next one.
+    bucket, soonest, latest = (following[c].to_numpy() for c in ("bucket", "soonest", "latest"))
+    others = max(len(names[1].dictionary), 1)
+    cells, place = np.unique(np.concatenate([bucket, bucket - 1]) * others + np.tile(other, 2), return_inverse=True)
+    until, since = np.zeros(len(cells), dtype=np.int64), np.full(len(cells), within)
+    until[place[:len(other)]] = latest - bucket * within
+    since[place[len(other):]] = soonest - bucket * within
+    bucket, other = np.divmod(cells, others)
+    low, high = (np.searchsorted(bucket, b[begins], side) for side in ("left", "right"))
+    pairs = np.cumsum(high - low)
+    x = np.repeat(np.arange(len(begins)), high - low)
+    y = np.arange(len(x)) + np.repeat(high - pairs, high - low)
+    left_out = upto[np.searchsorted(at, x * within + since[y])] - upto[np.searchsorted(at, x * within + until[y])]
+    followed = (upto[np.append(begins[1:], len(b))] - upto[begins])[x] - np.maximum(left_out, 0)
+    same = pc.index_in(names[0].dictionary, names[1].dictionary).fill_null(-1).to_numpy(zero_copy_only=False)
+    found = (followed > 0) & (same[job[begins]][x] != other[y])
+    pair, followed = (job[begins][x] * others + other[y])[found], followed[found]
+    order = np.argsort(pair)
+    pair, followed = pair[order], followed[order]
+    starts = np.flatnonzero(np.diff(pair, prepend=-1))
+    total = np.add.reduceat(followed, starts) if len(starts) else followed
+    pair, total = pair[starts][total >= min_followed], total[total >= min_followed]
+    of_job = np.zeros(len(names[0].dictionary), dtype=np.int64)
+    of_job[job] = failures
+    a, z = np.divmod(pair, others)
+    return pa.table({"first_job": names[0].dictionary.take(pa.array(a)), "next_job": names[1].dictionary.take(pa.array(z)),
+                     "followed": pa.array(total, pa.int64()), "failures": pa.array(of_job[a])})
 
 
 def missed_runs(history: DataFrame, catalog: DataFrame, as_of: datetime, min_gaps: int = 3) -> DataFrame:

@@ -51,6 +51,13 @@ def test_busy_job_matches_reference_sql(spark, busy, monkeypatch, name):
     assert expected and spark_rows(got) == expected
 
 
+def test_pairs_of_failing_jobs_are_not_shuffled(spark, busy):
+    # In an outage nearly every two jobs make a pair, and few pairs are results.
+    plan = analytics.failure_cascades(spark, busy)._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange" in line]
+    assert shuffles and not any("first_job" in line or "next_job" in line for line in shuffles)
+
+
 def test_alerts_of_a_busy_job(spark, busy):
     _, expected = duckdb_rows(duckdb_over(busy, "*.parquet/*.parquet"), oracle_queries()["alert_suppression"])
     assert len(expected) > 50 and spark_rows(streams.alert_suppression(spark, busy)) == expected
