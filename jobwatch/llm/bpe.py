@@ -15,18 +15,20 @@ tokens.  The ranks (some MB at most) are broadcast.
 from __future__ import annotations
 
 import base64
-import functools
 import os
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from heapq import heappop, heappush
+from typing import Any
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from jobwatch.llm.words import text_chunks
+
 # The published split pattern of the byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -45,15 +47,6 @@ def default_ranks_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
-class _Ranks(dict):
-    """Merge ranks that are told apart by identity, as their broadcast is loaded once in a worker."""
-
-    __hash__ = object.__hash__
-
-    def __eq__(self, other: object) -> bool:
-        return self is other
-
-
 class Encoder(dict):
     """Maps a piece of text to its packed token ids, remembering short pieces.
 
@@ -158,22 +151,18 @@ class Encoder(dict):
         return found
 
 
-@functools.lru_cache(maxsize=1)
-def _worker_encoder(ranks: _Ranks, pattern: str) -> Encoder:
-    """The encoder of a worker process, which keeps what it has learned from task to task."""
-    return Encoder(ranks, pattern)
-
-
 def encode_text(spark: SparkSession, ranks: dict[bytes, int], text: Column,
                 pattern: str = SPLIT_PATTERN) -> Column:
-    """Packed token ids of every text (binary, four bytes for each token)."""
-    shared = spark.sparkContext.broadcast(_Ranks(ranks))
+    """Packed token ids of every text (binary, four bytes for each token).
 
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = _worker_encoder(shared.value, pattern)
-        for texts in batches:
-            yield pd.Series([encoder.encode(t) for t in texts], dtype=object)
+    A worker process keeps its copy of the encoder, and what that has learned,
+    from task to task and drops it with the first task of other work.
+    """
+    shared = spark.sparkContext.broadcast(Encoder(ranks, pattern))
+
+    @F.arrow_udf("binary")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return convert_in_chunks(shared.value.encode, batches)
 
     return encode(text)
 
@@ -182,11 +171,20 @@ def decode_ids(spark: SparkSession, ranks: dict[bytes, int], ids: Column) -> Col
     """The bytes that packed token ids stand for; NULL decodes to nothing."""
     shared = spark.sparkContext.broadcast(ranks)
 
-    @F.pandas_udf("binary")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("binary")
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = {rank: token for token, rank in shared.value.items()}
-        for packed in batches:
-            yield pd.Series([b"".join(map(tokens.__getitem__, np.frombuffer(x or b"", dtype="<u4").tolist()))
-                             for x in packed], dtype=object)
+
+        def join(packed: bytes | None) -> bytes:
+            return b"".join(map(tokens.__getitem__, np.frombuffer(packed or b"", dtype="<u4").tolist()))
+
+        return convert_in_chunks(join, batches)
 
     return decode(ids)
+
+
+def convert_in_chunks(convert: Callable[[Any], bytes], batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """``convert`` every value, holding Python objects for one chunk of a batch at a time."""
+    for values in batches:
+        for first, end, _, _ in text_chunks(values):
+            yield pa.array([convert(x) for x in values[first:end].to_pylist()], pa.binary())

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import gc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -47,3 +50,21 @@ def test_columns_round_trip(spark, ranks, library):
         assert ids(bytes(row["packed"])) == library.encode_ordinary(text or "")
         assert bytes(row["decoded"]).decode() == (text or "")
     assert encoded.limit(0).count() == 0
+
+
+def test_large_batches_are_converted_in_parts():
+    texts = [c * 50_000 for c in "abcdefghijklmnopqrst"] + [None]
+    parts = list(bpe.convert_in_chunks(lambda text: (text or "none").encode(), iter([pa.array(texts), pa.array(texts[:1])])))
+    assert max(len(part) for part in parts) <= 6
+    assert [x.decode() for part in parts for x in part.to_pylist()] == [*texts[:-1], "none", texts[0]]
+
+
+def test_workers_drop_the_encoder_with_other_work(spark, ranks):
+    def encoders(batches):
+        gc.collect()
+        for _ in batches:
+            yield pa.RecordBatch.from_pydict({"n": [sum(type(x).__name__ == "Encoder" for x in gc.get_objects())]})
+
+    texts = spark.range(0, 8, 1, 4).select(F.col("id").cast("string").alias("text"))
+    assert len(texts.select(bpe.encode_text(spark, ranks, F.col("text"))).collect()) == 8
+    assert {row["n"] for row in spark.range(0, 8, 1, 4).mapInArrow(encoders, "n long").collect()} == {0}
