@@ -20,7 +20,10 @@ The join is exact and finds every link:
   similarity given their sizes and the places of the shared word.  So does
   a 64-bit parity signature: two sets differ in at least as many words as
   their signatures differ in bits.
-* The word sets of the remaining pairs are compared in full.
+* Lines that may match another one at the same word form a family.  Their word
+  sets are sent there, compared in full and their links counted on the spot.
+  No pair is written, so what is sent grows with the lines and not with
+  their links, except that large families are sent once for each of their blocks.
 
 A class costs one row in the join, with any number of copies.  Classes are
 known by 64-bit hashes of their word sets.  Sets so small that one word more or
@@ -56,6 +59,11 @@ MIN_WORDS = 1
 SIMILARITY = 0.8
 # The join compares this many leading bits of a word: its rarity and a part of its hash.
 JOINED_BITS = 40
+# Classes in a block of a family; two blocks meet in one place.
+BLOCK_CLASSES = 500
+# Pairs, and words of pairs, that a task compares at a time.
+PAIRS_AT_ONCE = 1 << 16
+WORDS_AT_ONCE = 1 << 18
 
 
 def count_words(docs: DataFrame) -> np.ndarray:
@@ -183,52 +191,163 @@ def _stored(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def _side(rows: DataFrame, on: str, side: str) -> DataFrame:
-    return rows.select(on, *[F.col(c).alias(f"{c}_{side}") for c in rows.columns if c != on])
+def _side(rows: DataFrame, side: str) -> DataFrame:
+    return rows.select(*[F.col(c).alias(f"{c}_{side}") for c in rows.columns])
 
 
-def candidate_pairs(lines: DataFrame, similarity: float) -> DataFrame:
-    """Pairs ``(a, b)`` of keys that share a prefix word and may match, each pair once.
+def find_families(lines: DataFrame, similarity: float) -> DataFrame:
+    """``(key, families)`` of every class that may match another one; two that match have a family in common.
 
-    ``a`` has no more words than ``b``.  Both sides of the join read one shuffle.
+    All classes that may match another one at the same prefix word are of one
+    family, named after the smallest key among them.  Near copies share most
+    words, so many of their words lead to the same family.
     """
     # At best, a line matches one that has a word more.
     classes = (lines.where(F.col("words").isNotNull() & (F.col("size") >= (F.col("size") + 1) * similarity - 1e-9))
                .select("key", "size", "signature", "skip", "words").repartition("key").dropDuplicates(["key"]))
     words = (classes.select("key", "signature", "size", "skip", F.posexplode("words").alias("place", "word"))
              .select("word", "key", "signature", (F.shiftleft(F.col("size").cast("long"), 32) + F.col("place") + F.col("skip")).alias("packed")))
-    pairs = _side(words, "word", "a").join(_side(words, "word", "b"), "word")
     (size_a, place_a), (size_b, place_b) = ((F.shiftright(f"packed_{s}", 32), F.col(f"packed_{s}").bitwiseAND(F.lit((1 << 32) - 1)))
                                             for s in "ab")
     shared = F.ceil((size_a + size_b) * (similarity / (1 + similarity)) - 1e-9)
-    return _stored(pairs.where(
-        ((size_a < size_b) | ((size_a == size_b) & (F.col("key_a") < F.col("key_b"))))
-        & (size_a >= size_b * similarity - 1e-9)
+    met = _stored(_side(words, "a").join(
+        _side(words, "b"), (F.col("word_a") == F.col("word_b")) & (F.col("key_a") != F.col("key_b"))
+        & (size_a >= size_b * similarity - 1e-9) & (size_b >= size_a * similarity - 1e-9)
         # From the first word that they share, both lines go on for at least as many words as they must share.
         & (place_a <= size_a - shared) & (place_b <= size_b - shared)
-        & (F.bit_count(F.col("signature_a").bitwiseXOR(F.col("signature_b"))) <= size_a + size_b - 2 * shared))
-        .select(F.col("key_a").alias("a"), F.col("key_b").alias("b")).distinct())
+        & (F.bit_count(F.col("signature_a").bitwiseXOR(F.col("signature_b"))) <= size_a + size_b - 2 * shared), "left_semi")
+        .select(F.col("word_a").alias("word"), F.col("key_a").alias("key")))
+    return _stored(met.join(met.groupBy("word").agg(F.min("key").alias("family")), "word")
+                   .groupBy("key").agg(F.collect_set("family").alias("families")))
 
 
-def matching_pairs(docs: DataFrame, pairs: DataFrame, rarity, min_words: int, similarity: float) -> DataFrame:
-    """Those of the ``pairs`` of keys whose word sets match."""
-    wanted = pairs.sparkSession.sparkContext.broadcast(build_filter(pairs.select(F.explode(F.array("a", "b")).alias("key"))))
+def count_links(docs: DataFrame, families: DataFrame, rarity, min_words: int, similarity: float) -> DataFrame:
+    """``(key, n_links, linked)`` of every class that matches others: how many, and the first line of any of them.
+
+    The members of a family are dealt into blocks, and each two blocks meet in
+    one place.  Word sets are compared and links counted there, so that
+    no pair of lines is ever written.
+    """
+    wanted = docs.sparkSession.sparkContext.broadcast(build_filter(families.select("key")))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, data, offsets in text_chunks(batch.column(0)):
-                _, _, keys, words, begins, ends = line_words(data, offsets, rarity.value, min_words)
-                keys, one = np.unique(keys, return_index=True)
-                found = passes(wanted.value, keys)
-                keys, one = keys[found], one[found]
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), _lists(words, begins[one], (ends - begins)[one])],
-                                                 names=["key", "words"])
-
-    sets_of = _stored(docs.select("text").mapInArrow(sets, "key long, words array<long>").repartition("key").dropDuplicates(["key"]))
-    a, b = (sets_of.select(F.col("key").alias(side), F.col("words").alias(f"words_{side}")) for side in "ab")
-    common = F.size(F.array_intersect("words_a", "words_b"))
-    return _stored(pairs.join(a, "a").join(b, "b")
-                   .where(common >= similarity * (F.size("words_a") + F.size("words_b") - common) - 1e-9).select("a", "b"))
+            ids = batch.column(0).to_numpy()
+            for first, _, data, offsets in text_chunks(batch.column(1)):
+                row, number, keys, words, begins, ends = line_words(data, offsets, rarity.value, min_words)
+                found = np.flatnonzero(passes(wanted.value, keys))
+                found = found[np.lexsort((number[found], ids[row[found] + first], keys[found]))]
+                found = found[np.diff(keys[found], prepend=~keys[found[:1]]) != 0]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys[found].view(np.int64)), pa.array(ids[row[found] + first]), pa.array(number[found], pa.int32()),
+                     _lists(words, begins[found], (ends - begins)[found])], names=["key", "doc_id", "line", "words"])
+
+    sets_of = (docs.select("doc_id", "text").mapInArrow(sets, "key long, doc_id long, line int, words array<long>")
+               .groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.first("words").alias("words")))
+    members = families.select("key", "families", F.explode("families").alias("family"))
+    large = (members.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / BLOCK_CLASSES).alias("blocks")).where(F.col("blocks") > 1))
+    blocks = F.coalesce("blocks", F.lit(1))
+    members = (members.join(large, "family", "left")
+               .select("key", "family", F.filter("families", lambda x: x < F.col("family")).alias("smaller"),
+                       F.pmod(F.xxhash64("key"), blocks).alias("block"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+               .select("key", "family", "smaller", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            rows = rows if held is None else pa.concat_tables([held, rows])
+            whole = int(_places(rows)[-1]) if len(rows) else 0
+            yield from _links(rows.slice(0, whole), similarity)
+            held = rows.slice(whole)
+        if held is not None:
+            yield from _links(held, similarity)
+
+    place = ["family", "low", "high"]
+    return (members.join(sets_of, "key").select(*place, "block", "smaller", "key", "first.doc_id", "first.line", "words")
+            .repartition(*place).sortWithinPartitions(*place)
+            .mapInArrow(compare, "key long, n_links long, doc_id long, line int")
+            .groupBy("key").agg(F.sum("n_links").alias("n_links"), F.min(F.struct("doc_id", "line")).alias("linked")))
+
+
+def _places(rows: pa.Table) -> np.ndarray:
+    """Where the rows of each meeting place begin."""
+    new = np.zeros(len(rows), dtype=bool)
+    new[:1] = True
+    for name in ("family", "low", "high"):
+        values = rows[name].to_numpy()
+        new[1:] |= values[1:] != values[:-1]
+    return np.flatnonzero(new)
+
+
+def _slices(lengths: np.ndarray, most: int) -> Iterator[slice]:
+    """Runs of items whose lengths add up to ``most`` at most, or of one item."""
+    ends = np.cumsum(lengths)
+    first = 0
+    while first < len(lengths):
+        end = max(first + 1, int(np.searchsorted(ends, ends[first] - lengths[first] + most, side="right")))
+        yield slice(first, end)
+        first = end
+
+
+class _Sets:
+    """A column of lists without repeats, for counting what two of them share."""
+
+    def __init__(self, column: pa.ChunkedArray) -> None:
+        lists = column.combine_chunks()
+        self.sizes = lists.value_lengths().to_numpy().astype(np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        values, self.values = np.unique(lists.flatten().to_numpy().view(np.uint64), return_inverse=True)
+        self.different = max(len(values), 1)
+        self.known = np.sort(np.repeat(np.arange(len(self.sizes)), self.sizes) * self.different + self.values, kind="stable")
+
+    def shared(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """How many values the lists ``a`` and ``b`` of each pair have in common."""
+        counts = np.zeros(len(a), dtype=np.int64)
+        for part in _slices(self.sizes[a], WORDS_AT_ONCE):
+            sizes = self.sizes[a[part]]
+            sought = np.repeat(b[part] * self.different, sizes) + self.values[expand(self.starts[a[part]], sizes)]
+            at = np.searchsorted(self.known, sought)
+            hits = np.append(0, np.cumsum(self.known[np.minimum(at, len(self.known) - 1)] == sought)) if len(sought) else np.zeros(1, dtype=np.int64)
+            ends = np.cumsum(sizes)
+            counts[part] = hits[ends] - hits[ends - sizes]
+        return counts
+
+
+def _links(rows: pa.Table, similarity: float) -> Iterator[pa.RecordBatch]:
+    """Links of each row's class to the others of its meeting place, and the first line among those."""
+    if len(rows) < 2:
+        return
+    words, smaller = _Sets(rows["words"]), _Sets(rows["smaller"])
+    keys, docs, lines, block, low, high = (rows[c].to_numpy() for c in ("key", "doc_id", "line", "block", "low", "high"))
+    flips = np.bitwise_xor.accumulate(np.append(np.uint64(0), np.uint64(1) << (mix(words.values.astype(np.uint64)) & np.uint64(63))))
+    signature = flips[words.starts + words.sizes] ^ flips[words.starts]
+    order = np.lexsort((lines, docs))
+    rank = np.argsort(order)
+    n_links, linked = np.zeros(len(rows), dtype=np.int64), np.full(len(rows), len(rows))
+    begins = _places(rows)
+    following = np.repeat(np.append(begins[1:], len(rows)), np.diff(begins, append=len(rows))) - np.arange(len(rows)) - 1
+    for part in _slices(following, PAIRS_AT_ONCE):
+        first = np.arange(part.start, part.stop)
+        a, b = np.repeat(first, following[part]), expand(first + 1, following[part])
+        size_a, size_b = words.sizes[a], words.sizes[b]
+        must_share = np.ceil((size_a + size_b) * (similarity / (1 + similarity)) - 1e-9)
+        may = ((np.minimum(size_a, size_b) >= must_share) & ((low[a] == high[a]) | (block[a] != block[b]))
+               & (np.bitwise_count(signature[a] ^ signature[b]) <= size_a + size_b - 2 * must_share))
+        a, b = a[may], b[may]
+        # Two classes that have several families in common are linked in the smallest one.
+        here = smaller.shared(a, b) == 0
+        a, b = a[here], b[here]
+        common = words.shared(a, b)
+        match = common >= similarity * (words.sizes[a] + words.sizes[b] - common) - 1e-9
+        a, b = a[match], b[match]
+        n_links += np.bincount(a, minlength=len(rows)) + np.bincount(b, minlength=len(rows))
+        np.minimum.at(linked, a, rank[b])
+        np.minimum.at(linked, b, rank[a])
+    found = np.flatnonzero(n_links)
+    of = order[linked[found]]
+    yield pa.RecordBatch.from_arrays([pa.array(keys[found]), pa.array(n_links[found]), pa.array(docs[of]), pa.array(lines[of], pa.int32())],
+                                     names=["key", "n_links", "doc_id", "line"])
 
 
 def linked_lines(docs: DataFrame, min_words: int = MIN_WORDS, similarity: float = SIMILARITY) -> DataFrame:
@@ -240,12 +359,9 @@ def linked_lines(docs: DataFrame, min_words: int = MIN_WORDS, similarity: float
     docs = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
     rarity = docs.sparkSession.sparkContext.broadcast(count_words(docs))
     lines = _stored(find_lines(docs, rarity, min_words, similarity))
-    pairs = matching_pairs(docs, candidate_pairs(lines, similarity), rarity, min_words, similarity)
+    links = count_links(docs, find_families(lines, similarity), rarity, min_words, similarity)
     place = F.struct("doc_id", "line")
     classes = lines.groupBy("key").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
-    both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    links = (both.join(classes.select(F.col("key").alias("b"), "first"), "b")
-             .groupBy(F.col("a").alias("key")).agg(F.count(F.lit(1)).alias("n_links"), F.min("first").alias("linked")))
     # Lines that stand alone need no row here.
     known = _stored(classes.join(links, "key", "left").where((F.col("n") > 1) | F.col("n_links").isNotNull())
                     .select("key", "n_links", F.least("first", "linked").alias("earliest")))

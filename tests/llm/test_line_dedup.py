@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from jobwatch.llm import line_dedup
 from jobwatch.llm.line_dedup import drop_repeated_lines, linked_lines, repeated_lines
 
 
@@ -59,6 +60,29 @@ def test_every_link_between_different_lines_is_found(spark):
     assert {(i, 0) for i, r in rows.items() if r["repeated"]} == plain_repeats(dict(enumerate(texts)))
 
 
+def test_links_are_counted_without_a_row_for_each(spark, monkeypatch):
+    # Lines made up for the test: near copies of one passage, dealt into several blocks.
+    passage = [f"w{i}" for i in range(40)]
+    edits = [(i, j) for i in range(40) for j in range(i + 1, 40)][::4]
+    texts = [" ".join(f"{word}x" if i in edit else word for i, word in enumerate(passage)) for edit in edits]
+    written, stored = [], line_dedup._stored
+
+    def counted(rows):
+        table = stored(rows)
+        written.append(table.count())
+        return table
+
+    monkeypatch.setattr(line_dedup, "_stored", counted)
+    monkeypatch.setattr(line_dedup, "BLOCK_CLASSES", 50, raising=False)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    rows = {r["doc_id"]: r for r in linked_lines(docs).collect()}
+    sets = [set(text.split()) for text in texts]
+    links = [sum(len(x & y) >= 0.8 * len(x | y) for y in sets) - 1 for x in sets]
+    assert [rows[i]["n_links"] for i in range(len(texts))] == links
+    assert [rows[i]["repeated"] for i in range(len(texts))] == [i > 0 for i in range(len(texts))]
+    assert max(written) < 10 * len(texts) < sum(links) / 2
+
+
 def test_documents_of_an_export(spark, data_dir):
     docs = spark.read.parquet(str(data_dir / "sf0.001" / "documents.parquet"))
     texts = {r["doc_id"]: r["text"] for r in docs.collect()}
