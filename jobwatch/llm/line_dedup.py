@@ -19,14 +19,15 @@ The join is exact and finds every link:
 * Length and positional filters drop pairs that cannot reach the
   similarity given their sizes and the places of the shared word.  So does
   a 64-bit parity signature: two sets differ in at least as many words as
-  their signatures differ in bits.
+  their signatures differ in bits.  Long lines have one for each half of
+  their words, since 64 bits of many words tell little.
 * Lines that may match another one at the same word form a family.  Their word
   sets are sent there, compared in full and their links counted on the spot.
   No pair is written, so what is sent grows with the lines and not with
   their links, except that large families are sent once for each of their blocks.
 
-A class costs one row in the join, with any number of copies.  Classes are
-known by 64-bit hashes of their word sets.  Sets so small that one word more or
+A class costs about one row in the join for each task that reads it, with any
+number of copies.  Classes are known by 64-bit hashes of their word sets.  Sets so small that one word more or
 less is too great a difference match equal ones only, so they stay out of it.
 
 Defined results: a document whose lines all go is dropped, since all of it
@@ -48,7 +49,7 @@ from pyspark.sql import functions as F
 
 from jobwatch.llm.key_filter import build_filter, passes
 from jobwatch.llm.words import expand, find_words, mix, range_hashes, text_chunks, word_hashes
-from jobwatch.session import new_run_folder
+from jobwatch.session import new_run_folder, shuffles_removed
 
 COUNT_BITS = 22
 # Counts travel in blocks of this many bits of buckets.
@@ -59,6 +60,10 @@ MIN_WORDS = 1
 SIMILARITY = 0.8
 # The join compares this many leading bits of a word: its rarity and a part of its hash.
 JOINED_BITS = 40
+# Lines of this many different words have a signature for each half of them.
+LONG_LINE = 64
+# Classes that a task remembers having sent.
+REMEMBERED = 1 << 18
 # Classes in a block of a family; two blocks meet in one place.
 BLOCK_CLASSES = 500
 # Pairs, and words of pairs, that a task compares at a time.
@@ -94,8 +99,9 @@ def count_words(docs: DataFrame) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([rarity.astype(np.uint8).tobytes()])],
                                              names=["block", "rarity"])
 
-    found = (docs.select("text").mapInArrow(count, "block int, slots binary, counts binary")
-             .repartition("block").mapInArrow(add, "block int, rarity binary").collect())
+    with shuffles_removed(docs.sparkSession):
+        found = (docs.select("text").mapInArrow(count, "block int, slots binary, counts binary")
+                 .repartition("block").mapInArrow(add, "block int, rarity binary").collect())
     table = np.zeros((1 << COUNT_BITS - BLOCK_BITS, 1 << BLOCK_BITS), dtype=np.uint8)
     for block, rarity in found:
         table[block] = np.frombuffer(rarity, dtype=np.uint8)
@@ -151,13 +157,15 @@ def _lists(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Ar
 
 
 def find_lines(docs: DataFrame, rarity, min_words: int, similarity: float) -> DataFrame:
-    """``(doc_id, line, key, size, signature, skip, words)`` of every line that is long enough.
+    """``(doc_id, line, key, size, signature, half, skip, words)`` of every line that is long enough.
 
-    Each word flips one of the 64 bits of ``signature``.  ``words`` is the
-    prefix to join on, without its first ``skip`` words that occur only once.
-    It is NULL for all but one of the equal lines of a chunk.
+    Each word flips one of the 64 bits of ``signature``; ``half`` has the flips of
+    half the words of a long line.  ``words`` is the prefix to join on,
+    without its first ``skip`` words that occur only once.  It is NULL for lines
+    equal to one that the task has sent, as far as it remembers.
     """
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent = np.arange(1, REMEMBERED + 1, dtype=np.uint64)  # no key of a slot equals its first value
         for batch in batches:
             ids = batch.column(0)
             for first, _, data, offsets in text_chunks(batch.column(1)):
@@ -165,9 +173,14 @@ def find_lines(docs: DataFrame, rarity, min_words: int, similarity: float) -> Da
                 if not len(row):
                     continue
                 size = ends - begins
-                flips = np.bitwise_xor.accumulate(np.append(np.uint64(0), np.uint64(1) << (mix(words) & np.uint64(63))))
+                mixed = mix(words)
+                flip = np.uint64(1) << (mixed & np.uint64(63))
+                flips, halves = (np.bitwise_xor.accumulate(np.append(np.uint64(0), x)) for x in (flip, flip * (mixed >> np.uint64(63))))
+                slot = (keys & np.uint64(REMEMBERED - 1)).astype(np.int64)
                 seen = np.ones(len(keys), dtype=bool)
                 seen[np.unique(keys, return_index=True)[1]] = False
+                seen |= sent[slot] == keys
+                sent[slot] = keys
                 single = np.concatenate([[0], np.cumsum(words >> np.uint64(56) == 1)])
                 lengths = np.where(seen, 0, _prefix_length(size, similarity))
                 skip = single[begins + lengths] - single[begins]
@@ -176,25 +189,23 @@ def find_lines(docs: DataFrame, rarity, min_words: int, similarity: float) -> Da
                 prefix = words[expand(begins + skip, lengths)] >> np.uint64(64 - JOINED_BITS)
                 yield pa.RecordBatch.from_arrays(
                     [ids.take(pa.array(row + first)), pa.array(number, pa.int32()), pa.array(keys.view(np.int64)),
-                     pa.array(size, pa.int32()), pa.array((flips[ends] ^ flips[begins]).view(np.int64)), pa.array(skip, pa.int32()),
+                     pa.array(size, pa.int32()), pa.array((flips[ends] ^ flips[begins]).view(np.int64)),
+                     pa.array(np.where(size >= LONG_LINE, halves[ends] ^ halves[begins], 0).view(np.int64)), pa.array(skip, pa.int32()),
                      pa.ListArray.from_arrays(offsets, pa.array(prefix.view(np.int64)))],
-                    names=["doc_id", "line", "key", "size", "signature", "skip", "words"])
+                    names=["doc_id", "line", "key", "size", "signature", "half", "skip", "words"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        lines, "doc_id long, line int, key long, size int, signature long, skip int, words array<long>")
+        lines, "doc_id long, line int, key long, size int, signature long, half long, skip int, words array<long>")
 
 
 def _stored(rows: DataFrame) -> DataFrame:
     """``rows`` as a written table, whose known size lets Spark choose between broadcast and shuffle."""
     folder = new_run_folder(rows.sparkSession, "line_dedup")
-    rows.write.parquet(folder)
+    with shuffles_removed(rows.sparkSession):
+        rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def _side(rows: DataFrame, side: str) -> DataFrame:
-    return rows.select(*[F.col(c).alias(f"{c}_{side}") for c in rows.columns])
-
-
 def find_families(lines: DataFrame, similarity: float) -> DataFrame:
     """``(key, families)`` of every class that may match another one; two that match have a family in common.
 
@@ -203,20 +214,21 @@ def find_families(lines: DataFrame, similarity: float) -> DataFrame:
     words, so many of their words lead to the same family.
     """
     # At best, a line matches one that has a word more.
-    classes = (lines.where(F.col("words").isNotNull() & (F.col("size") >= (F.col("size") + 1) * similarity - 1e-9))
-               .select("key", "size", "signature", "skip", "words").repartition("key").dropDuplicates(["key"]))
-    words = (classes.select("key", "signature", "size", "skip", F.posexplode("words").alias("place", "word"))
-             .select("word", "key", "signature", (F.shiftleft(F.col("size").cast("long"), 32) + F.col("place") + F.col("skip")).alias("packed")))
-    (size_a, place_a), (size_b, place_b) = ((F.shiftright(f"packed_{s}", 32), F.col(f"packed_{s}").bitwiseAND(F.lit((1 << 32) - 1)))
-                                            for s in "ab")
+    words = (lines.where(F.col("words").isNotNull() & (F.col("size") >= (F.col("size") + 1) * similarity - 1e-9))
+             .select("key", "size", "signature", "half", "skip", F.posexplode("words").alias("place", "word")))
+    # With the table's own columns in their order, both sides of the join share one shuffle.
+    (size_a, place_a), (size_b, place_b) = ((F.col(f"{s}.size"), F.col(f"{s}.place") + F.col(f"{s}.skip")) for s in "ab")
     shared = F.ceil((size_a + size_b) * (similarity / (1 + similarity)) - 1e-9)
-    met = _stored(_side(words, "a").join(
-        _side(words, "b"), (F.col("word_a") == F.col("word_b")) & (F.col("key_a") != F.col("key_b"))
+    differ, half = (F.col(f"a.{c}").bitwiseXOR(F.col(f"b.{c}")) for c in ("signature", "half"))
+    flipped = (F.when((size_a >= LONG_LINE) & (size_b >= LONG_LINE), F.bit_count(half) + F.bit_count(differ.bitwiseXOR(half)))
+               .otherwise(F.bit_count(differ)))
+    met = _stored(words.alias("a").join(
+        words.alias("b"), (F.col("a.word") == F.col("b.word")) & (F.col("a.key") != F.col("b.key"))
         & (size_a >= size_b * similarity - 1e-9) & (size_b >= size_a * similarity - 1e-9)
         # From the first word that they share, both lines go on for at least as many words as they must share.
         & (place_a <= size_a - shared) & (place_b <= size_b - shared)
-        & (F.bit_count(F.col("signature_a").bitwiseXOR(F.col("signature_b"))) <= size_a + size_b - 2 * shared), "left_semi")
-        .select(F.col("word_a").alias("word"), F.col("key_a").alias("key")))
+        & (flipped <= size_a + size_b - 2 * shared), "left_semi")
+        .select("word", "key"))
     return _stored(met.join(met.groupBy("word").agg(F.min("key").alias("family")), "word")
                    .groupBy("key").agg(F.collect_set("family").alias("families")))
 
@@ -358,8 +370,10 @@ def linked_lines(docs: DataFrame, min_words: int = MIN_WORDS, similarity: float
     """
     docs = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
     rarity = docs.sparkSession.sparkContext.broadcast(count_words(docs))
-    lines = _stored(find_lines(docs, rarity, min_words, similarity))
+    lines = find_lines(docs, rarity, min_words, similarity)
     links = count_links(docs, find_families(lines, similarity), rarity, min_words, similarity)
+    # Finding the lines again costs less than keeping their prefixes on disk.
+    lines = _stored(lines.select("doc_id", "line", "key"))
     place = F.struct("doc_id", "line")
     classes = lines.groupBy("key").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
     # Lines that stand alone need no row here.

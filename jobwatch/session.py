@@ -9,6 +9,8 @@ written tables and checkpoints survive the loss of any one machine.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -78,3 +80,21 @@ def checkpointed(df: DataFrame) -> DataFrame:
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one run's tables, under the checkpoint root."""
     return f"{checkpoint_root(spark)}/jobwatch/{purpose}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Shuffle files of the queries run inside go as soon as each has ended.
+
+    Otherwise they fill the disks until the JVM happens to collect garbage.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)

@@ -83,6 +83,31 @@ def test_links_are_counted_without_a_row_for_each(spark, monkeypatch):
     assert max(written) < 10 * len(texts) < sum(links) / 2
 
 
+def test_prefix_words_are_shuffled_once(spark, monkeypatch):
+    # Lines made up for the test: long and short ones, of which some nearly match.
+    rng = random.Random(3)
+    lines = [rng.choices([f"w{i}" for i in range(900)], k=k) for k in (20, 60, 70, 90, 150, 240) for _ in range(20)]
+    texts = [" ".join([*line[:-edit], *(f"e{edit}" for _ in range(edit))]) for line in lines for edit in (1, 2, 9)]
+    plans, stored = [], line_dedup._stored
+
+    def explained(rows):
+        rows.collect()
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return stored(rows)
+
+    monkeypatch.setattr(line_dedup, "_stored", explained)
+    monkeypatch.setattr(line_dedup, "REMEMBERED", 4, raising=False)
+    docs = spark.createDataFrame(list(enumerate(texts + texts[::7])), "doc_id long, text string").repartition(3)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = {tuple(r) for r in repeated_lines(docs).collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert got == plain_repeats(dict(enumerate(texts + texts[::7])))
+    assert "ReusedExchange" in next(plan for plan in plans if "LeftSemi" in plan)
+
+
 def test_documents_of_an_export(spark, data_dir):
     docs = spark.read.parquet(str(data_dir / "sf0.001" / "documents.parquet"))
     texts = {r["doc_id"]: r["text"] for r in docs.collect()}
