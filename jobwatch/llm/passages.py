@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobwatch.llm.key_filter import build_filter, passes
-from jobwatch.llm.words import BYTE_VALUES, binary_column, expand, find_words, range_hashes, text_chunks, word_hashes
+from jobwatch.llm.words import BYTE_VALUES, binary_column, expand, find_words, range_hashes, text_chunks, window_hashes, word_hashes
 from jobwatch.session import checkpointed
 
 # Anchors with more different pieces than this are spread over all tasks.
@@ -80,7 +80,7 @@ def find_pieces(values: np.ndarray, offsets: np.ndarray, runs: Runs):
     if n < runs.length:
         return none, none, none, none.view(np.uint64), none.view(np.uint64)
     at = np.arange(n - runs.gram + 1)
-    grams = range_hashes(values, at, at + runs.gram)
+    grams = window_hashes(values, runs.gram)
     # High half: hash; low half: place, so equal hashes give the leftmost.
     low = grams & np.uint64(0xFFFFFFFF00000000) | at.astype(np.uint64)
     width = 1

@@ -35,6 +35,15 @@ LENGTH = 100
 GRAM = 24
 
 
+def _order(key: np.ndarray, bits: int) -> np.ndarray:
+    """Indexes that sort ``key``, whose values have ``bits`` bits."""
+    places = len(key).bit_length()
+    if bits + places > 63:
+        return np.argsort(key, kind="stable")
+    # Plain numbers sort several times faster than indexes do.
+    return np.sort(key << places | np.arange(len(key))) & (1 << places) - 1
+
+
 def sort_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
     """Starts of the rotations of ``text`` in order of their first ``depth`` symbols or more.
 
@@ -42,18 +51,20 @@ def sort_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
     """
     n = len(text)
     key = np.zeros(n, dtype=np.int64)
-    for i in range(7):
+    known, bits = 4, 36
+    for i in range(known):
         key = key << 9 | np.roll(text, -i)
-    known = 7
     while True:
-        order = np.argsort(key, kind="stable")
+        order = _order(key, bits)
         new = np.ones(n, dtype=bool)
-        new[1:] = key[order[1:]] != key[order[:-1]]
+        in_order = key[order]
+        new[1:] = in_order[1:] != in_order[:-1]
         if known >= depth or new.all():
             return order
         rank = np.empty(n, dtype=np.int64)
         rank[order] = np.cumsum(new) - 1
-        key = rank * n + np.roll(rank, -known)
+        bits = 2 * n.bit_length()
+        key = rank << n.bit_length() | np.roll(rank, -known)
         known *= 2
 
 
@@ -65,7 +76,7 @@ def prefix_borders(text: np.ndarray, order: np.ndarray, length: int) -> np.ndarr
     n = len(text)
     before = text[order - 1]  # the Burrows-Wheeler transform
     moved = np.empty(n, dtype=np.int64)  # where each suffix goes once extended to the left
-    moved[np.argsort(before, kind="stable")] = np.arange(n)
+    moved[np.argsort(before.astype(np.uint16), kind="stable")] = np.arange(n)  # 16 bits sort by digits
     first = text[order]
     new_symbol = np.ones(n + 1, dtype=bool)
     new_symbol[1:-1] = first[1:] != first[:-1]

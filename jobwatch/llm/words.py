@@ -62,6 +62,14 @@ def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     return mix((sums[ends] - sums[starts]) * inverse[starts] + lengths)
 
 
+def window_hashes(values: np.ndarray, length: int) -> np.ndarray:
+    """:func:`range_hashes` of every ``length`` neighbours."""
+    n = len(values)
+    sums = np.zeros(n + 1, dtype=np.uint64)
+    np.cumsum(values * powers(_BASE, n), out=sums[1:])
+    return mix((sums[length:] - sums[:-length]) * powers(_BASE_INVERSE, n - length + 1) + np.uint64(length))
+
+
 def expand(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The numbers ``start .. start + length - 1`` of every pair, one after another."""
     ends = np.cumsum(lengths)

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from jobwatch.llm import passages
+from jobwatch.llm import passages, suffix_dedup
 from jobwatch.llm.phrase_dedup import drop_repeated_phrases
 from jobwatch.llm.suffix_dedup import drop_repeated_bytes, prefix_borders, sort_suffixes
 
@@ -69,6 +69,14 @@ def docs(spark, texts, request, monkeypatch):
     return spark.createDataFrame(list(texts.items()), "doc_id long, text string").withColumn("kept", F.lit("x")).repartition(6)
 
 
+@pytest.mark.parametrize("bits", [36, 60])
+def test_order_of_keys_with_ties(bits):
+    keys = np.random.default_rng(5).integers(0, 1 << 10, 3000) << bits - 10
+    order = suffix_dedup._order(keys, bits)
+    assert sorted(order) == list(range(3000))
+    assert (np.diff(keys[order]) >= 0).all()
+
+
 def test_repeated_bytes(docs, texts):
     got = {r["doc_id"]: (bytes(r["kept"]), r["n_bytes"], r["n_removed"], r["n_spans"]) for r in drop_repeated_bytes(docs).collect()}
     assert got == plain_bytes(texts)
