@@ -23,7 +23,7 @@ from jobwatch.llm.line_dedup import drop_repeated_lines
 from jobwatch.llm.mixing import mix_documents
 from jobwatch.llm.queries import MIX_WEIGHTS, SIMHASH_WORDS, documents, mixture_levels
 from jobwatch.llm.simhash import drop_near_duplicates
-from jobwatch.session import new_run_folder
+from jobwatch.session import new_run_folder, shuffles_removed
 
 # Part of the remaining tokens that the mixture takes, each document once at most.
 MIXTURE_SHARE = 0.8
@@ -74,6 +74,8 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     docs = documents(spark, folder)
     out = new_run_folder(spark, "corpus_pipeline")
     for name, stage in STAGES:
-        stage(spark, docs, folder).write.parquet(f"{out}/{name}")
+        result = stage(spark, docs, folder)
+        with shuffles_removed(spark):
+            result.write.parquet(f"{out}/{name}")
         docs = spark.read.parquet(f"{out}/{name}")
     return docs

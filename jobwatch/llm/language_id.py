@@ -19,13 +19,13 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobwatch.llm.words import text_chunks
+
 BUCKETS = 1 << 16
-CHUNK_CHARS = 250_000
 UNDETERMINED = "und"
 
 
@@ -50,19 +50,14 @@ def _letters() -> np.ndarray:
     return table
 
 
-def _grams(texts: list[str | None]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+def _grams(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """Yield (first row, bucket of each trigram, row starts, row has letters).
 
     Bucket 0 is kept for trigrams without a letter and those that would
-    cross into the next text.
+    cross into the next text.  Python strings are made for one chunk at a time.
     """
-    first = 0
-    while first < len(texts):
-        end, size, parts = first, 0, []
-        while end < len(texts) and (end == first or size + len(texts[end] or "") <= CHUNK_CHARS):
-            parts.append(f" {texts[end] or ''} ")
-            size += len(parts[-1])
-            end += 1
+    for first, end, _, _ in text_chunks(texts):
+        parts = [f" {text or ''} " for text in texts[first:end].to_pylist()]
         chars = _letters()[np.frombuffer("".join(parts).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)]
         lengths = np.array([len(p) for p in parts])
         ends = np.cumsum(lengths)
@@ -75,7 +70,6 @@ def _grams(texts: list[str | None]) -> Iterator[tuple[int, np.ndarray, np.ndarra
         gram[:-2] = np.where(letter[1:-1] | (letter[:-2] & letter[2:]), 1 + (mixed >> np.uint32(8)) % (BUCKETS - 1), 0)
         gram[ends - 1] = gram[ends - 2] = 0
         yield first, gram, starts, np.logical_or.reduceat(letter, starts)
-        first = end
 
 
 def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang") -> LanguageModel:
@@ -88,8 +82,8 @@ def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang") -> La
         sums: dict[str, np.ndarray] = {}
         rows: dict[str, int] = {}
         for batch in batches:
-            texts, langs = batch.column(0).to_pylist(), np.array(batch.column(1).to_pylist(), dtype=object)
-            for first, gram, starts, _ in _grams(texts):
+            langs = np.array(batch.column(1).to_pylist(), dtype=object)
+            for first, gram, starts, _ in _grams(batch.column(0)):
                 of = langs[first:first + len(starts)]
                 lengths = np.diff(np.append(starts, len(gram)))
                 for name in set(of):
@@ -119,12 +113,11 @@ def predict_language(spark: SparkSession, model: LanguageModel, text: Column) ->
     """A struct ``(lang_pred, score)``: the likeliest language and its probability."""
     shared = spark.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang_pred string, score double")
-    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("lang_pred string, score double")
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         m = shared.value
         names = np.array([*m.languages, UNDETERMINED], dtype=object)
         for texts in batches:
-            texts = texts.tolist()
             best, score = np.full(len(texts), len(m.languages)), np.zeros(len(texts))
             for first, gram, starts, known in _grams(texts) if m.languages else ():
                 sums = np.stack([np.add.reduceat(w[gram], starts, dtype=np.float64) for w in m.weights], axis=1) + m.priors
@@ -132,6 +125,6 @@ def predict_language(spark: SparkSession, model: LanguageModel, text: Column) ->
                 rows = slice(first, first + len(starts))
                 best[rows] = np.where(known, sums.argmax(axis=1), len(m.languages))
                 score[rows] = np.where(known, sums.max(axis=1) / sums.sum(axis=1), 0)
-            yield pd.DataFrame({"lang_pred": names[best], "score": score})
+            yield pa.StructArray.from_arrays([pa.array(names[best], pa.string()), pa.array(score)], names=["lang_pred", "score"])
 
     return predict(text)
